@@ -67,8 +67,16 @@ def fits_integer(c: ColumnOrName, spark_type: str) -> Column:
 def fits_money(c: ColumnOrName, precision: int = 10, scale: int = 2) -> Column:
     """A number whose value rounded to ``scale`` decimals fits ``decimal(precision, scale)``."""
     as_num = _c(c).try_cast("decimal(38,10)")
-    limit = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
-    return F.coalesce(F.abs(F.round(as_num, scale)) < limit, F.lit(False))
+    return F.coalesce(F.abs(F.round(as_num, scale)) < money_limit(precision, scale), F.lit(False))
+
+
+def money_limit(precision: int = 10, scale: int = 2) -> Column:
+    """``10^(precision - scale)`` typed with the same scale as the values it bounds.
+
+    Comparing a ``decimal(p,2)`` with a ``decimal(38,0)`` widens both to ``decimal(38,0)``, which
+    rounds 99999999.99 up to the limit itself; a limit with scale 2 keeps the comparison exact.
+    """
+    return F.lit(10 ** (precision - scale)).cast(f"decimal({precision + 1},{scale})")
 
 
 def parses_timestamp(c: ColumnOrName) -> Column:

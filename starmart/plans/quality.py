@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.text import money_limit
 from starmart.functions import (
     fits_integer,
     fits_length,
@@ -180,7 +181,7 @@ def audit_types(candidates: Mapping[str, DataFrame]) -> DataFrame:
         F.col("freight_value").try_cast("decimal(38,10)"), 2
     )
     total_ok = F.when(
-        price_ok & freight_ok, F.abs(total) < F.lit(10**8).cast("decimal(38,0)")
+        price_ok & freight_ok, F.abs(total) < money_limit()
     ).otherwise(F.lit(True))
     parts.append(
         _type_checks(

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
@@ -67,13 +67,13 @@ def with_dense_key(
         .checkpoint(eager=True)
     )
     partition = F.shiftright(F.col("_position"), _POSITION_BITS)
-    sizes = tagged.groupBy(partition.alias("_partition")).agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per partition: a bounded table, so the un-partitioned window and broadcast are safe.
-    offsets = sizes.select(
-        "_partition",
-        (F.sum("_rows").over(Window.orderBy("_partition")) - F.col("_rows")).alias("_offset"),
-    )
-    keyed = tagged.join(F.broadcast(offsets), partition == F.col("_partition"), "left")
-    in_partition = F.col("_position") - F.shiftleft(F.col("_partition"), _POSITION_BITS)
-    key = (F.coalesce(F.col("_offset"), F.lit(0)) + in_partition + 1).cast(key_type)
-    return keyed.select(key.alias(name), *[F.col(c) for c in df.columns])
+    # One count per partition: a list bounded by the partition count, not by the data.
+    sizes = dict(tagged.groupBy(partition.alias("p")).count().collect())
+    offsets, running = [], 0
+    for p in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(p, 0)
+    offset = F.element_at(F.lit(offsets or [0]).cast("array<bigint>"), (partition + 1).cast("int"))
+    in_partition = F.col("_position") - F.shiftleft(partition, _POSITION_BITS)
+    key = (offset + in_partition + 1).cast(key_type)
+    return tagged.select(key.alias(name), *[F.col(c) for c in df.columns])

@@ -27,6 +27,7 @@ from starmart.plans.quality import (
     audit_unique,
 )
 from starmart.schemas import CALENDAR_END, CALENDAR_START, WAREHOUSE
+from starmart.session import run_concurrently
 from starmart.sources.staging import Staging
 from starmart.sources.store import PublishedSet, open_current, publish_set, unfinished_runs
 
@@ -110,11 +111,18 @@ def build_star(
     """
     spark = spark or staging["order_items"].sparkSession
     calendar = D.dim_date(spark, calendar_start, calendar_end)
-    customer = D.dim_customer(staging["customers"])
-    product = D.dim_product(staging["products"], staging["category_translation"])
-    seller = D.dim_seller(staging["sellers"])
-    status = D.dim_order_status(staging["order_headers"])
-    payment_type = D.dim_payment_type(staging["order_payments"])
+    # The five keyed dimensions are independent: materialise them concurrently.
+    dims = run_concurrently(
+        {
+            "customer": lambda: D.dim_customer(staging["customers"]),
+            "product": lambda: D.dim_product(staging["products"], staging["category_translation"]),
+            "seller": lambda: D.dim_seller(staging["sellers"]),
+            "status": lambda: D.dim_order_status(staging["order_headers"]),
+            "payment_type": lambda: D.dim_payment_type(staging["order_payments"]),
+        }
+    )
+    customer, product, seller = dims["customer"], dims["product"], dims["seller"]
+    status, payment_type = dims["status"], dims["payment_type"]
     rows = fact_rows(staging, customer, product, seller, status, payment_type)
     fact = conform_fact(rows)
     if fact_key:
@@ -166,12 +174,9 @@ def build_warehouse(
 
     wh = build_star(staging, spark, calendar_start, calendar_end, fact_key=True)
     tables = wh.tables()
-    audits = (
-        _collect_audits(audit_not_null(tables))
-        + _collect_audits(audit_unique(tables))
-        + _collect_audits(audit_foreign_keys(tables))
-        + type_audit
-    )
+    # One job for the three audits of the built tables, so their stages run side by side.
+    built_audits = audit_not_null(tables).unionByName(audit_unique(tables)).unionByName(audit_foreign_keys(tables))
+    audits = _collect_audits(built_audits) + type_audit
     if any(v > 0 for *_, v in audits):
         return BuildResult(False, None, audits, None, unfinished)
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.sql import SparkSession
 
 from starmart.operators.keys import ensure_checkpoint_dir
@@ -17,6 +21,8 @@ RECOMMENDED_SQL_CONF = {
 
 WORK_DIR_CONF = "spark.starmart.workDir"
 
+T = TypeVar("T")
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs expect to an existing session."""
@@ -31,3 +37,14 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return ensure_checkpoint_dir(spark).rstrip("/") + "/starmart"
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]], max_workers: int = 8) -> dict[str, T]:
+    """Run independent Spark actions from several driver threads, so that their jobs share the
+    cluster instead of queueing one after another.  Results keep the order of ``tasks``; the
+    first failure is raised."""
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: futures[name].result() for name in tasks}

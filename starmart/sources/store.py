@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.session import run_concurrently
+
 
 def new_run_id() -> str:
     """Sortable, unique run identifier: UTC time to the microsecond plus a random suffix."""
@@ -124,12 +126,15 @@ def publish_set(
     run_id = run_id or new_run_id()
     _record(spark, root, "begins", run_id, {})
     write = write or (lambda df, path: df.write.mode("overwrite").parquet(path))
-    counts: dict[str, int] = {}
-    for name, df in tables.items():
+
+    def store(name: str, df: DataFrame) -> int:
         path = run_table_path(root, run_id, name)
         write(df, path)
-        counts[name] = spark.read.parquet(path).count()
         if on_written is not None:
             on_written(name)
+        return spark.read.parquet(path).count()
+
+    # Tables are independent: write them concurrently; the commit waits for all of them.
+    counts = run_concurrently({name: (lambda n=name, d=df: store(n, d)) for name, df in tables.items()})
     _record(spark, root, "commits", run_id, counts)
     return PublishedSet(spark, root, run_id, counts)

@@ -26,8 +26,9 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session.
 
-    Uses the folder already set on the context, else the ``spark.checkpoint.dir`` setting.  A
-    cluster names a shared folder there; nothing machine-local is chosen here.
+    Uses the folder already set on the context, else the ``spark.checkpoint.dir`` setting.  When
+    neither is set, a folder under the session's warehouse location (``spark.sql.warehouse.dir``,
+    the shared table store of a cluster) is used, never a machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -37,10 +38,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for checkpoints, "
-            "e.g. --conf spark.checkpoint.dir=hdfs:///checkpoints"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_starmart_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

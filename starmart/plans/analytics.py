@@ -40,11 +40,18 @@ def _delivered_days(wh) -> DataFrame:
 
 
 def _day_spine(wh, per_day: DataFrame) -> DataFrame:
-    """Every calendar day between the first and last day with sales, with the day's sales."""
-    bounds = per_day.agg(F.min("date_sk").alias("lo"), F.max("date_sk").alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    days = wh.dim_date.filter((F.col("date_sk") >= lo) & (F.col("date_sk") <= hi))
-    return days.join(per_day, "date_sk", "left")
+    """Every calendar day between the first and last day with sales, with the day's sales.
+
+    The calendar is joined to the daily sales once; the first and last sales day come from a
+    window over the calendar rows, which are bounded by the calendar's range, not by the data.
+    """
+    days = wh.dim_date.join(per_day, "date_sk", "left")
+    whole = Window.partitionBy()
+    with_sales = F.when(F.col("orders_count").isNotNull(), F.col("date_sk"))
+    bounded = days.select(
+        "*", F.min(with_sales).over(whole).alias("_lo"), F.max(with_sales).over(whole).alias("_hi")
+    )
+    return bounded.filter(F.col("date_sk").between(F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi")
 
 
 def daily_orders_calendar(wh) -> DataFrame:

@@ -179,12 +179,12 @@ def _payment_orders(wh) -> DataFrame:
 
 def payment_method_mix(wh) -> DataFrame:
     """Orders and money per dominant payment type, each order counted once (all statuses)."""
-    orders = _payment_orders(wh)
-    total = orders.agg(F.count(F.lit(1))).scalar()
-    per_type = orders.groupBy("payment_type").agg(
+    per_type = _payment_orders(wh).groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("orders_count"),
         money(F.coalesce(F.sum("payment_value"), F.lit(0))).alias("payment_value"),
     )
+    # Each order falls in exactly one type, so all orders are the sum over the (few) type rows.
+    total = F.sum("orders_count").over(Window.partitionBy())
     return per_type.select(
         "payment_type",
         F.col("orders_count").cast("bigint"),

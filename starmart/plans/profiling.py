@@ -19,21 +19,28 @@ from starmart.schemas import STAGING_COLUMNS
 _EDGE_SPACE = r"^[ \t\r\n]|[ \t\r\n]$"
 
 
-def profile_table(df: DataFrame, table: str) -> DataFrame:
-    """Per column of one table: rows, NULLs, empty strings, padded values, exact distinct
+_PROFILE_COUNTS = ["row_count", "null_count", "empty_count", "padded_count", "distinct_count"]
+
+
+def staging_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column of every staged table: rows, NULLs, empty strings, padded values, exact distinct
     non-NULL values and the longest value in code points.
 
-    The table is unpivoted to (column, value) and grouped by both, so every column's distinct
-    count comes from one shuffle of partial counts instead of one distinct aggregate per column.
+    All tables are unpivoted into one long (table, column, value) relation and grouped twice:
+    once by value, which also yields the exact distinct counts, and once by column.  That is two
+    shuffles for every column of every table, with counts combined map-side, so a value that
+    fills most of a column (such as NULL) never gathers in one task.
     """
-    cols = df.columns
-    cells = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
-    )
-    long = df.select(cells.alias("cell")).select("cell.column_name", "cell.value")
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    longs = []
+    for table, df in tables.items():
+        cells = F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+        )
+        longs.append(df.select(F.lit(table).alias("table_name"), cells.alias("cell")))
+    long = reduce(DataFrame.unionByName, longs).select("table_name", "cell.column_name", "cell.value")
+    per_value = long.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
-    per_col = per_value.groupBy("column_name").agg(
+    per_col = per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.when(v.isNull(), F.col("n"))).alias("null_count"),
         F.sum(F.when(v == "", F.col("n"))).alias("empty_count"),
@@ -41,30 +48,18 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
         F.count(v).alias("distinct_count"),
         F.max(F.length(v)).alias("max_length"),
     )
-    counted = per_col.select(
-        F.lit(table).alias("table_name"),
-        "column_name",
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-            for c in ["row_count", "null_count", "empty_count", "padded_count", "distinct_count"]
-        ],
-        F.col("max_length").cast("int"),
+    # Every column is listed, with zero counts when its table is empty.
+    spark = next(iter(tables.values())).sparkSession
+    names = spark.createDataFrame(
+        [(t, c) for t, df in tables.items() for c in df.columns], "table_name string, column_name string"
     )
-    # An empty table still lists its columns, with zero counts.
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    zero = names.select(
-        F.lit(table).alias("table_name"),
+    out = names.join(per_col, ["table_name", "column_name"], "left")
+    return out.select(
+        "table_name",
         "column_name",
-        *[F.lit(0).cast("bigint").alias(c) for c in ["row_count", "null_count", "empty_count", "padded_count", "distinct_count"]],
-        F.lit(None).cast("int").alias("max_length"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in _PROFILE_COUNTS],
+        F.col("max_length").cast("int"),
     )
-    missing = zero.join(counted.select("column_name"), "column_name", "left_anti")
-    return missing.select(*counted.columns).unionByName(counted)
-
-
-def staging_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Profile every column of every staged table."""
-    return reduce(DataFrame.unionByName, [profile_table(tables[t], t) for t in tables])
 
 
 # Links between raw tables: (child table, child column, parent table, parent column).

@@ -846,6 +846,7 @@ ORACLE_SQL: dict[str, str] = {
     "rejected_item_lines": REJECTED_ITEM_LINES,
     "staging_profile": STAGING_PROFILE,
     "stage_raw_files": STAGED_ROW_COUNTS,
+    "staging_row_counts": STAGED_ROW_COUNTS,
     "build_warehouse": WAREHOUSE_ROW_COUNTS,
     "refresh_restart": WAREHOUSE_ROW_COUNTS,
     "fact_clustered_layout": FACT_ORDER_ITEMS,

@@ -162,17 +162,29 @@ def build_warehouse(
 ) -> BuildResult:
     """Refresh the warehouse under ``target``: build, audit, publish all seven tables or none.
 
-    Steps, in order: audit the staged text (a malformed value would otherwise abort the casts);
-    build the dimensions, then the fact; audit NULLs, uniqueness and references on the built
+    Steps: audit the staged text (a malformed value would otherwise abort the casts) while the
+    dimensions, then the fact, are built; audit NULLs, uniqueness and references on the built
     tables; publish the seven tables as one set when every count is zero.  On failure nothing
     is published and the previous set stays current.  Surrogate keys restart at 1 each build.
     """
     unfinished = unfinished_runs(spark, target)
-    type_audit = _collect_audits(audit_types(audit_candidates(staging)))
+
+    def build() -> Warehouse | Exception:
+        try:
+            return build_star(staging, spark, calendar_start, calendar_end, fact_key=True)
+        except Exception as exc:  # a value the type audit reports; decided below
+            return exc
+
+    # The text audit and the build run side by side.  A malformed value that aborts a cast in
+    # the build is always reported by the text audit, which then decides the outcome.
+    done = run_concurrently(
+        {"types": lambda: _collect_audits(audit_types(audit_candidates(staging))), "star": build}
+    )
+    type_audit, wh = done["types"], done["star"]
     if any(v > 0 for *_, v in type_audit):
         return BuildResult(False, None, type_audit, None, unfinished)
-
-    wh = build_star(staging, spark, calendar_start, calendar_end, fact_key=True)
+    if isinstance(wh, Exception):
+        raise wh
     tables = wh.tables()
     # One job for the three audits of the built tables, so their stages run side by side.
     built_audits = audit_not_null(tables).unionByName(audit_unique(tables)).unionByName(audit_foreign_keys(tables))

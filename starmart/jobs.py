@@ -85,6 +85,32 @@ def load_reconciliation(spark: SparkSession, staging_dir: str) -> DataFrame:
     return reconcile(staging["order_items"], wh.fact_order_items)
 
 
+def warehouse_row_counts(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Row count of each warehouse table as built from staging, largest first."""
+    return row_counts(_star(spark, staging_dir)[1].tables())
+
+
+def order_lines(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Staged item lines with their order and the order's customer account and person; lines
+    without an order row or whose order has no customer row are dropped."""
+    s = _staging(spark, staging_dir)
+    orders = s["order_headers"].select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
+    customers = s["customers"].select("customer_id", "customer_unique_id")
+    items = s["order_items"].select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+    return items.join(orders, "order_id").join(customers, "customer_id").select(
+        "order_id",
+        "order_item_id",
+        "product_id",
+        "seller_id",
+        "price",
+        "freight_value",
+        "customer_id",
+        "customer_unique_id",
+        "order_status",
+        "order_purchase_timestamp",
+    )
+
+
 def build_warehouse(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Refresh the warehouse published under ``<work dir>/warehouse`` and report its row counts."""
     result = _build_warehouse(spark, _staging(spark, staging_dir), work_dir(spark) + "/warehouse")
@@ -158,6 +184,26 @@ def monthly_revenue_yoy(spark: SparkSession, staging_dir: str) -> DataFrame:
     return reports.monthly_revenue_yoy(_star(spark, staging_dir)[1])
 
 
+def monthly_revenue(spark: SparkSession, staging_dir: str) -> DataFrame:
+    m = reports.monthly_revenue(_star(spark, staging_dir)[1])
+    return m.select(
+        m["year"].cast("smallint").alias("year"),
+        m["month"].cast("smallint").alias("month"),
+        "month_name",
+        m["revenue"].cast("decimal(20,2)").alias("revenue"),
+        m["items_sold"].cast("bigint").alias("items_sold"),
+        m["orders_count"].cast("bigint").alias("orders_count"),
+    )
+
+
+def previous_period_lag(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return reports.previous_period_lag(_star(spark, staging_dir)[1])
+
+
+def seller_rank_in_state(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return reports.seller_rank_in_state(_star(spark, staging_dir)[1])
+
+
 def top_sellers_per_state(spark: SparkSession, staging_dir: str) -> DataFrame:
     return reports.top_sellers_per_state(_star(spark, staging_dir)[1])
 

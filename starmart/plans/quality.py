@@ -6,8 +6,8 @@ declared constraints are checked here as distributed aggregates.  Every audit re
 
 * ``audit_not_null``: NULLs in required columns, one pass per table.
 * ``audit_unique``: distinct key values that occur more than once.
-* ``audit_foreign_keys``: fact keys that match no dimension row.  The fact is first reduced to
-  its distinct key values with counts (combined map-side), so only those cross the shuffle.
+* ``audit_foreign_keys``: fact keys that match no dimension row, all six references in one scan
+  of the fact; only distinct key values with their counts cross the shuffle.
 * ``audit_types``: staged text that would not fit its declared type, range or length, checked on
   the text before any cast so that a bad value is reported instead of failing the job.
 """
@@ -91,13 +91,41 @@ def audit_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def audit_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One pass over the fact for all six references.
+
+    The fact's key columns are unpivoted to (column, value) and counted per distinct value
+    (combined map-side), then anti-joined in one go with the union of the dimensions' keys, so the
+    fact is scanned once and only distinct key values cross the shuffle.
+    """
     fact = tables[FACT_ORDER_ITEMS.name]
-    parts = []
-    for column, dim in FACT_ORDER_ITEMS.references.items():
-        used = fact.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-        missing = used.join(tables[dim].select(column).distinct(), column, "left_anti")
-        parts.append(_stack(missing, FACT_ORDER_ITEMS.name, "foreign_key", {column: F.sum("n")}))
-    return _union(parts)
+    refs = FACT_ORDER_ITEMS.references
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("key")) for c in refs])
+    )
+    used = (
+        fact.select(pairs.alias("p"))
+        .select("p.column_name", "p.key")
+        .filter(F.col("key").isNotNull())
+        .groupBy("column_name", "key")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    known = reduce(
+        DataFrame.unionByName,
+        [
+            tables[dim].select(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("key")).distinct()
+            for c, dim in refs.items()
+        ],
+    )
+    missing = used.join(known, ["column_name", "key"], "left_anti").groupBy("column_name").agg(
+        F.sum("n").alias("violations")
+    )
+    names = fact.sparkSession.createDataFrame([(c,) for c in refs], "column_name string")
+    return names.join(missing, "column_name", "left").select(
+        F.lit(FACT_ORDER_ITEMS.name).alias("table_name"),
+        "column_name",
+        F.lit("foreign_key").alias("rule"),
+        F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
+    )
 
 
 def _type_checks(df: DataFrame, table: str, columns: Mapping[str, Column]) -> DataFrame:

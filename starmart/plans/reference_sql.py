@@ -795,9 +795,54 @@ UNION ALL SELECT 'top_sellers_per_state', 'ok', CAST((SELECT count(*) FROM ({TOP
 """
 
 
+MONTHLY_REVENUE = _star(
+    """
+SELECT CAST(year(purchase_date) AS SMALLINT) AS year, CAST(month(purchase_date) AS SMALLINT) AS month,
+       strftime(purchase_date, '%B') AS month_name, CAST(sum(price) AS DECIMAL(20,2)) AS revenue,
+       CAST(count(*) AS BIGINT) AS items_sold, CAST(count(DISTINCT order_id) AS BIGINT) AS orders_count
+FROM delivered GROUP BY 1, 2, 3
+"""
+)
+
+PREVIOUS_PERIOD_LAG = _star(
+    """
+, m AS (
+  SELECT year(purchase_date) AS y, month(purchase_date) AS mo, CAST(sum(price) AS DECIMAL(20,2)) AS revenue,
+         count(*) AS items_sold
+  FROM delivered GROUP BY 1, 2)
+SELECT CAST(y AS SMALLINT) AS year, CAST(mo AS SMALLINT) AS month, revenue, CAST(items_sold AS BIGINT) AS items_sold,
+       CAST(lag(revenue) OVER (PARTITION BY mo ORDER BY y) AS DECIMAL(20,2)) AS prev_year_revenue,
+       CAST(lag(items_sold) OVER (PARTITION BY mo ORDER BY y) AS BIGINT) AS prev_year_items
+FROM m
+"""
+)
+
+SELLER_RANK_IN_STATE = _star(
+    """
+, s AS (
+  SELECT seller_state, seller_id, CAST(sum(price) AS DECIMAL(20,2)) AS total_revenue
+  FROM delivered WHERE seller_state IS NOT NULL GROUP BY seller_sk, seller_state, seller_id)
+SELECT seller_state, CAST(row_number() OVER (PARTITION BY seller_state ORDER BY total_revenue DESC, seller_id) AS INTEGER)
+       AS rank_in_state, seller_id, total_revenue
+FROM s
+"""
+)
+
+ORDER_LINES = """
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.price, i.freight_value, c.customer_id,
+       c.customer_unique_id, o.order_status, o.order_purchase_timestamp
+FROM order_items i JOIN order_headers o ON i.order_id = o.order_id JOIN customers c ON o.customer_id = c.customer_id
+"""
+
+
 # Query name -> reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "monthly_revenue_yoy": MONTHLY_REVENUE_YOY,
+    "monthly_revenue": MONTHLY_REVENUE,
+    "previous_period_lag": PREVIOUS_PERIOD_LAG,
+    "seller_rank_in_state": SELLER_RANK_IN_STATE,
+    "order_lines": ORDER_LINES,
+    "warehouse_row_counts": WAREHOUSE_ROW_COUNTS,
     "top_sellers_per_state": TOP_SELLERS_PER_STATE,
     "seller_revenue": SELLER_REVENUE,
     "dim_customer": DIM_CUSTOMER,

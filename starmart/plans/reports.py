@@ -8,7 +8,7 @@ instead of one per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import growth_pct, money
@@ -45,6 +45,21 @@ def monthly_revenue(wh) -> DataFrame:
     return sales_measures(with_calendar(lines, wh, "year", "month", "month_name"), "year", "month", "month_name")
 
 
+def previous_period_lag(wh) -> DataFrame:
+    """Each month's revenue and lines next to those of the same month in the latest earlier year
+    with delivered sales (the lag behind ``monthly_revenue_yoy``, with the lines kept)."""
+    m = monthly_revenue(wh)
+    prev = with_previous(m, ["revenue", "items_sold"], partition_by=["month"], order_by=["year"], prefix="prev_")
+    return prev.select(
+        F.col("year").cast("smallint"),
+        F.col("month").cast("smallint"),
+        F.col("revenue").cast("decimal(20,2)"),
+        F.col("items_sold").cast("bigint"),
+        F.col("prev_revenue").cast("decimal(20,2)").alias("prev_year_revenue"),
+        F.col("prev_items_sold").cast("bigint").alias("prev_year_items"),
+    )
+
+
 def monthly_revenue_yoy(wh) -> DataFrame:
     """Each month against the same month of the latest earlier year that has delivered sales.
 
@@ -88,6 +103,19 @@ def seller_revenue(wh) -> DataFrame:
     )
 
 
+def seller_rank_in_state(wh) -> DataFrame:
+    """Every seller of a non-NULL state numbered within the state by delivered revenue (ties by
+    seller id), without a cut.  The window sees one row per seller."""
+    w = Window.partitionBy("seller_state").orderBy(F.col("total_revenue").desc(), F.col("seller_id").asc())
+    ranked = seller_revenue(wh).filter(F.col("seller_state").isNotNull())
+    return ranked.select(
+        "seller_state",
+        F.row_number().over(w).cast("int").alias("rank_in_state"),
+        "seller_id",
+        "total_revenue",
+    )
+
+
 def top_sellers_per_state(wh, n: int = 3) -> DataFrame:
     """The ``n`` best sellers of each non-NULL seller state by delivered revenue; ties by seller id.
 

@@ -8,9 +8,10 @@ partitions.  The per-partition row counts (one row per partition, so bounded by
 count) are turned into offsets and broadcast; a row's key is its partition's offset plus its
 position.
 
-Rows that tie on the whole ordering are interchangeable, so an arbitrary tiebreak is added before
-sorting.  It lets a long run of equal keys spread over several partitions instead of one, and it
-cannot change the keyed table as a multiset.
+Rows that tie on the whole ordering are interchangeable, so a tiebreak is added before sorting.
+It lets a long run of equal keys (even a group of identical copies) spread over several
+partitions instead of one, it cannot change the keyed table as a multiset, and it is computed
+deterministically so that a recomputed task sends every row to the same partition again.
 """
 
 from __future__ import annotations
@@ -58,8 +59,12 @@ def with_dense_key(
     ensure_checkpoint_dir(df.sparkSession)
     order = [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in order_by]
     order.append(F.col("_tiebreak").asc())
+    # The tiebreak numbers rows after a local sort on every column, so it depends only on which
+    # rows a partition holds, not on the order a shuffle delivered them in: a retried task
+    # reproduces it exactly, and identical copies still get distinct values to spread on.
     tagged = (
-        df.withColumn("_tiebreak", F.monotonically_increasing_id())
+        df.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in df.columns])
+        .withColumn("_tiebreak", F.monotonically_increasing_id())
         .orderBy(*order)
         .withColumn("_position", F.monotonically_increasing_id())
         .drop("_tiebreak")

@@ -56,3 +56,40 @@ def test_ragged_row_fails_the_run(spark, scratch_dir):
     with pytest.raises(Exception):
         stage_raw_files(spark, csv_dir, target)
     assert len(committed_runs(spark, target)) == 1
+
+
+def test_full_refresh_runs_steps_in_order(spark, scratch_dir):
+    from golden import golden_staging
+    from starmart.plans.refresh import full_refresh
+
+    csv_dir = f"{scratch_dir}/csv"
+    staging = golden_staging(spark)
+    for t in STAGING_TABLES:
+        write_raw_csv(staging[t], f"{csv_dir}/{t}.csv")
+    steps = [tuple(r) for r in full_refresh(spark, csv_dir, f"{scratch_dir}/root").collect()]
+    assert steps == [
+        ("stage_raw_files", "ok", 9),
+        ("build_warehouse", "ok", 7),
+        ("load_reconciliation", "ok", 1),
+        ("monthly_revenue_yoy", "ok", 4),
+        ("top_sellers_per_state", "ok", 3),
+    ]
+
+
+def test_full_refresh_stops_after_a_failed_step(spark, scratch_dir):
+    from golden import GOLDEN, golden_staging
+    from starmart.plans.refresh import full_refresh
+
+    csv_dir = f"{scratch_dir}/csv"
+    # A repeated seller fails the uniqueness audit, so nothing after the build runs.
+    staging = golden_staging(spark, sellers=GOLDEN["sellers"] + [GOLDEN["sellers"][0]])
+    for t in STAGING_TABLES:
+        write_raw_csv(staging[t], f"{csv_dir}/{t}.csv")
+    steps = [tuple(r) for r in full_refresh(spark, csv_dir, f"{scratch_dir}/root").collect()]
+    assert [s[:2] for s in steps] == [
+        ("stage_raw_files", "ok"),
+        ("build_warehouse", "failed"),
+        ("load_reconciliation", "skipped"),
+        ("monthly_revenue_yoy", "skipped"),
+        ("top_sellers_per_state", "skipped"),
+    ]

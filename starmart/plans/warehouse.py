@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import payment_rollup, row_counts
 from starmart.plans import dimensions as D
 from starmart.plans.fact import conform_fact, fact_rows, with_fact_key
 from starmart.plans.quality import (
@@ -210,10 +209,3 @@ def published_warehouse(spark: SparkSession, target: str) -> Warehouse | None:
     current = open_current(spark, target)
     return Warehouse.from_published(current) if current is not None else None
 
-
-def warehouse_row_counts(wh: Warehouse) -> DataFrame:
-    return row_counts(wh.tables())
-
-
-def payments_by_order(staging: Mapping[str, DataFrame]) -> DataFrame:
-    return payment_rollup(staging["order_payments"])

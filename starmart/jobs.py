@@ -345,6 +345,20 @@ def seller_customer_state_flows(spark: SparkSession, staging_dir: str) -> DataFr
     return analytics.seller_customer_state_flows(_star(spark, staging_dir)[1])
 
 
+def carrier_lead_time_by_route(spark: SparkSession, staging_dir: str) -> DataFrame:
+    staging, wh = _star(spark, staging_dir)
+    return analytics.carrier_lead_time_by_route(wh, staging["order_headers"])
+
+
+def seller_rating_trend_monthly(spark: SparkSession, staging_dir: str) -> DataFrame:
+    staging, wh = _star(spark, staging_dir)
+    return analytics.seller_rating_trend_monthly(wh, staging["order_reviews"])
+
+
+def shipping_limit_compliance(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.shipping_limit_compliance(_staging(spark, staging_dir))
+
+
 # --- geography -------------------------------------------------------------------------------------
 
 

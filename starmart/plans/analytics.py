@@ -522,3 +522,95 @@ def delivery_days_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame
     return d.join(c, "customer_id").select(
         "customer_state", F.datediff("delivered_date", "purchase_date").cast("int").alias("delivery_days")
     )
+
+
+def carrier_lead_time_by_route(wh, orders: DataFrame) -> DataFrame:
+    """Per (seller state, customer state): delivered orders with carrier hand-off and delivery
+    dates, mean days from hand-off to the customer, and mean days from purchase to the customer.
+
+    Separates the carrier's share of delivery time from the seller's.  Each (route, order) pair
+    counts once; an order with sellers in two states counts for both routes.
+    """
+    sellers = wh.dim_seller.select("seller_sk", "seller_state")
+    customers = wh.dim_customer.select("customer_sk", "customer_state")
+    routes = (
+        delivered_lines(wh)
+        .select("seller_sk", "customer_sk", "order_id")
+        .distinct()
+        .join(sellers, "seller_sk")
+        .join(customers, "customer_sk")
+        .select("seller_state", "customer_state", "order_id")
+        .distinct()
+    )
+    dated = orders.filter(
+        is_present("order_delivered_carrier_date") & is_present("order_delivered_customer_date")
+    ).select(
+        "order_id",
+        F.datediff(
+            calendar_date("order_delivered_customer_date"), calendar_date("order_delivered_carrier_date")
+        ).alias("carrier_days"),
+        F.datediff(
+            calendar_date("order_delivered_customer_date"), calendar_date("order_purchase_timestamp")
+        ).alias("total_days"),
+    ).filter(F.col("carrier_days").isNotNull() & F.col("total_days").isNotNull())
+    per = routes.join(dated, "order_id").groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("orders_count"),
+        F.sum("carrier_days").alias("_carrier"),
+        F.sum("total_days").alias("_total"),
+    )
+    return per.select(
+        "seller_state",
+        "customer_state",
+        F.col("orders_count").cast("bigint"),
+        round_ratio("_carrier", "orders_count", 2, result_type="decimal(10,2)").alias("avg_carrier_days"),
+        round_ratio("_total", "orders_count", 2, result_type="decimal(10,2)").alias("avg_total_days"),
+    )
+
+
+def seller_rating_trend_monthly(wh, reviews: DataFrame) -> DataFrame:
+    """Per seller and purchase month of its delivered orders: the scored reviews of those orders
+    (exact repeats once) and their mean score, to spot sellers whose rating is falling."""
+    sellers = wh.dim_seller.select("seller_sk", "seller_id")
+    lines = delivered_lines(wh).select("seller_sk", "order_id", "date_sk")
+    pairs = (
+        with_calendar(lines, wh, "year", "month")
+        .select("seller_sk", "order_id", "year", "month")
+        .distinct()
+        .join(sellers, "seller_sk")
+    )
+    per = pairs.join(scored_reviews(reviews), "order_id").groupBy("seller_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("score").alias("_score_sum")
+    )
+    return per.select(
+        "seller_id",
+        F.col("year").cast("smallint"),
+        F.col("month").cast("smallint"),
+        F.col("reviews").cast("bigint"),
+        round_ratio("_score_sum", "reviews", 2, result_type="decimal(10,2)").alias("avg_score"),
+    )
+
+
+def shipping_limit_compliance(staging) -> DataFrame:
+    """Per seller: staged item lines of delivered orders whose carrier hand-off time is known, and
+    how many were handed to the carrier after the line's shipping limit (wall-clock times).
+
+    Read from staging because the warehouse keeps neither the shipping limit nor the hand-off."""
+    items = staging["order_items"].filter(is_present("shipping_limit_date")).select(
+        "order_id", "seller_id", wall_clock_lenient("shipping_limit_date").alias("limit_ts")
+    )
+    orders = (
+        staging["order_headers"]
+        .filter((F.col("order_status") == "delivered") & is_present("order_delivered_carrier_date"))
+        .select("order_id", wall_clock_lenient("order_delivered_carrier_date").alias("carrier_ts"))
+    )
+    lines = items.join(orders, "order_id").filter(F.col("limit_ts").isNotNull() & F.col("carrier_ts").isNotNull())
+    per = lines.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("carrier_ts") > F.col("limit_ts")).alias("late_handoffs"),
+    )
+    return per.select(
+        "seller_id",
+        F.col("lines").cast("bigint"),
+        F.col("late_handoffs").cast("bigint"),
+        pct("late_handoffs", "lines").alias("late_handoff_pct"),
+    )

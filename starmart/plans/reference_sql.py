@@ -793,6 +793,51 @@ FROM order_items i JOIN order_headers o ON i.order_id = o.order_id JOIN customer
 """
 
 
+CARRIER_LEAD_TIME_BY_ROUTE = _star(
+    f"""
+, r AS (SELECT DISTINCT seller_state, customer_state, order_id FROM delivered),
+d AS (
+  SELECT order_id,
+         date_diff('day', CAST(CAST(order_delivered_carrier_date AS TIMESTAMP) AS DATE),
+                   CAST(CAST(order_delivered_customer_date AS TIMESTAMP) AS DATE)) AS carrier_days,
+         date_diff('day', CAST(CAST(order_purchase_timestamp AS TIMESTAMP) AS DATE),
+                   CAST(CAST(order_delivered_customer_date AS TIMESTAMP) AS DATE)) AS total_days
+  FROM order_headers
+  WHERE order_delivered_carrier_date <> '' AND order_delivered_customer_date <> ''
+    AND order_purchase_timestamp <> ''),
+g AS (SELECT r.seller_state, r.customer_state, count(*) AS n, sum(d.carrier_days) AS c, sum(d.total_days) AS t
+      FROM r JOIN d ON r.order_id = d.order_id GROUP BY 1, 2)
+SELECT seller_state, customer_state, CAST(n AS BIGINT) AS orders_count,
+       {ratio('c', 'n', 2, 1, 'DECIMAL(10,2)')} AS avg_carrier_days,
+       {ratio('t', 'n', 2, 1, 'DECIMAL(10,2)')} AS avg_total_days
+FROM g
+"""
+)
+
+SELLER_RATING_TREND_MONTHLY = _star(
+    _SCORED
+    + f"""
+, p AS (SELECT DISTINCT seller_id, order_id, year(purchase_date) AS y, month(purchase_date) AS mo FROM delivered),
+g AS (SELECT p.seller_id, p.y, p.mo, count(*) AS n, sum(s.score) AS total
+      FROM p JOIN scored s ON p.order_id = s.order_id GROUP BY 1, 2, 3)
+SELECT seller_id, CAST(y AS SMALLINT) AS year, CAST(mo AS SMALLINT) AS month, CAST(n AS BIGINT) AS reviews,
+       {ratio('total', 'n', 2, 1, 'DECIMAL(10,2)')} AS avg_score
+FROM g
+"""
+)
+
+SHIPPING_LIMIT_COMPLIANCE = f"""
+WITH i AS (SELECT order_id, seller_id, CAST(shipping_limit_date AS TIMESTAMP) AS limit_ts FROM order_items
+           WHERE shipping_limit_date <> ''),
+o AS (SELECT order_id, CAST(order_delivered_carrier_date AS TIMESTAMP) AS carrier_ts FROM order_headers
+      WHERE order_status = 'delivered' AND order_delivered_carrier_date <> ''),
+g AS (SELECT seller_id, count(*) AS n, count(*) FILTER (WHERE carrier_ts > limit_ts) AS late
+      FROM i JOIN o ON i.order_id = o.order_id GROUP BY seller_id)
+SELECT seller_id, CAST(n AS BIGINT) AS lines, CAST(late AS BIGINT) AS late_handoffs,
+       {ratio('late', 'n', 1, 100, 'DECIMAL(5,1)')} AS late_handoff_pct
+FROM g
+"""
+
 # Query name -> reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "monthly_revenue_yoy": MONTHLY_REVENUE_YOY,
@@ -841,6 +886,9 @@ ORACLE_SQL: dict[str, str] = {
     "seller_scorecard": SELLER_SCORECARD,
     "late_delivery_by_seller_state": LATE_DELIVERY_BY_SELLER_STATE,
     "seller_customer_state_flows": SELLER_CUSTOMER_STATE_FLOWS,
+    "carrier_lead_time_by_route": CARRIER_LEAD_TIME_BY_ROUTE,
+    "seller_rating_trend_monthly": SELLER_RATING_TREND_MONTHLY,
+    "shipping_limit_compliance": SHIPPING_LIMIT_COMPLIANCE,
     "zip_centroids": ZIP_CENTROIDS,
     "canonical_city_per_zip": CANONICAL_CITY_PER_ZIP,
     "seller_customer_distance": SELLER_CUSTOMER_DISTANCE,

@@ -27,16 +27,21 @@ from starmart.operators import first_per_key, with_dense_key
 from starmart.schemas import CALENDAR_END, CALENDAR_START
 
 
-def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
-    """One row per calendar day from ``start`` to ``end``, both included.
+def date_spine(spark: SparkSession, start: str, end: str, name: str = "d") -> DataFrame:
+    """One row per day from ``start`` to ``end`` (ISO dates), both included.
 
-    The days are generated by ``spark.range``, so the calendar is spread over tasks like any
-    other table rather than exploded from a single row.
+    The days are generated by ``spark.range``, so they are spread over tasks like any other
+    table rather than exploded from a single row.
     """
     first, last = _dt.date.fromisoformat(start), _dt.date.fromisoformat(end)
     days = (last - first).days + 1
-    d = F.date_add(F.lit(first), F.col("id").cast("int"))
-    cal = spark.range(0, max(days, 0)).select(d.alias("d"))
+    return spark.range(0, max(days, 0)).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
+
+
+def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
+    """The calendar dimension: one row per day from ``start`` to ``end``, both included, with its
+    ``yyyymmdd`` key, calendar parts, full English names, weekend flag and ISO week."""
+    cal = date_spine(spark, start, end)
     dow = day_of_week_sunday0("d")
     return cal.select(
         date_key("d").alias("date_sk"),

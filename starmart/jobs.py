@@ -123,7 +123,7 @@ def fact_clustered_layout(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Store the fact range-partitioned and sorted by ``date_sk`` and read it back."""
     fact = _star(spark, staging_dir, fact_key=True)[1].fact_order_items
     path = f"{work_dir(spark)}/fact_clustered/{new_run_id()}"
-    write_clustered(fact, path, sort_by=["date_sk", *FACT_KEY_ORDER[:2]])
+    write_clustered(fact, path, sort_by=FACT_KEY_ORDER[:3])
     return spark.read.parquet(path)
 
 

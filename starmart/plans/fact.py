@@ -92,13 +92,16 @@ def conform_fact(rows: DataFrame) -> DataFrame:
     )
 
 
+# Fact key order.  It leads with the date key, so the keyed fact comes out range-partitioned and
+# sorted by date: written as it is, each file covers a narrow date range and date filters skip
+# the other files, without a second shuffle of the fact.
 FACT_KEY_ORDER = [
+    "date_sk",
     "order_id",
     "order_item_id",
     "customer_sk",
     "product_sk",
     "seller_sk",
-    "date_sk",
     "order_status_sk",
     "payment_type_sk",
     "price",
@@ -107,5 +110,6 @@ FACT_KEY_ORDER = [
 
 
 def with_fact_key(fact: DataFrame) -> DataFrame:
-    """Add ``order_item_fact_sk`` 1..n, ordered by ``order_id, order_item_id`` then the other columns."""
+    """Add ``order_item_fact_sk`` 1..n in ``FACT_KEY_ORDER``: by purchase date, then order and
+    line, then the remaining columns."""
     return with_dense_key(fact, "order_item_fact_sk", FACT_KEY_ORDER, key_type="bigint")

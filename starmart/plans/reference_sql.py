@@ -164,8 +164,8 @@ PAYMENT_ROLLUP = _star("SELECT * FROM payment_rollup")
 
 FACT_ORDER_ITEMS = _star(
     """
-SELECT CAST(row_number() OVER (ORDER BY order_id, order_item_id NULLS LAST, customer_sk, product_sk, seller_sk,
-              date_sk, order_status_sk, payment_type_sk NULLS LAST, price, freight_value) AS BIGINT) AS order_item_fact_sk,
+SELECT CAST(row_number() OVER (ORDER BY date_sk, order_id, order_item_id NULLS LAST, customer_sk, product_sk, seller_sk,
+              order_status_sk, payment_type_sk NULLS LAST, price, freight_value) AS BIGINT) AS order_item_fact_sk,
        order_id, order_item_id, customer_sk, product_sk, seller_sk, date_sk, order_status_sk, payment_type_sk,
        price, freight_value, payment_value, payment_installments, total_value
 FROM fact

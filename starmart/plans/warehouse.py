@@ -196,13 +196,9 @@ def build_warehouse(
 
 
 def _writer_for(df: DataFrame, path: str) -> None:
-    """Store a warehouse table; the fact is laid out by date key so date filters skip files."""
-    from starmart.sources.layout import write_clustered
-
-    if path.rstrip("/").endswith("/fact_order_items"):
-        write_clustered(df, path, sort_by=["date_sk", "order_id"])
-    else:
-        df.write.mode("overwrite").parquet(path)
+    """Store a warehouse table.  The keyed fact is already range-partitioned and sorted by date
+    key (see ``fact.FACT_KEY_ORDER``), so writing it as it is gives date-clustered files."""
+    df.write.mode("overwrite").parquet(path)
 
 
 def published_warehouse(spark: SparkSession, target: str) -> Warehouse | None:

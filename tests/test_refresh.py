@@ -95,3 +95,21 @@ def test_clustered_layout_keeps_rows_and_narrows_files(spark, sf0001, scratch_di
     )
     for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
         assert hi1 <= lo2
+
+
+def test_published_fact_is_date_clustered(spark, sf0001, scratch_dir):
+    # Small data would be coalesced into a single partition; keep the eight range partitions.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        result = build_warehouse(spark, Staging.from_folder(spark, sf0001), f"{scratch_dir}/warehouse")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert result.ok
+    fact = result.published.table("fact_order_items")
+    ranges = sorted(
+        (r.lo, r.hi)
+        for r in fact.groupBy(F.input_file_name()).agg(F.min("date_sk").alias("lo"), F.max("date_sk").alias("hi")).collect()
+    )
+    assert len(ranges) > 1
+    for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
+        assert hi1 <= lo2

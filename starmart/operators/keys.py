@@ -4,9 +4,9 @@ A global ``row_number()`` window runs in a single task, and ``monotonically_incr
 gaps.  Instead the rows are range-partitioned and sorted on the key order, each row records its
 partition and position, and the result is checkpointed to reliable storage so that the layout is
 fixed: range bounds are sampled, and a recomputation could otherwise move rows between
-partitions.  The per-partition row counts (one row per partition, so bounded by the partition
-count) are turned into offsets and broadcast; a row's key is its partition's offset plus its
-position.
+partitions.  The per-partition row counts (one number per partition, so bounded by the
+partition count, not by the data) become offsets that travel with the plan as one array literal;
+a row's key is its partition's offset plus its position.
 
 Rows that tie on the whole ordering are interchangeable, so a tiebreak is added before sorting.
 It lets a long run of equal keys (even a group of identical copies) spread over several

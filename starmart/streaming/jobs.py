@@ -69,14 +69,42 @@ class ChangelogSink:
         tagged.write.mode("overwrite").parquet(f"{self.path}/{BATCH_ID}={batch_id}")
 
 
-def current_view(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row per key among everything a ``ChangelogSink`` wrote."""
-    log = spark.read.parquet(path)
+def _log(spark: SparkSession, path: str) -> DataFrame:
+    # Micro-batch partitions only; compacted snapshots live beside them under "snapshot=".
+    return spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/{BATCH_ID}=*")
+
+
+def _newest(spark: SparkSession, path: str, keys: Sequence[str], snapshot: str | None) -> DataFrame:
+    log = _log(spark, path)
+    if snapshot is not None:
+        snap = spark.read.parquet(snapshot)
+        covered = snap.agg(F.max(BATCH_ID)).scalar()
+        log = snap.unionByName(log.filter(F.col(BATCH_ID) > covered))
     value_cols = [c for c in log.columns if c not in keys and c != BATCH_ID]
     newest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(BATCH_ID)).alias("_row")
+        F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(BATCH_ID)).alias("_row"),
+        F.max(BATCH_ID).alias(BATCH_ID),
     )
-    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols], BATCH_ID)
+
+
+def current_view(spark: SparkSession, path: str, keys: Sequence[str], snapshot: str | None = None) -> DataFrame:
+    """The newest row per key among everything a ``ChangelogSink`` wrote.
+
+    With a ``snapshot`` written by ``compact_changelog``, only the micro-batches after the one it
+    covers are read next to it, so the cost of a read stays bounded as batches accumulate.
+    """
+    return _newest(spark, path, keys, snapshot).drop(BATCH_ID)
+
+
+def compact_changelog(
+    spark: SparkSession, path: str, keys: Sequence[str], snapshot: str, previous: str | None = None
+) -> str:
+    """Fold the change log (and an earlier snapshot) into one snapshot of the newest row per key,
+    written to the new folder ``snapshot``; readers pass it to ``current_view``.  Batch folders
+    are left in place: a later clean-up may drop those at or below the snapshot's batch id."""
+    _newest(spark, path, keys, previous).write.mode("overwrite").parquet(snapshot)
+    return snapshot
 
 
 def start_changelog(

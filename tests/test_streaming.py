@@ -98,3 +98,20 @@ def test_late_windows_drop_late_rows(spark, scratch_dir):
     run()
     rows = {str(r.window_start): r.orders_count for r in spark.read.parquet(out).collect()}
     assert rows == {"2017-01-01 10:00:00": 2, "2017-01-01 13:00:00": 1}
+
+
+def test_compacted_view_equals_full_log(spark, sf001, scratch_dir):
+    payments = Staging.from_folder(spark, sf001)["order_payments"]
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    agg = S.payment_rollup_stream(S.parquet_file_stream(spark, f"{landing}/*", "order_payments"))
+    parts = _split(payments)
+    snapshot = None
+    for i, part in enumerate(parts):
+        part.write.parquet(f"{landing}/arrival={i}")
+        S.start_changelog(agg, out, ckpt).awaitTermination()
+        if i == 1:
+            snapshot = S.compact_changelog(spark, out, ["order_id"], f"{scratch_dir}/snapshot-1")
+    full = [tuple(r) for r in S.current_view(spark, out, ["order_id"]).collect()]
+    compacted = [tuple(r) for r in S.current_view(spark, out, ["order_id"], snapshot).collect()]
+    assert not diff(compacted, full)
+    assert not diff(full, [tuple(r) for r in payment_rollup(payments).collect()])

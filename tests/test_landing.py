@@ -93,3 +93,14 @@ def test_full_refresh_stops_after_a_failed_step(spark, scratch_dir):
         ("monthly_revenue_yoy", "skipped"),
         ("top_sellers_per_state", "skipped"),
     ]
+
+
+def test_line_break_outside_reviews_is_still_staged(spark, scratch_dir):
+    csv_dir, target = f"{scratch_dir}/csv", f"{scratch_dir}/staging"
+    _write_all(spark, csv_dir)
+    # A made-up seller whose city holds a quoted line break.
+    sellers = [("s1", "01000", "sao\npaulo", "SP"), ("s2", "02000", "rio", "RJ")]
+    write_raw_csv(spark.createDataFrame(sellers, staging_schema("sellers")), f"{csv_dir}/sellers.csv")
+    stage_raw_files(spark, csv_dir, target)
+    back = sorted(tuple(r) for r in staged_tables(spark, target)["sellers"].collect())
+    assert back == sorted(sellers)

@@ -3,13 +3,14 @@
 from starmart.operators.counts import reconcile, row_counts
 from starmart.operators.keys import ensure_checkpoint_dir, with_dense_key
 from starmart.operators.payments import dominant, payment_rollup
-from starmart.operators.ranking import first_per_key, top_n, top_n_per_group, with_previous
+from starmart.operators.ranking import first_per_key, rank_within_groups, top_n, top_n_per_group, with_previous
 
 __all__ = [
     "dominant",
     "ensure_checkpoint_dir",
     "first_per_key",
     "payment_rollup",
+    "rank_within_groups",
     "reconcile",
     "row_counts",
     "top_n",

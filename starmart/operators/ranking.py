@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import with_dense_key
+
 
 def _cols(cs: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -61,3 +63,24 @@ def with_previous(
     for c in columns:
         df = df.withColumn(prefix + c, F.lag(c).over(w))
     return df
+
+
+def rank_within_groups(
+    df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str | Column], name: str = "rank"
+) -> DataFrame:
+    """Number rows 1, 2, 3, ... within each group, in ``order_by`` order (ascending, NULLs last;
+    negate a numeric column to order it descending), without putting a group in one task.
+
+    Rows are numbered once over the whole table in (group, order) order by the dense-key
+    operator, which range-partitions the rows, so a group holding a large share of them spreads
+    over many tasks.  A row's number in its group is its global number minus the group's first
+    number, plus one; the first numbers come from a grouped minimum (combined map-side).  NULL
+    group values form a group of their own.
+    """
+    keyed = with_dense_key(df, "_global", [*partition_by, *order_by], key_type="bigint")
+    firsts = keyed.groupBy(*[F.col(c).alias(f"_group_{c}") for c in partition_by]).agg(
+        F.min("_global").alias("_first")
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"_group_{c}")) for c in partition_by]
+    joined = keyed.join(firsts, cond)
+    return joined.select(*df.columns, (F.col("_global") - F.col("_first") + 1).alias(name))

@@ -8,11 +8,11 @@ instead of one per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import growth_pct, money
-from starmart.operators import top_n_per_group, with_previous
+from starmart.operators import rank_within_groups, top_n_per_group, with_previous
 
 DELIVERED = "delivered"
 
@@ -105,14 +105,14 @@ def seller_revenue(wh) -> DataFrame:
 
 def seller_rank_in_state(wh) -> DataFrame:
     """Every seller of a non-NULL state numbered within the state by delivered revenue (ties by
-    seller id), without a cut.  The window sees one row per seller."""
-    w = Window.partitionBy("seller_state").orderBy(F.col("total_revenue").desc(), F.col("seller_id").asc())
-    ranked = seller_revenue(wh).filter(F.col("seller_state").isNotNull())
+    seller id), without a cut.  The numbering is distributed (``rank_within_groups``), so a state
+    with a large share of the sellers does not land in one task."""
+    sellers = seller_revenue(wh).filter(F.col("seller_state").isNotNull())
+    ranked = rank_within_groups(
+        sellers, ["seller_state"], [-F.col("total_revenue"), F.col("seller_id")], "rank_in_state"
+    )
     return ranked.select(
-        "seller_state",
-        F.row_number().over(w).cast("int").alias("rank_in_state"),
-        "seller_id",
-        "total_revenue",
+        "seller_state", F.col("rank_in_state").cast("int"), "seller_id", "total_revenue"
     )
 
 

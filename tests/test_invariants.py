@@ -4,6 +4,7 @@ approximate answers within their stated bounds (checked against brute-force exac
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -124,3 +125,18 @@ def test_frequent_counts_bound_with_truncation(spark):
     for p, c in exact.items():
         est = got.get(p, 0)
         assert est <= c and c - est <= error * n
+
+
+def test_rank_within_groups_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from starmart.operators import rank_within_groups
+
+    # A hot group with most of the rows, ties on the ordering value, and a NULL group.
+    rows = [("hot", i % 50, f"id{i:04d}") for i in range(600)]
+    rows += [("cold", i % 5, f"id{i:04d}") for i in range(30)] + [(None, 1, "n1"), (None, 2, "n2")]
+    df = spark.createDataFrame(rows, "g string, v int, id string").repartition(7)
+    got = rank_within_groups(df, ["g"], [-F.col("v"), F.col("id")], "rk")
+    w = Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("id"))
+    want = df.withColumn("rk", F.row_number().over(w).cast("bigint"))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,14 +63,23 @@ def with_dense_key(
     # The tiebreak numbers rows after a local sort on every column, so it depends only on which
     # rows a partition holds, not on the order a shuffle delivered them in: a retried task
     # reproduces it exactly, and identical copies still get distinct values to spread on.
-    tagged = (
+    tiebroken = (
         df.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in df.columns])
         .withColumn("_tiebreak", F.monotonically_increasing_id())
-        .orderBy(*order)
-        .withColumn("_position", F.monotonically_increasing_id())
-        .drop("_tiebreak")
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # The range bounds are sampled in a first pass over the input and the shuffle reads it
+    # again; the persisted copy keeps the input (for the fact: all of its joins) from being
+    # evaluated twice.  It is released once the numbered rows are checkpointed.
+    try:
+        tagged = (
+            tiebroken.orderBy(*order)
+            .withColumn("_position", F.monotonically_increasing_id())
+            .drop("_tiebreak")
+            .checkpoint(eager=True)
+        )
+    finally:
+        tiebroken.unpersist()
     partition = F.shiftright(F.col("_position"), _POSITION_BITS)
     # One count per partition: a list bounded by the partition count, not by the data.
     sizes = dict(tagged.groupBy(partition.alias("p")).count().collect())

@@ -13,17 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions import (
-    blank_to_null,
-    date_key,
-    day_name,
-    day_of_week_sunday0,
-    is_present,
-    month_name,
-    pad_char,
-    strict_cast,
-)
-from starmart.operators import first_per_key, with_dense_key
+from starmart.functions import date_key, day_name, day_of_week_sunday0, month_name, pad_char
+from starmart.operators import first_per_key, keep_keyed, typed, with_dense_key
 from starmart.schemas import CALENDAR_END, CALENDAR_START
 
 
@@ -65,7 +56,7 @@ def customer_rows(customers: DataFrame) -> DataFrame:
     NULL ids last, remaining ties by city, state and zip.  It is the lowest account, not the
     newest address.
     """
-    keyed = customers.filter(is_present("customer_unique_id"))
+    keyed = keep_keyed(customers, "customer_unique_id")
     return first_per_key(
         keyed.select(
             "customer_unique_id",
@@ -89,7 +80,7 @@ def product_rows(products: DataFrame, translation: DataFrame) -> DataFrame:
         F.col("product_category_name").alias("_category"),
         F.col("product_category_name_english"),
     )
-    p = products.filter(is_present("product_id"))
+    p = keep_keyed(products, "product_id")
     return p.join(tr, p["product_category_name"] == tr["_category"], "left").select(
         "product_id",
         "product_category_name",
@@ -104,19 +95,19 @@ def product_rows(products: DataFrame, translation: DataFrame) -> DataFrame:
 
 def seller_rows(sellers: DataFrame) -> DataFrame:
     """Sellers with a usable id; attributes as given.  Not deduplicated."""
-    return sellers.filter(is_present("seller_id")).select(
+    return keep_keyed(sellers, "seller_id").select(
         "seller_id", "seller_city", "seller_state", "seller_zip_code_prefix"
     )
 
 
 def order_status_rows(orders: DataFrame) -> DataFrame:
     """Every distinct non-blank status text of the staged orders (case and spaces matter)."""
-    return orders.filter(is_present("order_status")).select("order_status").distinct()
+    return keep_keyed(orders, "order_status").select("order_status").distinct()
 
 
 def payment_type_rows(payments: DataFrame) -> DataFrame:
     """Every distinct non-blank payment type text of the staged payments."""
-    return payments.filter(is_present("payment_type")).select("payment_type").distinct()
+    return keep_keyed(payments, "payment_type").select("payment_type").distinct()
 
 
 def conform_customer(rows: DataFrame) -> DataFrame:
@@ -129,15 +120,18 @@ def conform_customer(rows: DataFrame) -> DataFrame:
 
 
 def conform_product(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        "product_id",
-        blank_to_null("product_category_name").alias("product_category_pt"),
-        blank_to_null("product_category_name_english").alias("product_category_en"),
-        strict_cast("product_weight_g", "int").alias("product_weight_g"),
-        strict_cast("product_length_cm", "int").alias("product_length_cm"),
-        strict_cast("product_height_cm", "int").alias("product_height_cm"),
-        strict_cast("product_width_cm", "int").alias("product_width_cm"),
-        strict_cast("product_photos_qty", "smallint").alias("product_photos_qty"),
+    return typed(
+        rows,
+        {
+            "product_id": ("product_id", "string"),
+            "product_category_pt": ("product_category_name", "string"),
+            "product_category_en": ("product_category_name_english", "string"),
+            "product_weight_g": ("product_weight_g", "int"),
+            "product_length_cm": ("product_length_cm", "int"),
+            "product_height_cm": ("product_height_cm", "int"),
+            "product_width_cm": ("product_width_cm", "int"),
+            "product_photos_qty": ("product_photos_qty", "smallint"),
+        },
     )
 
 

@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import date_key, is_present, strict_cast, wall_clock
-from starmart.operators import payment_rollup, with_dense_key
+from starmart.functions import date_key, strict_cast, wall_clock
+from starmart.operators import payment_rollup, require, with_dense_key
 
 # Text columns of the staged line that the fact reads, plus those of its order.
 LINE_TEXT_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"]
@@ -28,7 +28,7 @@ LINE_TEXT_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "pr
 
 def order_level(orders: DataFrame, customers: DataFrame, rollup: DataFrame) -> DataFrame:
     """Orders with their customer's person id and payment totals; blank purchase times dropped."""
-    o = orders.filter(is_present("order_purchase_timestamp")).select(
+    o = require(orders, ["order_purchase_timestamp"]).select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp"
     )
     c = customers.select("customer_id", "customer_unique_id")
@@ -59,11 +59,7 @@ def fact_rows(
             "left",
         )
     )
-    lines = (
-        staging["order_items"]
-        .filter(is_present("price") & is_present("freight_value"))
-        .select(*LINE_TEXT_COLUMNS)
-    )
+    lines = require(staging["order_items"], ["price", "freight_value"]).select(*LINE_TEXT_COLUMNS)
     return (
         lines.join(orders, "order_id")
         .join(dim_product.select("product_id", "product_sk"), "product_id")

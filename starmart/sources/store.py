@@ -138,3 +138,17 @@ def publish_set(
     counts = run_concurrently({name: (lambda n=name, d=df: store(n, d)) for name, df in tables.items()})
     _record(spark, root, "commits", run_id, counts)
     return PublishedSet(spark, root, run_id, counts)
+
+
+def list_tables(spark: SparkSession, root: str) -> list[str]:
+    """Names of the tables in the current committed set under ``root`` (empty when none)."""
+    current = open_current(spark, root)
+    return sorted(current.row_counts) if current is not None else []
+
+
+def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table of the current committed set under ``root``."""
+    current = open_current(spark, root)
+    if current is None or name not in current.row_counts:
+        raise FileNotFoundError(f"no published table {name} under {root}")
+    return current.table(name)

@@ -13,7 +13,7 @@ from starmart.plans.incremental import merge_batch, natural_fact
 from starmart.plans.warehouse import build_star, build_warehouse, published_warehouse
 from starmart.sources.layout import write_clustered
 from starmart.sources.staging import Staging
-from starmart.sources.store import committed_runs, unfinished_runs
+from starmart.sources.store import committed_runs, list_tables, load_table, unfinished_runs
 
 
 class Stop(RuntimeError):
@@ -40,6 +40,8 @@ def test_stopped_refresh_is_invisible_and_rerun_completes(spark, scratch_dir):
 
     again = build_warehouse(spark, staging, target)
     assert again.ok and again.unfinished_before
+    assert list_tables(spark, target) == sorted(first.published.row_counts)
+    assert load_table(spark, target, "dim_seller").count() == 5
     counts = {r.table_name: r.row_count for r in again.row_counts.collect()}
     assert counts == {r.table_name: r.row_count for r in first.row_counts.collect()}
     a = first.published.table("fact_order_items")

@@ -19,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import date_key, strict_cast, wall_clock
+from starmart.functions import date_key, lenient_cast, strict_cast, wall_clock, wall_clock_lenient
 from starmart.operators import payment_rollup, require, with_dense_key
+from starmart.plans.quality import fact_type_flags
 
 # Text columns of the staged line that the fact reads, plus those of its order.
 LINE_TEXT_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"]
@@ -67,24 +68,35 @@ def fact_rows(
     )
 
 
-def conform_fact(rows: DataFrame) -> DataFrame:
-    """Cast the surviving lines to the fact's declared types (no fact key yet)."""
-    price = strict_cast("price", "decimal(10,2)")
-    freight = strict_cast("freight_value", "decimal(10,2)")
+def conform_fact(rows: DataFrame, type_flags: bool = False) -> DataFrame:
+    """Cast the surviving lines to the fact's declared types (no fact key yet).
+
+    By default a malformed value fails the job (ANSI casts).  With ``type_flags`` the casts are
+    lenient and one ``_bad_<column>`` flag per type rule is added, computed from the same text,
+    so a refresh can count violations from the built fact instead of joining the lines again.
+    """
+    cast = lenient_cast if type_flags else strict_cast
+    ts = wall_clock_lenient if type_flags else wall_clock
+    price = cast("price", "decimal(10,2)")
+    freight = cast("freight_value", "decimal(10,2)")
+    flags = fact_type_flags() if type_flags else []
     return rows.select(
         "order_id",
-        strict_cast("order_item_id", "smallint").alias("order_item_id"),
+        cast("order_item_id", "smallint").alias("order_item_id"),
         F.col("customer_sk").cast("int"),
         F.col("product_sk").cast("int"),
         F.col("seller_sk").cast("int"),
-        date_key(wall_clock("order_purchase_timestamp")).alias("date_sk"),
+        date_key(ts("order_purchase_timestamp")).alias("date_sk"),
         F.col("order_status_sk").cast("int"),
         F.col("payment_type_sk").cast("int"),
         price.alias("price"),
         freight.alias("freight_value"),
         F.col("total_payment_value").cast("decimal(10,2)").alias("payment_value"),
         F.col("total_installments").cast("smallint").alias("payment_installments"),
-        (price + freight).cast("decimal(10,2)").alias("total_value"),
+        (price + freight).try_cast("decimal(10,2)").alias("total_value")
+        if type_flags
+        else (price + freight).cast("decimal(10,2)").alias("total_value"),
+        *flags,
     )
 
 

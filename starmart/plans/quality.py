@@ -151,12 +151,13 @@ def audit_types(candidates: Mapping[str, DataFrame]) -> DataFrame:
 
     ``candidates`` holds the surviving text rows: ``dim_customer``, ``dim_product``,
     ``dim_seller``, ``dim_order_status``, ``dim_payment_type``, ``fact_order_items`` (lines with
-    ``order_purchase_timestamp``) and ``order_payments`` (every staged payment row).
+    ``order_purchase_timestamp``; optional, see ``fact_flag_audit``) and ``order_payments``
+    (every staged payment row).
     """
     cust = candidates["dim_customer"]
     prod = candidates["dim_product"]
     sell = candidates["dim_seller"]
-    lines = candidates["fact_order_items"]
+    lines = candidates.get("fact_order_items")
     pays = candidates["order_payments"]
 
     parts = [
@@ -203,28 +204,8 @@ def audit_types(candidates: Mapping[str, DataFrame]) -> DataFrame:
             candidates["dim_payment_type"], "dim_payment_type", {"payment_type": _length_rule("payment_type", 20)}
         ),
     ]
-    price_ok = fits_money("price")
-    freight_ok = fits_money("freight_value")
-    total = F.round(F.col("price").try_cast("decimal(38,10)"), 2) + F.round(
-        F.col("freight_value").try_cast("decimal(38,10)"), 2
-    )
-    total_ok = F.when(
-        price_ok & freight_ok, F.abs(total) < money_limit()
-    ).otherwise(F.lit(True))
-    parts.append(
-        _type_checks(
-            lines,
-            "fact_order_items",
-            {
-                "order_id": _length_rule("order_id", 50),
-                "order_item_id": _present_and("order_item_id", fits_integer("order_item_id", "smallint")),
-                "date_sk": _present_and("order_purchase_timestamp", parses_timestamp("order_purchase_timestamp")),
-                "price": _present_and("price", price_ok),
-                "freight_value": _present_and("freight_value", freight_ok),
-                "total_value": total_ok,
-            },
-        )
-    )
+    if lines is not None:
+        parts.append(_type_checks(lines, "fact_order_items", fact_line_rules()))
     parts.append(
         _type_checks(
             pays,
@@ -240,6 +221,42 @@ def audit_types(candidates: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def fact_line_rules() -> dict[str, Column]:
+    """Type rules on the text of a surviving line, by the fact column it feeds: true when the
+    text fits (blank text passes; the not-NULL rules handle it)."""
+    price_ok = fits_money("price")
+    freight_ok = fits_money("freight_value")
+    total = F.round(F.col("price").try_cast("decimal(38,10)"), 2) + F.round(
+        F.col("freight_value").try_cast("decimal(38,10)"), 2
+    )
+    total_ok = F.when(price_ok & freight_ok, F.abs(total) < money_limit()).otherwise(F.lit(True))
+    return {
+        "order_id": _length_rule("order_id", 50),
+        "order_item_id": _present_and("order_item_id", fits_integer("order_item_id", "smallint")),
+        "date_sk": _present_and("order_purchase_timestamp", parses_timestamp("order_purchase_timestamp")),
+        "price": _present_and("price", price_ok),
+        "freight_value": _present_and("freight_value", freight_ok),
+        "total_value": total_ok,
+    }
+
+
+def flag_column(column: str) -> str:
+    """Name of the column flagging a type violation of ``column``'s source text."""
+    return f"_bad_{column}"
+
+
+def fact_type_flags() -> list[Column]:
+    """One boolean column per fact line rule, true where the line's text breaks it."""
+    return [F.coalesce(~ok, F.lit(True)).alias(flag_column(c)) for c, ok in fact_line_rules().items()]
+
+
+def fact_flag_audit(fact: DataFrame) -> DataFrame:
+    """The fact's type rules counted from the flag columns carried by a fact built with
+    ``type_flags`` (see ``fact.conform_fact``), so the lines are not joined a second time."""
+    counts = {c: F.count_if(F.col(flag_column(c))) for c in fact_line_rules()}
+    return _stack(fact, FACT_ORDER_ITEMS.name, "type", counts)
+
+
 def audit_all(tables: Mapping[str, DataFrame], candidates: Mapping[str, DataFrame]) -> DataFrame:
     return _union(
         [audit_not_null(tables), audit_unique(tables), audit_foreign_keys(tables), audit_types(candidates)]

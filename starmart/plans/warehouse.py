@@ -24,6 +24,7 @@ from starmart.plans.quality import (
     audit_not_null,
     audit_types,
     audit_unique,
+    fact_flag_audit,
 )
 from starmart.schemas import CALENDAR_END, CALENDAR_START, WAREHOUSE
 from starmart.session import run_concurrently
@@ -82,17 +83,22 @@ def surviving_lines(staging: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def audit_candidates(staging: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The staged text rows that feed each typed warehouse column, before any cast."""
-    return {
+def audit_candidates(staging: Mapping[str, DataFrame], with_fact_lines: bool = True) -> dict[str, DataFrame]:
+    """The staged text rows that feed each typed warehouse column, before any cast.
+
+    ``with_fact_lines=False`` leaves out the surviving item lines, whose rules a refresh counts
+    from flags on the built fact instead."""
+    candidates = {
         "dim_customer": D.customer_rows(staging["customers"]),
         "dim_product": D.product_rows(staging["products"], staging["category_translation"]),
         "dim_seller": D.seller_rows(staging["sellers"]),
         "dim_order_status": D.order_status_rows(staging["order_headers"]),
         "dim_payment_type": D.payment_type_rows(staging["order_payments"]),
-        "fact_order_items": surviving_lines(staging),
         "order_payments": staging["order_payments"],
     }
+    if with_fact_lines:
+        candidates["fact_order_items"] = surviving_lines(staging)
+    return candidates
 
 
 def build_star(
@@ -101,12 +107,14 @@ def build_star(
     calendar_start: str = CALENDAR_START,
     calendar_end: str = CALENDAR_END,
     fact_key: bool = False,
+    type_flags: bool = False,
 ) -> Warehouse:
     """The six dimensions and the fact built from staging.
 
     Dimension keys are computed now (each dimension is materialised once); the fact stays lazy.
     ``fact_key`` adds ``order_item_fact_sk``, which needs one more materialisation of the fact and
-    is only worth it when the fact is published or returned.
+    is only worth it when the fact is published or returned.  ``type_flags`` casts the fact
+    leniently and carries one violation flag per type rule (see ``quality.fact_flag_audit``).
     """
     spark = spark or staging["order_items"].sparkSession
     calendar = D.dim_date(spark, calendar_start, calendar_end)
@@ -123,7 +131,7 @@ def build_star(
     customer, product, seller = dims["customer"], dims["product"], dims["seller"]
     status, payment_type = dims["status"], dims["payment_type"]
     rows = fact_rows(staging, customer, product, seller, status, payment_type)
-    fact = conform_fact(rows)
+    fact = conform_fact(rows, type_flags=type_flags)
     if fact_key:
         fact = with_fact_key(fact)
     return Warehouse(calendar, customer, product, seller, status, payment_type, fact)
@@ -170,27 +178,34 @@ def build_warehouse(
 
     def build() -> Warehouse | Exception:
         try:
-            return build_star(staging, spark, calendar_start, calendar_end, fact_key=True)
+            return build_star(staging, spark, calendar_start, calendar_end, fact_key=True, type_flags=True)
         except Exception as exc:  # a value the type audit reports; decided below
             return exc
 
-    # The text audit and the build run side by side.  A malformed value that aborts a cast in
-    # the build is always reported by the text audit, which then decides the outcome.
-    done = run_concurrently(
-        {"types": lambda: _collect_audits(audit_types(audit_candidates(staging))), "star": build}
-    )
+    # The text audit of the dimensions and payments runs beside the build.  A malformed
+    # dimension value that aborts a cast in the build is reported by it, which then decides the
+    # outcome.  The fact's own text rules come from flags computed during the fact build.
+    candidates = audit_candidates(staging, with_fact_lines=False)
+    done = run_concurrently({"types": lambda: _collect_audits(audit_types(candidates)), "star": build})
     type_audit, wh = done["types"], done["star"]
     if any(v > 0 for *_, v in type_audit):
         return BuildResult(False, None, type_audit, None, unfinished)
     if isinstance(wh, Exception):
         raise wh
     tables = wh.tables()
-    # One job for the three audits of the built tables, so their stages run side by side.
-    built_audits = audit_not_null(tables).unionByName(audit_unique(tables)).unionByName(audit_foreign_keys(tables))
+    # One job for the remaining audits of the built tables, so their stages run side by side.
+    built_audits = (
+        audit_not_null(tables)
+        .unionByName(audit_unique(tables))
+        .unionByName(audit_foreign_keys(tables))
+        .unionByName(fact_flag_audit(tables["fact_order_items"]))
+    )
     audits = _collect_audits(built_audits) + type_audit
     if any(v > 0 for *_, v in audits):
         return BuildResult(False, None, audits, None, unfinished)
 
+    flags = [c for c in tables["fact_order_items"].columns if c.startswith("_bad_")]
+    tables["fact_order_items"] = tables["fact_order_items"].drop(*flags)
     published = publish_set(spark, target, tables, write=_writer_for, on_written=on_written)
     return BuildResult(True, published.counts_frame(), audits, published, unfinished)
 

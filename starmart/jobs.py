@@ -149,6 +149,11 @@ def audit_types(spark: SparkSession, staging_dir: str) -> DataFrame:
 # --- staged-data checks ------------------------------------------------------------------------------
 
 
+def surrogate_key_ranges(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Rows, key range and distinct keys of each densely keyed warehouse table as built."""
+    return quality.surrogate_key_ranges(_star(spark, staging_dir, fact_key=True)[1].tables())
+
+
 def staging_profile(spark: SparkSession, staging_dir: str) -> DataFrame:
     return profiling.staging_profile(_staging(spark, staging_dir))
 
@@ -317,6 +322,10 @@ def top_products_per_category(spark: SparkSession, staging_dir: str) -> DataFram
     return analytics.top_products_per_category(_star(spark, staging_dir)[1])
 
 
+def category_price_bands(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.category_price_bands(_star(spark, staging_dir)[1])
+
+
 def category_review_scores(spark: SparkSession, staging_dir: str) -> DataFrame:
     staging, wh = _star(spark, staging_dir)
     return analytics.category_review_scores(wh, staging["order_reviews"])

@@ -8,7 +8,7 @@ bounded rows (days, months, or one row per customer).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import (
@@ -321,6 +321,64 @@ def top_products_per_category(wh, n: int = 3) -> DataFrame:
     )
 
 
+# Upper edges of the price bands, in currency units: a line falls in the first band whose edge is
+# above its unit price; the last band (500 and over) is open-ended.
+PRICE_BAND_EDGES = (50, 100, 200, 500)
+
+
+def price_band(price: str = "price", edges=PRICE_BAND_EDGES) -> Column:
+    """The band number of a price: 1 below the first edge, ``len(edges) + 1`` from the last on."""
+    number = F.lit(len(edges) + 1)
+    for i in reversed(range(len(edges))):
+        number = F.when(F.col(price) < edges[i], F.lit(i + 1)).otherwise(number)
+    return number
+
+
+def price_band_label(band: str = "band", edges=PRICE_BAND_EDGES) -> Column:
+    """The label of a band number, such as ``'50 to under 100'``."""
+    labels = [f"under {edges[0]}"]
+    labels += [f"{lo} to under {hi}" for lo, hi in zip(edges, edges[1:])]
+    labels.append(f"{edges[-1]} and over")
+    return F.element_at(F.array(*[F.lit(s) for s in labels]), F.col(band))
+
+
+def category_price_bands(wh, edges=PRICE_BAND_EDGES) -> DataFrame:
+    """Per category and price band of the line's unit price: delivered lines, revenue, distinct
+    orders, and the band's share of the category's revenue, to show where each category earns.
+
+    Lines are reduced to (product, band, order) by partial aggregation before the product
+    dimension is joined; the distinct order count is a two-level aggregation keyed by the order
+    as well, so a category holding most lines is still spread over tasks.  The share is a window
+    over at most ``len(edges) + 1`` aggregated rows per category.
+    """
+    per_product = (
+        delivered_lines(wh)
+        .withColumn("band", price_band("price", edges))
+        .groupBy("product_sk", "band", "order_id")
+        .agg(F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_revenue"))
+    )
+    products = wh.dim_product.select("product_sk", category_of().alias("category"))
+    per = (
+        per_product.join(products, "product_sk")
+        .groupBy("category", "band")
+        .agg(
+            F.sum("_items").alias("items_sold"),
+            F.sum("_revenue").alias("_revenue"),
+            F.count_distinct("order_id").alias("orders_count"),
+        )
+    )
+    per = per.withColumn("_category_revenue", F.sum("_revenue").over(Window.partitionBy("category")))
+    return per.select(
+        "category",
+        F.col("band").cast("smallint"),
+        price_band_label("band", edges).alias("price_band"),
+        F.col("items_sold").cast("bigint"),
+        money("_revenue").alias("revenue"),
+        F.col("orders_count").cast("bigint"),
+        pct("_revenue", "_category_revenue").alias("revenue_share_pct"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Reviews
 

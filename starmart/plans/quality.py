@@ -261,3 +261,43 @@ def audit_all(tables: Mapping[str, DataFrame], candidates: Mapping[str, DataFram
     return _union(
         [audit_not_null(tables), audit_unique(tables), audit_foreign_keys(tables), audit_types(candidates)]
     )
+
+
+# Tables whose primary key is a dense surrogate numbered 1..n on every build; the calendar is
+# keyed by its yyyymmdd date instead.
+DENSE_KEYED_TABLES = [
+    "dim_customer",
+    "dim_product",
+    "dim_seller",
+    "dim_order_status",
+    "dim_payment_type",
+    "fact_order_items",
+]
+
+
+def surrogate_key_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table with a dense surrogate key: rows, lowest and highest key, and distinct keys.
+
+    The keys are dense exactly when ``min_key = 1`` and ``max_key = distinct_keys = row_count``.
+    Each branch is one ungrouped aggregate (the distinct count is a two-level aggregation keyed
+    by the key itself, so no key value gathers in one task); the branches run as one job.
+    """
+    parts = []
+    for name in DENSE_KEYED_TABLES:
+        key = WAREHOUSE_BY_NAME[name].primary_key
+        parts.append(
+            tables[name].agg(
+                F.count(F.lit(1)).alias("row_count"),
+                F.min(key).alias("min_key"),
+                F.max(key).alias("max_key"),
+                F.count_distinct(key).alias("distinct_keys"),
+            ).select(
+                F.lit(name).alias("table_name"),
+                F.lit(key).alias("key_column"),
+                F.col("row_count").cast("bigint"),
+                F.col("min_key").cast("bigint"),
+                F.col("max_key").cast("bigint"),
+                F.col("distinct_keys").cast("bigint"),
+            )
+        )
+    return _union(parts)

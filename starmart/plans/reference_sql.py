@@ -476,6 +476,26 @@ FROM r WHERE rk <= 3
 """
 )
 
+CATEGORY_PRICE_BANDS = _star(
+    f"""
+, b AS (
+  SELECT category, order_id, price,
+         CASE WHEN price < 50 THEN 1 WHEN price < 100 THEN 2 WHEN price < 200 THEN 3
+              WHEN price < 500 THEN 4 ELSE 5 END AS band
+  FROM categorized),
+g AS (SELECT category, band, count(*) AS items, sum(price) AS rev, count(DISTINCT order_id) AS orders
+      FROM b GROUP BY category, band),
+s AS (SELECT *, sum(rev) OVER (PARTITION BY category) AS cat_rev FROM g)
+SELECT category, CAST(band AS SMALLINT) AS band,
+       CASE band WHEN 1 THEN 'under 50' WHEN 2 THEN '50 to under 100' WHEN 3 THEN '100 to under 200'
+                 WHEN 4 THEN '200 to under 500' ELSE '500 and over' END AS price_band,
+       CAST(items AS BIGINT) AS items_sold, CAST(rev AS DECIMAL(20,2)) AS revenue,
+       CAST(orders AS BIGINT) AS orders_count,
+       {ratio('rev', 'cat_rev', 1, 100, 'DECIMAL(5,1)')} AS revenue_share_pct
+FROM s
+"""
+)
+
 _SCORED = """
 , scored AS (
   SELECT order_id, CAST(review_score AS INTEGER) AS score
@@ -748,10 +768,27 @@ UNION ALL SELECT 'fact_order_items', CAST(count(*) AS BIGINT) FROM fact
 )
 
 
-
-
-
-
+# Dense keys: each keyed table's key runs 1..n with n its row count.
+SURROGATE_KEY_RANGES = _star(
+    """
+, k AS (
+  SELECT 'dim_customer' AS table_name, 'customer_sk' AS key_column, count(*) AS n,
+         min(customer_sk) AS lo, max(customer_sk) AS hi, count(DISTINCT customer_sk) AS d FROM dim_customer
+  UNION ALL SELECT 'dim_product', 'product_sk', count(*), min(product_sk), max(product_sk),
+         count(DISTINCT product_sk) FROM dim_product
+  UNION ALL SELECT 'dim_seller', 'seller_sk', count(*), min(seller_sk), max(seller_sk),
+         count(DISTINCT seller_sk) FROM dim_seller
+  UNION ALL SELECT 'dim_order_status', 'order_status_sk', count(*), min(order_status_sk), max(order_status_sk),
+         count(DISTINCT order_status_sk) FROM dim_order_status
+  UNION ALL SELECT 'dim_payment_type', 'payment_type_sk', count(*), min(payment_type_sk), max(payment_type_sk),
+         count(DISTINCT payment_type_sk) FROM dim_payment_type
+  UNION ALL SELECT 'fact_order_items', 'order_item_fact_sk', count(*),
+         CASE WHEN count(*) > 0 THEN 1 END, CASE WHEN count(*) > 0 THEN count(*) END, count(*) FROM fact)
+SELECT table_name, key_column, CAST(n AS BIGINT) AS row_count, CAST(lo AS BIGINT) AS min_key,
+       CAST(hi AS BIGINT) AS max_key, CAST(d AS BIGINT) AS distinct_keys
+FROM k
+"""
+)
 
 MONTHLY_REVENUE = _star(
     """
@@ -889,6 +926,8 @@ ORACLE_SQL: dict[str, str] = {
     "carrier_lead_time_by_route": CARRIER_LEAD_TIME_BY_ROUTE,
     "seller_rating_trend_monthly": SELLER_RATING_TREND_MONTHLY,
     "shipping_limit_compliance": SHIPPING_LIMIT_COMPLIANCE,
+    "category_price_bands": CATEGORY_PRICE_BANDS,
+    "surrogate_key_ranges": SURROGATE_KEY_RANGES,
     "zip_centroids": ZIP_CENTROIDS,
     "canonical_city_per_zip": CANONICAL_CITY_PER_ZIP,
     "seller_customer_distance": SELLER_CUSTOMER_DISTANCE,

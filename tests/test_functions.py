@@ -78,3 +78,23 @@ def test_city_normalisation_laws(spark):
     spellings = ["São Paulo", "sao paulo", "SÃO PAULO", "  Sao   Paulo ", "são paulo / sp"]
     df = spark.createDataFrame([(v,) for v in spellings], "v string")
     assert {r[0] for r in df.select(normalize_city("v")).collect()} == {"sao paulo"}
+
+
+def test_price_band_edges(spark):
+    from starmart.plans.analytics import price_band, price_band_label
+
+    prices = ["-1.00", "0.00", "49.99", "50.00", "99.99", "100.00", "199.99", "200.00", "499.99", "500.00", "9999.99"]
+    df = spark.createDataFrame([(p,) for p in prices], "p string").select(F.col("p").cast("decimal(10,2)").alias("price"))
+    rows = df.select("price", price_band("price").alias("band")).select(
+        "price", "band", price_band_label("band").alias("label")
+    ).collect()
+    got = {str(r.price): (r.band, r.label) for r in rows}
+    assert got["-1.00"] == (1, "under 50")
+    assert got["49.99"] == (1, "under 50")
+    assert got["50.00"] == (2, "50 to under 100")
+    assert got["99.99"] == (2, "50 to under 100")
+    assert got["100.00"] == (3, "100 to under 200")
+    assert got["200.00"] == (4, "200 to under 500")
+    assert got["499.99"] == (4, "200 to under 500")
+    assert got["500.00"] == (5, "500 and over")
+    assert got["9999.99"] == (5, "500 and over")

@@ -322,6 +322,10 @@ def top_products_per_category(spark: SparkSession, staging_dir: str) -> DataFram
     return analytics.top_products_per_category(_star(spark, staging_dir)[1])
 
 
+def category_monthly_revenue(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.category_monthly_revenue(_star(spark, staging_dir)[1])
+
+
 def category_price_bands(spark: SparkSession, staging_dir: str) -> DataFrame:
     return analytics.category_price_bands(_star(spark, staging_dir)[1])
 
@@ -336,6 +340,10 @@ def review_score_by_delivery_delay(spark: SparkSession, staging_dir: str) -> Dat
     return analytics.review_score_by_delivery_delay(s["order_headers"], s["order_reviews"])
 
 
+def review_comment_rate_by_score(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.review_comment_rate_by_score(_staging(spark, staging_dir)["order_reviews"])
+
+
 def review_response_times(spark: SparkSession, staging_dir: str) -> DataFrame:
     return analytics.review_response_times(_staging(spark, staging_dir)["order_reviews"])
 

@@ -321,6 +321,39 @@ def top_products_per_category(wh, n: int = 3) -> DataFrame:
     )
 
 
+def category_monthly_revenue(wh) -> DataFrame:
+    """Per category and purchase month: delivered lines, revenue, distinct orders, and the
+    category's share of the month's revenue, to follow each category's trend.
+
+    Lines are reduced to (product, day, order) before the calendar and product joins; the share
+    is a window over the categories of one month, which are bounded by the category count.
+    """
+    per_product = delivered_lines(wh).groupBy("product_sk", "date_sk", "order_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_revenue")
+    )
+    products = wh.dim_product.select("product_sk", category_of().alias("category"))
+    per = (
+        with_calendar(per_product, wh, "year", "month")
+        .join(products, "product_sk")
+        .groupBy("category", "year", "month")
+        .agg(
+            F.sum("_items").alias("items_sold"),
+            F.sum("_revenue").alias("_revenue"),
+            F.count_distinct("order_id").alias("orders_count"),
+        )
+    )
+    per = per.withColumn("_month_revenue", F.sum("_revenue").over(Window.partitionBy("year", "month")))
+    return per.select(
+        "category",
+        F.col("year").cast("smallint"),
+        F.col("month").cast("smallint"),
+        F.col("items_sold").cast("bigint"),
+        money("_revenue").alias("revenue"),
+        F.col("orders_count").cast("bigint"),
+        pct("_revenue", "_month_revenue").alias("month_share_pct"),
+    )
+
+
 # Upper edges of the price bands, in currency units: a line falls in the first band whose edge is
 # above its unit price; the last band (500 and over) is open-ended.
 PRICE_BAND_EDGES = (50, 100, 200, 500)
@@ -440,6 +473,25 @@ def review_score_by_delivery_delay(orders: DataFrame, reviews: DataFrame) -> Dat
     )
 
 
+def review_comment_rate_by_score(reviews: DataFrame) -> DataFrame:
+    """Per review score: scored reviews (exact repeats once), how many carry a comment title or
+    message (neither NULL nor ''), and the share with a message, to see whether unhappy buyers
+    write more.  Five groups, each reduced per task before the shuffle."""
+    scored = reviews.filter(F.col("review_score").isin(*VALID_SCORES)).distinct()
+    per = scored.groupBy(F.col("review_score").cast("int").alias("review_score")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(is_present("review_comment_title")).alias("with_title"),
+        F.count_if(is_present("review_comment_message")).alias("with_message"),
+    )
+    return per.select(
+        "review_score",
+        F.col("reviews").cast("bigint"),
+        F.col("with_title").cast("bigint"),
+        F.col("with_message").cast("bigint"),
+        pct("with_message", "reviews").alias("message_pct"),
+    )
+
+
 def review_response_times(reviews: DataFrame) -> DataFrame:
     """Per review score: reviews, mean hours to answer, answers within 48 hours, and reviews with
     a message."""

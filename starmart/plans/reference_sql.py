@@ -476,6 +476,31 @@ FROM r WHERE rk <= 3
 """
 )
 
+CATEGORY_MONTHLY_REVENUE = _star(
+    f"""
+, g AS (SELECT category, year(purchase_date) AS y, month(purchase_date) AS mo, count(*) AS items,
+              sum(price) AS rev, count(DISTINCT order_id) AS orders
+      FROM categorized GROUP BY 1, 2, 3),
+s AS (SELECT *, sum(rev) OVER (PARTITION BY y, mo) AS month_rev FROM g)
+SELECT category, CAST(y AS SMALLINT) AS year, CAST(mo AS SMALLINT) AS month, CAST(items AS BIGINT) AS items_sold,
+       CAST(rev AS DECIMAL(20,2)) AS revenue, CAST(orders AS BIGINT) AS orders_count,
+       {ratio('rev', 'month_rev', 1, 100, 'DECIMAL(5,1)')} AS month_share_pct
+FROM s
+"""
+)
+
+REVIEW_COMMENT_RATE_BY_SCORE = f"""
+WITH r AS (SELECT DISTINCT * FROM order_reviews WHERE review_score IN ('1', '2', '3', '4', '5')),
+g AS (
+  SELECT CAST(review_score AS INTEGER) AS score, count(*) AS n,
+         count(*) FILTER (WHERE review_comment_title IS NOT NULL AND review_comment_title <> '') AS t,
+         count(*) FILTER (WHERE review_comment_message IS NOT NULL AND review_comment_message <> '') AS m
+  FROM r GROUP BY 1)
+SELECT CAST(score AS INTEGER) AS review_score, CAST(n AS BIGINT) AS reviews, CAST(t AS BIGINT) AS with_title,
+       CAST(m AS BIGINT) AS with_message, {ratio('m', 'n', 1, 100, 'DECIMAL(5,1)')} AS message_pct
+FROM g
+"""
+
 CATEGORY_PRICE_BANDS = _star(
     f"""
 , b AS (
@@ -927,6 +952,8 @@ ORACLE_SQL: dict[str, str] = {
     "seller_rating_trend_monthly": SELLER_RATING_TREND_MONTHLY,
     "shipping_limit_compliance": SHIPPING_LIMIT_COMPLIANCE,
     "category_price_bands": CATEGORY_PRICE_BANDS,
+    "category_monthly_revenue": CATEGORY_MONTHLY_REVENUE,
+    "review_comment_rate_by_score": REVIEW_COMMENT_RATE_BY_SCORE,
     "surrogate_key_ranges": SURROGATE_KEY_RANGES,
     "zip_centroids": ZIP_CENTROIDS,
     "canonical_city_per_zip": CANONICAL_CITY_PER_ZIP,

@@ -326,6 +326,14 @@ def category_monthly_revenue(spark: SparkSession, staging_dir: str) -> DataFrame
     return analytics.category_monthly_revenue(_star(spark, staging_dir)[1])
 
 
+def freight_by_weight_band(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.freight_by_weight_band(_star(spark, staging_dir)[1])
+
+
+def days_to_second_purchase(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.days_to_second_purchase(_star(spark, staging_dir)[1])
+
+
 def category_price_bands(spark: SparkSession, staging_dir: str) -> DataFrame:
     return analytics.category_price_bands(_star(spark, staging_dir)[1])
 

@@ -358,21 +358,26 @@ def category_monthly_revenue(wh) -> DataFrame:
 # above its unit price; the last band (500 and over) is open-ended.
 PRICE_BAND_EDGES = (50, 100, 200, 500)
 
+# Upper edges of the product weight bands, in grams, read the same way (10000 and over is last).
+WEIGHT_BAND_EDGES = (500, 1000, 5000, 10000)
 
-def price_band(price: str = "price", edges=PRICE_BAND_EDGES) -> Column:
-    """The band number of a price: 1 below the first edge, ``len(edges) + 1`` from the last on."""
-    number = F.lit(len(edges) + 1)
+
+def band_number(column: str, edges) -> Column:
+    """The band of a value: 1 below the first edge, ``len(edges) + 1`` from the last edge on;
+    NULL for a NULL value."""
+    number = F.when(F.col(column).isNotNull(), F.lit(len(edges) + 1))
     for i in reversed(range(len(edges))):
-        number = F.when(F.col(price) < edges[i], F.lit(i + 1)).otherwise(number)
+        number = F.when(F.col(column) < edges[i], F.lit(i + 1)).otherwise(number)
     return number
 
 
-def price_band_label(band: str = "band", edges=PRICE_BAND_EDGES) -> Column:
-    """The label of a band number, such as ``'50 to under 100'``."""
+def band_label(band: str, edges) -> Column:
+    """The label of a band number, such as ``'50 to under 100'``; NULL for a NULL band (guarded
+    here: ``element_at`` on a literal array does not give NULL for a NULL index)."""
     labels = [f"under {edges[0]}"]
     labels += [f"{lo} to under {hi}" for lo, hi in zip(edges, edges[1:])]
     labels.append(f"{edges[-1]} and over")
-    return F.element_at(F.array(*[F.lit(s) for s in labels]), F.col(band))
+    return F.when(F.col(band).isNotNull(), F.element_at(F.array(*[F.lit(s) for s in labels]), F.col(band)))
 
 
 def category_price_bands(wh, edges=PRICE_BAND_EDGES) -> DataFrame:
@@ -386,7 +391,7 @@ def category_price_bands(wh, edges=PRICE_BAND_EDGES) -> DataFrame:
     """
     per_product = (
         delivered_lines(wh)
-        .withColumn("band", price_band("price", edges))
+        .withColumn("band", band_number("price", edges))
         .groupBy("product_sk", "band", "order_id")
         .agg(F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_revenue"))
     )
@@ -404,7 +409,7 @@ def category_price_bands(wh, edges=PRICE_BAND_EDGES) -> DataFrame:
     return per.select(
         "category",
         F.col("band").cast("smallint"),
-        price_band_label("band", edges).alias("price_band"),
+        band_label("band", edges).alias("price_band"),
         F.col("items_sold").cast("bigint"),
         money("_revenue").alias("revenue"),
         F.col("orders_count").cast("bigint"),
@@ -412,6 +417,85 @@ def category_price_bands(wh, edges=PRICE_BAND_EDGES) -> DataFrame:
     )
 
 
+def freight_by_weight_band(wh, edges=WEIGHT_BAND_EDGES) -> DataFrame:
+    """Per product weight band in grams (band 0, ``'unknown'``, when the weight is blank):
+    delivered lines, freight charged, mean freight per line and freight's share of what buyers
+    paid, to show how weight drives shipping cost.
+
+    Lines are reduced per product before the weight of the product is attached."""
+    per_product = delivered_lines(wh).groupBy("product_sk").agg(
+        F.count(F.lit(1)).alias("_items"),
+        F.sum("price").alias("_revenue"),
+        F.sum("freight_value").alias("_freight"),
+    )
+    weights = wh.dim_product.select("product_sk", band_number("product_weight_g", edges).alias("band"))
+    per = (
+        per_product.join(weights, "product_sk")
+        .groupBy("band")
+        .agg(
+            F.sum("_items").alias("items_sold"),
+            F.sum("_revenue").alias("_revenue"),
+            F.sum("_freight").alias("_freight"),
+        )
+    )
+    return per.select(
+        F.coalesce(F.col("band"), F.lit(0)).cast("smallint").alias("band"),
+        F.coalesce(band_label("band", edges), F.lit("unknown")).alias("weight_band"),
+        F.col("items_sold").cast("bigint"),
+        money("_freight").alias("freight"),
+        round_ratio("_freight", "items_sold", 2, result_type="decimal(20,2)").alias("avg_freight"),
+        pct("_freight", F.col("_revenue") + F.col("_freight")).alias("freight_share_pct"),
+    )
+
+
+# Bands of days from a person's first to second purchase day: upper edges, inclusive, with labels.
+REPURCHASE_BANDS = [
+    (30, "1 to 30 days"),
+    (90, "31 to 90 days"),
+    (180, "91 to 180 days"),
+    (365, "181 to 365 days"),
+    (None, "over 365 days"),
+]
+NO_REPURCHASE = "no second purchase"
+
+
+def days_to_second_purchase(wh) -> DataFrame:
+    """Persons with a delivered purchase, by the days from their first purchase day to the next
+    day they bought again (band 0 when they never did), with the share of all such persons.
+
+    Built from distinct (person, day) pairs, which are bounded per person by the calendar: the
+    first day is a ``min`` per person, the second a ``min`` over the later days, both aggregates
+    with constant-size state, so no per-person window or list is formed.
+    """
+    pairs = delivered_lines(wh).select("customer_sk", "date_sk").distinct()
+    days = with_calendar(pairs, wh, "date_actual").select("customer_sk", F.col("date_actual").alias("day"))
+    first = days.groupBy("customer_sk").agg(F.min("day").alias("first_day"))
+    second = (
+        days.join(first, "customer_sk")
+        .filter(F.col("day") > F.col("first_day"))
+        .groupBy("customer_sk")
+        .agg(F.min("day").alias("second_day"))
+    )
+    gap = F.datediff("second_day", "first_day")
+    band = F.lit(len(REPURCHASE_BANDS))
+    for i in reversed(range(len(REPURCHASE_BANDS) - 1)):
+        band = F.when(gap <= REPURCHASE_BANDS[i][0], F.lit(i + 1)).otherwise(band)
+    band = F.when(F.col("second_day").isNull(), F.lit(0)).otherwise(band)
+    per = (
+        first.join(second, "customer_sk", "left")
+        .groupBy(band.alias("band"))
+        .agg(F.count(F.lit(1)).alias("persons"))
+    )
+    labels = F.array(*[F.lit(NO_REPURCHASE)], *[F.lit(label) for _, label in REPURCHASE_BANDS])
+    per = per.withColumn("_all", F.sum("persons").over(Window.partitionBy()))
+    return per.select(
+        F.col("band").cast("smallint"),
+        F.element_at(labels, F.col("band") + 1).alias("days_band"),
+        F.col("persons").cast("bigint"),
+        pct("persons", "_all").alias("persons_pct"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Reviews
 

@@ -501,6 +501,49 @@ SELECT CAST(score AS INTEGER) AS review_score, CAST(n AS BIGINT) AS reviews, CAS
 FROM g
 """
 
+FREIGHT_BY_WEIGHT_BAND = _star(
+    f"""
+, w AS (
+  SELECT d.price, d.freight_value,
+         CASE WHEN dp.product_weight_g IS NULL THEN 0 WHEN dp.product_weight_g < 500 THEN 1
+              WHEN dp.product_weight_g < 1000 THEN 2 WHEN dp.product_weight_g < 5000 THEN 3
+              WHEN dp.product_weight_g < 10000 THEN 4 ELSE 5 END AS band
+  FROM delivered d JOIN dim_product dp ON d.product_sk = dp.product_sk),
+g AS (SELECT band, count(*) AS items, sum(price) AS rev, sum(freight_value) AS fr FROM w GROUP BY band)
+SELECT CAST(band AS SMALLINT) AS band,
+       CASE band WHEN 0 THEN 'unknown' WHEN 1 THEN 'under 500' WHEN 2 THEN '500 to under 1000'
+                 WHEN 3 THEN '1000 to under 5000' WHEN 4 THEN '5000 to under 10000' ELSE '10000 and over' END
+         AS weight_band,
+       CAST(items AS BIGINT) AS items_sold, CAST(fr AS DECIMAL(20,2)) AS freight,
+       {ratio('fr', 'items', 2, 1, 'DECIMAL(20,2)')} AS avg_freight,
+       {ratio('fr', 'rev + fr', 1, 100, 'DECIMAL(5,1)')} AS freight_share_pct
+FROM g
+"""
+)
+
+DAYS_TO_SECOND_PURCHASE = _star(
+    f"""
+, d AS (SELECT DISTINCT customer_unique_id AS p, purchase_date AS day FROM delivered),
+f AS (SELECT p, min(day) AS first_day FROM d GROUP BY p),
+s AS (SELECT f.p, f.first_day, min(d.day) AS second_day
+      FROM f LEFT JOIN d ON d.p = f.p AND d.day > f.first_day GROUP BY f.p, f.first_day),
+b AS (
+  SELECT CASE WHEN second_day IS NULL THEN 0
+              WHEN date_diff('day', first_day, second_day) <= 30 THEN 1
+              WHEN date_diff('day', first_day, second_day) <= 90 THEN 2
+              WHEN date_diff('day', first_day, second_day) <= 180 THEN 3
+              WHEN date_diff('day', first_day, second_day) <= 365 THEN 4 ELSE 5 END AS band
+  FROM s),
+c AS (SELECT band, count(*) AS n FROM b GROUP BY band),
+t AS (SELECT *, sum(n) OVER () AS total FROM c)
+SELECT CAST(band AS SMALLINT) AS band,
+       CASE band WHEN 0 THEN 'no second purchase' WHEN 1 THEN '1 to 30 days' WHEN 2 THEN '31 to 90 days'
+                 WHEN 3 THEN '91 to 180 days' WHEN 4 THEN '181 to 365 days' ELSE 'over 365 days' END AS days_band,
+       CAST(n AS BIGINT) AS persons, {ratio('n', 'total', 1, 100, 'DECIMAL(5,1)')} AS persons_pct
+FROM t
+"""
+)
+
 CATEGORY_PRICE_BANDS = _star(
     f"""
 , b AS (
@@ -952,6 +995,8 @@ ORACLE_SQL: dict[str, str] = {
     "seller_rating_trend_monthly": SELLER_RATING_TREND_MONTHLY,
     "shipping_limit_compliance": SHIPPING_LIMIT_COMPLIANCE,
     "category_price_bands": CATEGORY_PRICE_BANDS,
+    "freight_by_weight_band": FREIGHT_BY_WEIGHT_BAND,
+    "days_to_second_purchase": DAYS_TO_SECOND_PURCHASE,
     "category_monthly_revenue": CATEGORY_MONTHLY_REVENUE,
     "review_comment_rate_by_score": REVIEW_COMMENT_RATE_BY_SCORE,
     "surrogate_key_ranges": SURROGATE_KEY_RANGES,

@@ -81,12 +81,12 @@ def test_city_normalisation_laws(spark):
 
 
 def test_price_band_edges(spark):
-    from starmart.plans.analytics import price_band, price_band_label
+    from starmart.plans.analytics import PRICE_BAND_EDGES, band_label, band_number
 
     prices = ["-1.00", "0.00", "49.99", "50.00", "99.99", "100.00", "199.99", "200.00", "499.99", "500.00", "9999.99"]
     df = spark.createDataFrame([(p,) for p in prices], "p string").select(F.col("p").cast("decimal(10,2)").alias("price"))
-    rows = df.select("price", price_band("price").alias("band")).select(
-        "price", "band", price_band_label("band").alias("label")
+    rows = df.select("price", band_number("price", PRICE_BAND_EDGES).alias("band")).select(
+        "price", "band", band_label("band", PRICE_BAND_EDGES).alias("label")
     ).collect()
     got = {str(r.price): (r.band, r.label) for r in rows}
     assert got["-1.00"] == (1, "under 50")
@@ -98,3 +98,14 @@ def test_price_band_edges(spark):
     assert got["499.99"] == (4, "200 to under 500")
     assert got["500.00"] == (5, "500 and over")
     assert got["9999.99"] == (5, "500 and over")
+
+
+def test_band_of_null_is_null(spark):
+    from starmart.plans.analytics import WEIGHT_BAND_EDGES, band_label, band_number
+
+    df = spark.createDataFrame([(None,), (20000,)], "w int").select(band_number("w", WEIGHT_BAND_EDGES).alias("band"))
+    rows = sorted(
+        (tuple(r) for r in df.select("band", band_label("band", WEIGHT_BAND_EDGES)).collect()),
+        key=lambda r: (r[0] is not None, r[0]),
+    )
+    assert rows == [(None, None), (5, "10000 and over")]

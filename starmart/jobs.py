@@ -348,6 +348,15 @@ def review_score_by_delivery_delay(spark: SparkSession, staging_dir: str) -> Dat
     return analytics.review_score_by_delivery_delay(s["order_headers"], s["order_reviews"])
 
 
+def approval_time_by_payment_type(spark: SparkSession, staging_dir: str) -> DataFrame:
+    s = _staging(spark, staging_dir)
+    return analytics.approval_time_by_payment_type(s["order_headers"], s["order_payments"])
+
+
+def order_timeline_anomalies(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.order_timeline_anomalies(_staging(spark, staging_dir)["order_headers"])
+
+
 def review_comment_rate_by_score(spark: SparkSession, staging_dir: str) -> DataFrame:
     return analytics.review_comment_rate_by_score(_staging(spark, staging_dir)["order_reviews"])
 

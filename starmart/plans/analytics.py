@@ -22,12 +22,18 @@ from starmart.functions import (
     wall_clock_lenient,
 )
 from starmart.functions.dates import day_of_week_sunday0
+from starmart.operators import payment_rollup
 from starmart.plans.dashboard import category_of, delivered_order_dates
 from starmart.plans.reports import delivered_lines, with_calendar
 
 VALID_SCORES = ["1", "2", "3", "4", "5"]
 
 
+def has_text(c: str) -> Column:
+    """True when the text holds anything besides spaces, tabs and line breaks (False for NULL)."""
+    return F.coalesce(F.col(c).rlike(r"[^ \t\r\n]"), F.lit(False))
+
+
 # ---------------------------------------------------------------------------------------------
 # Calendar views
 
@@ -496,6 +502,84 @@ def days_to_second_purchase(wh) -> DataFrame:
     )
 
 
+def approval_time_by_payment_type(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per dominant payment type of the order (``'unknown'`` without payments or with a blank
+    type): staged orders with both a purchase and an approval time, mean hours to approval and
+    the share approved within 24 hours, to show how the payment method delays fulfilment.
+
+    Payments are reduced to one row per order before they meet the orders; the result has one
+    row per type, each reduced per task before the shuffle."""
+    timed = orders.filter(is_present("order_purchase_timestamp") & is_present("order_approved_at")).select(
+        "order_id",
+        F.timestamp_diff(
+            "SECOND", wall_clock_lenient("order_purchase_timestamp"), wall_clock_lenient("order_approved_at")
+        ).alias("seconds"),
+    ).filter(F.col("seconds").isNotNull())
+    types = payment_rollup(payments, strict=False).select("order_id", "dominant_payment_type")
+    typed_orders = timed.join(types, "order_id", "left").select(
+        F.when(is_present("dominant_payment_type"), F.col("dominant_payment_type"))
+        .otherwise(F.lit("unknown"))
+        .alias("payment_type"),
+        "seconds",
+    )
+    per = typed_orders.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("orders_count"),
+        F.sum("seconds").alias("_seconds"),
+        F.count_if(F.col("seconds") <= 24 * 3600).alias("_within"),
+    )
+    return per.select(
+        "payment_type",
+        F.col("orders_count").cast("bigint"),
+        round_ratio("_seconds", F.col("orders_count") * 3600, 2, result_type="decimal(20,2)").alias(
+            "avg_approval_hours"
+        ),
+        pct("_within", "orders_count").alias("within_24h_pct"),
+    )
+
+
+# Order events that must not go backwards: (rule, earlier time column, later time column).
+TIMELINE_RULES = [
+    ("approved_before_purchase", "order_purchase_timestamp", "order_approved_at"),
+    ("carrier_before_approval", "order_approved_at", "order_delivered_carrier_date"),
+    ("delivered_before_carrier", "order_delivered_carrier_date", "order_delivered_customer_date"),
+    ("delivered_before_purchase", "order_purchase_timestamp", "order_delivered_customer_date"),
+]
+
+
+def order_timeline_anomalies(orders: DataFrame) -> DataFrame:
+    """Per rule, staged orders that can be checked and how many break it: the later event's time
+    before the earlier one's (both times must parse), and delivered orders without a customer
+    delivery time.  One pass over the orders; the counts are unpacked into one row per rule."""
+    aggs, entries = [], []
+    for rule, earlier, later in TIMELINE_RULES:
+        a, b = wall_clock_lenient(earlier), wall_clock_lenient(later)
+        both = a.isNotNull() & b.isNotNull()
+        aggs += [F.count_if(both).alias(f"{rule}_n"), F.count_if(both & (b < a)).alias(f"{rule}_v")]
+        entries.append((rule, f"{rule}_n", f"{rule}_v"))
+    delivered = F.col("order_status") == "delivered"
+    missing = wall_clock_lenient("order_delivered_customer_date").isNull()
+    rule = "delivered_without_delivery_date"
+    aggs += [F.count_if(delivered).alias(f"{rule}_n"), F.count_if(delivered & missing).alias(f"{rule}_v")]
+    entries.append((rule, f"{rule}_n", f"{rule}_v"))
+    counts = orders.agg(*aggs)
+    rows = counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(r).alias("rule"), F.col(n).alias("orders_checked"), F.col(v).alias("violations"))
+                    for r, n, v in entries
+                ]
+            )
+        )
+    )
+    return rows.select(
+        "rule",
+        F.col("orders_checked").cast("bigint"),
+        F.col("violations").cast("bigint"),
+        pct("violations", "orders_checked").alias("violation_pct"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Reviews
 
@@ -559,13 +643,13 @@ def review_score_by_delivery_delay(orders: DataFrame, reviews: DataFrame) -> Dat
 
 def review_comment_rate_by_score(reviews: DataFrame) -> DataFrame:
     """Per review score: scored reviews (exact repeats once), how many carry a comment title or
-    message (neither NULL nor ''), and the share with a message, to see whether unhappy buyers
-    write more.  Five groups, each reduced per task before the shuffle."""
+    message (text besides whitespace), and the share with a message, to see whether unhappy
+    buyers write more.  Five groups, each reduced per task before the shuffle."""
     scored = reviews.filter(F.col("review_score").isin(*VALID_SCORES)).distinct()
     per = scored.groupBy(F.col("review_score").cast("int").alias("review_score")).agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.count_if(is_present("review_comment_title")).alias("with_title"),
-        F.count_if(is_present("review_comment_message")).alias("with_message"),
+        F.count_if(has_text("review_comment_title")).alias("with_title"),
+        F.count_if(has_text("review_comment_message")).alias("with_message"),
     )
     return per.select(
         "review_score",
@@ -584,17 +668,16 @@ def review_response_times(reviews: DataFrame) -> DataFrame:
     seconds = F.timestamp_diff(
         "SECOND", wall_clock_lenient("review_creation_date"), wall_clock_lenient("review_answer_timestamp")
     )
-    message = F.regexp_replace(F.col("review_comment_message"), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     rows = kept.select(
         F.when(F.col("review_score").isin(*VALID_SCORES), F.col("review_score").cast("int")).alias("review_score"),
         seconds.alias("seconds"),
-        (message != "").alias("has_message"),
+        has_text("review_comment_message").alias("has_message"),
     ).filter(F.col("seconds").isNotNull())
     per = rows.groupBy("review_score").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.sum("seconds").alias("_seconds"),
         F.count_if(F.col("seconds") <= 48 * 3600).alias("answered_within_48h"),
-        F.count_if(F.coalesce(F.col("has_message"), F.lit(False))).alias("with_message"),
+        F.count_if("has_message").alias("with_message"),
     )
     return per.select(
         "review_score",

@@ -493,8 +493,8 @@ REVIEW_COMMENT_RATE_BY_SCORE = f"""
 WITH r AS (SELECT DISTINCT * FROM order_reviews WHERE review_score IN ('1', '2', '3', '4', '5')),
 g AS (
   SELECT CAST(review_score AS INTEGER) AS score, count(*) AS n,
-         count(*) FILTER (WHERE review_comment_title IS NOT NULL AND review_comment_title <> '') AS t,
-         count(*) FILTER (WHERE review_comment_message IS NOT NULL AND review_comment_message <> '') AS m
+         count(*) FILTER (WHERE trim(review_comment_title, ' ' || chr(9) || chr(10) || chr(13)) <> '') AS t,
+         count(*) FILTER (WHERE trim(review_comment_message, ' ' || chr(9) || chr(10) || chr(13)) <> '') AS m
   FROM r GROUP BY 1)
 SELECT CAST(score AS INTEGER) AS review_score, CAST(n AS BIGINT) AS reviews, CAST(t AS BIGINT) AS with_title,
        CAST(m AS BIGINT) AS with_message, {ratio('m', 'n', 1, 100, 'DECIMAL(5,1)')} AS message_pct
@@ -544,6 +544,48 @@ FROM t
 """
 )
 
+APPROVAL_TIME_BY_PAYMENT_TYPE = _star(
+    f"""
+, o AS (
+  SELECT order_id,
+         date_diff('second', CAST(order_purchase_timestamp AS TIMESTAMP), CAST(order_approved_at AS TIMESTAMP)) AS secs
+  FROM order_headers WHERE order_purchase_timestamp <> '' AND order_approved_at <> ''),
+t AS (
+  SELECT coalesce(NULLIF(p.dominant_payment_type, ''), 'unknown') AS payment_type, o.secs
+  FROM o LEFT JOIN payment_rollup p ON o.order_id = p.order_id),
+g AS (SELECT payment_type, count(*) AS n, sum(secs) AS s, count(*) FILTER (WHERE secs <= 86400) AS w
+      FROM t GROUP BY payment_type)
+SELECT payment_type, CAST(n AS BIGINT) AS orders_count,
+       {ratio('s', 'n * 3600', 2, 1, 'DECIMAL(20,2)')} AS avg_approval_hours,
+       {ratio('w', 'n', 1, 100, 'DECIMAL(5,1)')} AS within_24h_pct
+FROM g
+"""
+)
+
+ORDER_TIMELINE_ANOMALIES = f"""
+WITH o AS (
+  SELECT TRY_CAST(NULLIF(order_purchase_timestamp, '') AS TIMESTAMP) AS p,
+         TRY_CAST(NULLIF(order_approved_at, '') AS TIMESTAMP) AS a,
+         TRY_CAST(NULLIF(order_delivered_carrier_date, '') AS TIMESTAMP) AS c,
+         TRY_CAST(NULLIF(order_delivered_customer_date, '') AS TIMESTAMP) AS d,
+         order_status AS s
+  FROM order_headers),
+r AS (
+  SELECT 'approved_before_purchase' AS rule, count(*) FILTER (WHERE p IS NOT NULL AND a IS NOT NULL) AS n,
+         count(*) FILTER (WHERE a < p) AS v FROM o
+  UNION ALL SELECT 'carrier_before_approval', count(*) FILTER (WHERE a IS NOT NULL AND c IS NOT NULL),
+         count(*) FILTER (WHERE c < a) FROM o
+  UNION ALL SELECT 'delivered_before_carrier', count(*) FILTER (WHERE c IS NOT NULL AND d IS NOT NULL),
+         count(*) FILTER (WHERE d < c) FROM o
+  UNION ALL SELECT 'delivered_before_purchase', count(*) FILTER (WHERE p IS NOT NULL AND d IS NOT NULL),
+         count(*) FILTER (WHERE d < p) FROM o
+  UNION ALL SELECT 'delivered_without_delivery_date', count(*) FILTER (WHERE s = 'delivered'),
+         count(*) FILTER (WHERE s = 'delivered' AND d IS NULL) FROM o)
+SELECT rule, CAST(n AS BIGINT) AS orders_checked, CAST(v AS BIGINT) AS violations,
+       {ratio('v', 'n', 1, 100, 'DECIMAL(5,1)')} AS violation_pct
+FROM r
+"""
+
 CATEGORY_PRICE_BANDS = _star(
     f"""
 , b AS (
@@ -995,6 +1037,8 @@ ORACLE_SQL: dict[str, str] = {
     "seller_rating_trend_monthly": SELLER_RATING_TREND_MONTHLY,
     "shipping_limit_compliance": SHIPPING_LIMIT_COMPLIANCE,
     "category_price_bands": CATEGORY_PRICE_BANDS,
+    "approval_time_by_payment_type": APPROVAL_TIME_BY_PAYMENT_TYPE,
+    "order_timeline_anomalies": ORDER_TIMELINE_ANOMALIES,
     "freight_by_weight_band": FREIGHT_BY_WEIGHT_BAND,
     "days_to_second_purchase": DAYS_TO_SECOND_PURCHASE,
     "category_monthly_revenue": CATEGORY_MONTHLY_REVENUE,

@@ -53,3 +53,27 @@ def test_top_n_per_group_limits_before_shuffle(wh):
 def test_calendar_is_broadcast(wh):
     plan = _plan(reports.monthly_revenue_yoy(wh))
     assert "BroadcastHashJoin" in plan
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+
+
+def _sql_checked_jobs():
+    from starmart.plans.reference_sql import ORACLE_SQL
+
+    return sorted(name for name in ORACLE_SQL if name in jobs.JOBS)
+
+
+@pytest.mark.parametrize("name", _sql_checked_jobs())
+def test_exact_jobs_stay_in_the_jvm(spark, sf0001, name):
+    plan = _plan(jobs.JOBS[name](spark, sf0001))
+    assert not [n for n in PYTHON_NODES if n in plan]
+
+
+def test_timeline_audit_reads_only_its_columns(spark, sf0001):
+    plan = _plan(jobs.order_timeline_anomalies(spark, sf0001))
+    read = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert len(read) == 1
+    for unused in ("order_id", "customer_id", "order_estimated_delivery_date"):
+        assert f"{unused}:" not in read[0]
+    assert "order_approved_at:" in read[0]

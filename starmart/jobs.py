@@ -334,6 +334,14 @@ def days_to_second_purchase(spark: SparkSession, staging_dir: str) -> DataFrame:
     return analytics.days_to_second_purchase(_star(spark, staging_dir)[1])
 
 
+def seller_monthly_activity(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.seller_monthly_activity(_star(spark, staging_dir)[1])
+
+
+def installments_by_order_value(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.installments_by_order_value(_star(spark, staging_dir)[1])
+
+
 def category_price_bands(spark: SparkSession, staging_dir: str) -> DataFrame:
     return analytics.category_price_bands(_star(spark, staging_dir)[1])
 

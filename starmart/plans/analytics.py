@@ -216,6 +216,32 @@ def new_vs_returning_customers_monthly(wh) -> DataFrame:
     )
 
 
+def seller_monthly_activity(wh) -> DataFrame:
+    """Per purchase month: sellers with a delivered sale, how many sold for the first time, and
+    how many had sold before, to follow how the seller base grows.
+
+    Built from distinct (seller, month) pairs, bounded per seller by the calendar; the first
+    month is a ``min`` per seller, so a seller with a tenth of all lines is reduced per task."""
+    days = delivered_lines(wh).select("seller_sk", "date_sk").distinct()
+    months = (
+        with_calendar(days, wh, "date_actual")
+        .select("seller_sk", month_start("date_actual").alias("month"))
+        .distinct()
+    )
+    first = months.groupBy("seller_sk").agg(F.min("month").alias("first_month"))
+    is_new = F.col("month") == F.col("first_month")
+    per = months.join(first, "seller_sk").groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_sellers"), F.count_if(is_new).alias("new_sellers")
+    )
+    return per.select(
+        F.year("month").cast("smallint").alias("year"),
+        F.month("month").cast("smallint").alias("month"),
+        F.col("active_sellers").cast("bigint"),
+        F.col("new_sellers").cast("bigint"),
+        (F.col("active_sellers") - F.col("new_sellers")).cast("bigint").alias("returning_sellers"),
+    )
+
+
 def customer_lifetime_value(wh) -> DataFrame:
     """Per person: delivered orders, lines, spend, freight, first and last purchase date."""
     lines = delivered_lines(wh).select("customer_sk", "order_id", "date_sk", "price", "freight_value")
@@ -386,6 +412,36 @@ def band_label(band: str, edges) -> Column:
     return F.when(F.col(band).isNotNull(), F.element_at(F.array(*[F.lit(s) for s in labels]), F.col(band)))
 
 
+# Upper edges of the order value bands (sum of the order's item prices), in currency units.
+ORDER_VALUE_BAND_EDGES = (50, 100, 200, 500, 1000)
+
+
+def installments_by_order_value(wh, edges=ORDER_VALUE_BAND_EDGES) -> DataFrame:
+    """Per band of order value (the order's item prices, all statuses): orders, orders whose
+    installments are known, their mean installment count and the share paid in more than one
+    installment, to show how basket size drives credit use.
+
+    The fact is reduced to one row per order first (the order's installments repeat on each of its
+    lines, so ``max`` takes one copy); the bands are a handful of groups."""
+    orders = wh.fact_order_items.groupBy("order_id").agg(
+        F.sum("price").alias("_value"), F.max("payment_installments").alias("_installments")
+    )
+    per = orders.groupBy(band_number("_value", edges).alias("band")).agg(
+        F.count(F.lit(1)).alias("orders_count"),
+        F.count("_installments").alias("orders_with_installments"),
+        F.sum("_installments").alias("_sum"),
+        F.count_if(F.col("_installments") > 1).alias("_multi"),
+    )
+    return per.select(
+        F.col("band").cast("smallint"),
+        band_label("band", edges).alias("value_band"),
+        F.col("orders_count").cast("bigint"),
+        F.col("orders_with_installments").cast("bigint"),
+        round_ratio("_sum", "orders_with_installments", 2, result_type="decimal(10,2)").alias("avg_installments"),
+        pct("_multi", "orders_with_installments").alias("multi_installment_pct"),
+    )
+
+
 def category_price_bands(wh, edges=PRICE_BAND_EDGES) -> DataFrame:
     """Per category and price band of the line's unit price: delivered lines, revenue, distinct
     orders, and the band's share of the category's revenue, to show where each category earns.

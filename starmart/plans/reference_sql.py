@@ -586,6 +586,39 @@ SELECT rule, CAST(n AS BIGINT) AS orders_checked, CAST(v AS BIGINT) AS violation
 FROM r
 """
 
+SELLER_MONTHLY_ACTIVITY = _star(
+    """
+, sm AS (SELECT DISTINCT seller_sk, date_trunc('month', purchase_date) AS m FROM delivered),
+f AS (SELECT seller_sk, min(m) AS first_m FROM sm GROUP BY seller_sk),
+j AS (SELECT sm.m, f.first_m FROM sm JOIN f ON sm.seller_sk = f.seller_sk)
+SELECT CAST(year(m) AS SMALLINT) AS year, CAST(month(m) AS SMALLINT) AS month,
+       CAST(count(*) AS BIGINT) AS active_sellers,
+       CAST(count(*) FILTER (WHERE m = first_m) AS BIGINT) AS new_sellers,
+       CAST(count(*) FILTER (WHERE m <> first_m) AS BIGINT) AS returning_sellers
+FROM j GROUP BY m
+"""
+)
+
+INSTALLMENTS_BY_ORDER_VALUE = _star(
+    f"""
+, o AS (SELECT order_id, sum(price) AS v, max(payment_installments) AS inst FROM fact GROUP BY order_id),
+b AS (
+  SELECT *, CASE WHEN v < 50 THEN 1 WHEN v < 100 THEN 2 WHEN v < 200 THEN 3 WHEN v < 500 THEN 4
+                 WHEN v < 1000 THEN 5 ELSE 6 END AS band
+  FROM o),
+g AS (SELECT band, count(*) AS n, count(inst) AS k, sum(inst) AS s, count(*) FILTER (WHERE inst > 1) AS m
+      FROM b GROUP BY band)
+SELECT CAST(band AS SMALLINT) AS band,
+       CASE band WHEN 1 THEN 'under 50' WHEN 2 THEN '50 to under 100' WHEN 3 THEN '100 to under 200'
+                 WHEN 4 THEN '200 to under 500' WHEN 5 THEN '500 to under 1000' ELSE '1000 and over' END
+         AS value_band,
+       CAST(n AS BIGINT) AS orders_count, CAST(k AS BIGINT) AS orders_with_installments,
+       {ratio('s', 'k', 2, 1, 'DECIMAL(10,2)')} AS avg_installments,
+       {ratio('m', 'k', 1, 100, 'DECIMAL(5,1)')} AS multi_installment_pct
+FROM g
+"""
+)
+
 CATEGORY_PRICE_BANDS = _star(
     f"""
 , b AS (
@@ -1037,6 +1070,8 @@ ORACLE_SQL: dict[str, str] = {
     "seller_rating_trend_monthly": SELLER_RATING_TREND_MONTHLY,
     "shipping_limit_compliance": SHIPPING_LIMIT_COMPLIANCE,
     "category_price_bands": CATEGORY_PRICE_BANDS,
+    "seller_monthly_activity": SELLER_MONTHLY_ACTIVITY,
+    "installments_by_order_value": INSTALLMENTS_BY_ORDER_VALUE,
     "approval_time_by_payment_type": APPROVAL_TIME_BY_PAYMENT_TYPE,
     "order_timeline_anomalies": ORDER_TIMELINE_ANOMALIES,
     "freight_by_weight_band": FREIGHT_BY_WEIGHT_BAND,

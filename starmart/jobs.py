@@ -342,6 +342,14 @@ def installments_by_order_value(spark: SparkSession, staging_dir: str) -> DataFr
     return analytics.installments_by_order_value(_star(spark, staging_dir)[1])
 
 
+def busiest_purchase_days(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.busiest_purchase_days(_staging(spark, staging_dir)["order_headers"])
+
+
+def photos_vs_sales(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.photos_vs_sales(_star(spark, staging_dir)[1])
+
+
 def category_price_bands(spark: SparkSession, staging_dir: str) -> DataFrame:
     return analytics.category_price_bands(_star(spark, staging_dir)[1])
 

@@ -156,6 +156,31 @@ def cancellation_rate_monthly(orders: DataFrame) -> DataFrame:
     )
 
 
+def busiest_purchase_days(orders: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` days with the most staged orders (all statuses; ties by the earlier day), with
+    delivered and canceled orders and the day's share of all orders, to find sales peaks.
+
+    Orders are first reduced to one row per day, so the share window and the top-n run over at
+    most one row per calendar day."""
+    days = orders.filter(is_present("order_purchase_timestamp")).select(
+        calendar_date("order_purchase_timestamp").alias("date"), "order_status"
+    ).filter(F.col("date").isNotNull())
+    per = days.groupBy("date").agg(
+        F.count(F.lit(1)).alias("orders_count"),
+        F.count_if(F.col("order_status") == "delivered").alias("delivered_count"),
+        F.count_if(F.col("order_status") == "canceled").alias("canceled_count"),
+    )
+    per = per.withColumn("_all", F.sum("orders_count").over(Window.partitionBy()))
+    top = per.orderBy(F.col("orders_count").desc(), F.col("date").asc()).limit(n)
+    return top.select(
+        "date",
+        F.col("orders_count").cast("bigint"),
+        F.col("delivered_count").cast("bigint"),
+        F.col("canceled_count").cast("bigint"),
+        pct("orders_count", "_all", 2, result_type="decimal(6,2)").alias("share_pct"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Customers
 
@@ -386,6 +411,32 @@ def category_monthly_revenue(wh) -> DataFrame:
     )
 
 
+def photos_vs_sales(wh) -> DataFrame:
+    """Per number of listing photos: products, products with a delivered sale, the share sold,
+    their delivered revenue and revenue per sold product, to see whether richer listings sell.
+
+    Lines are reduced per product before they meet the product dimension."""
+    sales = delivered_lines(wh).groupBy("product_sk").agg(F.sum("price").alias("_revenue"))
+    per = (
+        wh.dim_product.select("product_sk", "product_photos_qty")
+        .join(sales, "product_sk", "left")
+        .groupBy("product_photos_qty")
+        .agg(
+            F.count(F.lit(1)).alias("products"),
+            F.count("_revenue").alias("products_sold"),
+            F.sum("_revenue").alias("_revenue"),
+        )
+    )
+    return per.select(
+        F.col("product_photos_qty").cast("smallint"),
+        F.col("products").cast("bigint"),
+        F.col("products_sold").cast("bigint"),
+        pct("products_sold", "products").alias("sold_pct"),
+        money(F.coalesce(F.col("_revenue"), F.lit(0))).alias("revenue"),
+        round_ratio("_revenue", "products_sold", 2, result_type="decimal(20,2)").alias("revenue_per_sold_product"),
+    )
+
+
 # Upper edges of the price bands, in currency units: a line falls in the first band whose edge is
 # above its unit price; the last band (500 and over) is open-ended.
 PRICE_BAND_EDGES = (50, 100, 200, 500)

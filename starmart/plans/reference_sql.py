@@ -619,6 +619,31 @@ FROM g
 """
 )
 
+BUSIEST_PURCHASE_DAYS = f"""
+WITH d AS (
+  SELECT CAST(TRY_CAST(order_purchase_timestamp AS TIMESTAMP) AS DATE) AS day, order_status
+  FROM order_headers WHERE order_purchase_timestamp <> ''),
+g AS (SELECT day, count(*) AS n, count(*) FILTER (WHERE order_status = 'delivered') AS dl,
+             count(*) FILTER (WHERE order_status = 'canceled') AS c
+      FROM d WHERE day IS NOT NULL GROUP BY day),
+t AS (SELECT *, sum(n) OVER () AS total FROM g)
+SELECT day AS date, CAST(n AS BIGINT) AS orders_count, CAST(dl AS BIGINT) AS delivered_count,
+       CAST(c AS BIGINT) AS canceled_count, {ratio('n', 'total', 2, 100, 'DECIMAL(6,2)')} AS share_pct
+FROM t ORDER BY n DESC, day LIMIT 10
+"""
+
+PHOTOS_VS_SALES = _star(
+    f"""
+, s AS (SELECT product_sk, sum(price) AS rev FROM delivered GROUP BY product_sk),
+g AS (SELECT dp.product_photos_qty AS photos, count(*) AS n, count(s.rev) AS k, sum(s.rev) AS rev
+      FROM dim_product dp LEFT JOIN s ON dp.product_sk = s.product_sk GROUP BY 1)
+SELECT CAST(photos AS SMALLINT) AS product_photos_qty, CAST(n AS BIGINT) AS products, CAST(k AS BIGINT) AS products_sold,
+       {ratio('k', 'n', 1, 100, 'DECIMAL(5,1)')} AS sold_pct, CAST(coalesce(rev, 0) AS DECIMAL(20,2)) AS revenue,
+       {ratio('rev', 'k', 2, 1, 'DECIMAL(20,2)')} AS revenue_per_sold_product
+FROM g
+"""
+)
+
 CATEGORY_PRICE_BANDS = _star(
     f"""
 , b AS (
@@ -1070,6 +1095,8 @@ ORACLE_SQL: dict[str, str] = {
     "seller_rating_trend_monthly": SELLER_RATING_TREND_MONTHLY,
     "shipping_limit_compliance": SHIPPING_LIMIT_COMPLIANCE,
     "category_price_bands": CATEGORY_PRICE_BANDS,
+    "busiest_purchase_days": BUSIEST_PURCHASE_DAYS,
+    "photos_vs_sales": PHOTOS_VS_SALES,
     "seller_monthly_activity": SELLER_MONTHLY_ACTIVITY,
     "installments_by_order_value": INSTALLMENTS_BY_ORDER_VALUE,
     "approval_time_by_payment_type": APPROVAL_TIME_BY_PAYMENT_TYPE,

@@ -60,6 +60,32 @@ def test_customer_counts_agree(spark, sf001):
     assert freq == new
 
 
+
+def test_category_and_band_totals_agree(spark, sf001):
+    def total(name, column):
+        return jobs.JOBS[name](spark, sf001).agg(F.sum(column)).collect()[0][0]
+
+    monthly = total("monthly_revenue_yoy", "revenue")
+    assert total("category_price_bands", "revenue") == monthly
+    assert total("category_monthly_revenue", "revenue") == monthly
+    lines = total("monthly_revenue_yoy", "items_sold")
+    assert total("freight_by_weight_band", "items_sold") == lines
+    assert total("category_price_bands", "items_sold") == lines
+
+
+def test_person_and_seller_counts_agree(spark, sf001):
+    def total(name, column):
+        return jobs.JOBS[name](spark, sf001).agg(F.sum(column)).collect()[0][0]
+
+    # Every person with a delivered purchase falls in exactly one repurchase band and is new once.
+    assert total("days_to_second_purchase", "persons") == total("new_vs_returning_customers_monthly", "new_customers")
+    # Every seller with a delivered sale is new in exactly one month.
+    sellers = jobs.seller_revenue(spark, sf001).count()
+    assert total("seller_monthly_activity", "new_sellers") == sellers
+    # Every order of the fact falls in exactly one value band.
+    orders = total("order_status_mix", "orders_count")
+    assert total("installments_by_order_value", "orders_count") == orders
+
 def test_approx_distinct_buyers_within_bound(spark, sf001):
     s = Staging.from_folder(spark, sf001)
     est = {(r.year, r.month): r.buyers for r in approx.approx_distinct_buyers_monthly(s["order_headers"], s["customers"]).collect()}

@@ -342,6 +342,10 @@ def installments_by_order_value(spark: SparkSession, staging_dir: str) -> DataFr
     return analytics.installments_by_order_value(_star(spark, staging_dir)[1])
 
 
+def state_revenue_growth_yearly(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.state_revenue_growth_yearly(_star(spark, staging_dir)[1])
+
+
 def busiest_purchase_days(spark: SparkSession, staging_dir: str) -> DataFrame:
     return analytics.busiest_purchase_days(_staging(spark, staging_dir)["order_headers"])
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import (
     calendar_date,
+    growth_pct,
     is_present,
     money,
     month_start,
@@ -156,6 +157,36 @@ def cancellation_rate_monthly(orders: DataFrame) -> DataFrame:
     )
 
 
+def state_revenue_growth_yearly(wh) -> DataFrame:
+    """Per customer state (as stored) and purchase year: delivered revenue and distinct orders
+    beside the state's revenue in the previous calendar year, and the growth, to see which
+    regions grow.
+
+    Lines are reduced to (customer, day, order) before the calendar and customer joins; the
+    previous year is a lag over the years of one state, a handful of aggregated rows."""
+    grain = delivered_lines(wh).groupBy("customer_sk", "date_sk", "order_id").agg(
+        F.sum("price").alias("_revenue")
+    )
+    states = wh.dim_customer.select("customer_sk", "customer_state")
+    per = (
+        with_calendar(grain, wh, "year")
+        .join(states, "customer_sk")
+        .groupBy("customer_state", "year")
+        .agg(money(F.sum("_revenue")).alias("revenue"), F.count_distinct("order_id").alias("orders_count"))
+    )
+    w = Window.partitionBy("customer_state").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("revenue").over(w))
+    out = per.select("customer_state", "year", "revenue", "orders_count", prev.alias("prev_year_revenue"))
+    return out.select(
+        "customer_state",
+        F.col("year").cast("smallint"),
+        F.col("revenue").cast("decimal(20,2)"),
+        F.col("orders_count").cast("bigint"),
+        F.col("prev_year_revenue").cast("decimal(20,2)"),
+        growth_pct("revenue", "prev_year_revenue").alias("yoy_growth_pct"),
+    )
+
+
 def busiest_purchase_days(orders: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` days with the most staged orders (all statuses; ties by the earlier day), with
     delivered and canceled orders and the day's share of all orders, to find sales peaks.

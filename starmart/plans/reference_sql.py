@@ -619,6 +619,19 @@ FROM g
 """
 )
 
+STATE_REVENUE_GROWTH_YEARLY = _star(
+    f"""
+, m AS (SELECT customer_state, year(purchase_date) AS y, sum(price) AS rev, count(DISTINCT order_id) AS orders
+      FROM delivered GROUP BY 1, 2),
+j AS (SELECT a.*, b.rev AS prev FROM m a
+      LEFT JOIN m b ON b.customer_state IS NOT DISTINCT FROM a.customer_state AND b.y = a.y - 1)
+SELECT customer_state, CAST(y AS SMALLINT) AS year, CAST(rev AS DECIMAL(20,2)) AS revenue,
+       CAST(orders AS BIGINT) AS orders_count, CAST(prev AS DECIMAL(20,2)) AS prev_year_revenue,
+       {ratio('rev - prev', 'prev', 1, 100, 'DECIMAL(20,1)')} AS yoy_growth_pct
+FROM j
+"""
+)
+
 BUSIEST_PURCHASE_DAYS = f"""
 WITH d AS (
   SELECT CAST(TRY_CAST(order_purchase_timestamp AS TIMESTAMP) AS DATE) AS day, order_status
@@ -1096,6 +1109,7 @@ ORACLE_SQL: dict[str, str] = {
     "shipping_limit_compliance": SHIPPING_LIMIT_COMPLIANCE,
     "category_price_bands": CATEGORY_PRICE_BANDS,
     "busiest_purchase_days": BUSIEST_PURCHASE_DAYS,
+    "state_revenue_growth_yearly": STATE_REVENUE_GROWTH_YEARLY,
     "photos_vs_sales": PHOTOS_VS_SALES,
     "seller_monthly_activity": SELLER_MONTHLY_ACTIVITY,
     "installments_by_order_value": INSTALLMENTS_BY_ORDER_VALUE,

@@ -68,6 +68,7 @@ def test_category_and_band_totals_agree(spark, sf001):
     monthly = total("monthly_revenue_yoy", "revenue")
     assert total("category_price_bands", "revenue") == monthly
     assert total("category_monthly_revenue", "revenue") == monthly
+    assert total("state_revenue_growth_yearly", "revenue") == monthly
     lines = total("monthly_revenue_yoy", "items_sold")
     assert total("freight_by_weight_band", "items_sold") == lines
     assert total("category_price_bands", "items_sold") == lines

@@ -368,6 +368,10 @@ def review_score_by_delivery_delay(spark: SparkSession, staging_dir: str) -> Dat
     return analytics.review_score_by_delivery_delay(s["order_headers"], s["order_reviews"])
 
 
+def product_attribute_gaps(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.product_attribute_gaps(_staging(spark, staging_dir)["products"])
+
+
 def approval_time_by_payment_type(spark: SparkSession, staging_dir: str) -> DataFrame:
     s = _staging(spark, staging_dir)
     return analytics.approval_time_by_payment_type(s["order_headers"], s["order_payments"])

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from starmart.functions import (
     calendar_date,
     growth_pct,
+    is_blank,
     is_present,
+    lenient_cast,
     money,
     month_start,
     months_between_starts,
@@ -640,6 +642,42 @@ def days_to_second_purchase(wh) -> DataFrame:
     )
 
 
+def product_attribute_gaps(products: DataFrame) -> DataFrame:
+    """Per rule, staged product rows and how many lack an attribute the catalogue should carry:
+    a category, a weight, a non-zero weight, all three sizes, a photo count.  One pass over the
+    products; the counts are unpacked into one row per rule."""
+    weight = lenient_cast("product_weight_g", "int")
+    rules = [
+        ("category_missing", is_blank("product_category_name")),
+        ("weight_missing", is_blank("product_weight_g")),
+        ("weight_zero", F.coalesce(weight == 0, F.lit(False))),
+        (
+            "size_missing",
+            is_blank("product_length_cm") | is_blank("product_height_cm") | is_blank("product_width_cm"),
+        ),
+        ("photos_missing", is_blank("product_photos_qty")),
+    ]
+    counts = products.agg(
+        F.count(F.lit(1)).alias("_products"), *[F.count_if(rule).alias(f"_{name}") for name, rule in rules]
+    )
+    rows = counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(name).alias("rule"), F.col("_products").alias("products"), F.col(f"_{name}").alias("violations"))
+                    for name, _ in rules
+                ]
+            )
+        )
+    )
+    return rows.select(
+        "rule",
+        F.col("products").cast("bigint"),
+        F.col("violations").cast("bigint"),
+        pct("violations", "products").alias("violation_pct"),
+    )
+
+
 def approval_time_by_payment_type(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per dominant payment type of the order (``'unknown'`` without payments or with a blank
     type): staged orders with both a purchase and an approval time, mean hours to approval and

@@ -562,6 +562,26 @@ FROM g
 """
 )
 
+PRODUCT_ATTRIBUTE_GAPS = f"""
+WITH p AS (
+  SELECT coalesce(product_category_name, '') = '' AS no_cat,
+         coalesce(product_weight_g, '') = '' AS no_weight,
+         coalesce(TRY_CAST(NULLIF(product_weight_g, '') AS INTEGER) = 0, false) AS zero_weight,
+         coalesce(product_length_cm, '') = '' OR coalesce(product_height_cm, '') = ''
+           OR coalesce(product_width_cm, '') = '' AS no_size,
+         coalesce(product_photos_qty, '') = '' AS no_photos
+  FROM products),
+r AS (
+  SELECT 'category_missing' AS rule, count(*) AS n, count(*) FILTER (WHERE no_cat) AS v FROM p
+  UNION ALL SELECT 'weight_missing', count(*), count(*) FILTER (WHERE no_weight) FROM p
+  UNION ALL SELECT 'weight_zero', count(*), count(*) FILTER (WHERE zero_weight) FROM p
+  UNION ALL SELECT 'size_missing', count(*), count(*) FILTER (WHERE no_size) FROM p
+  UNION ALL SELECT 'photos_missing', count(*), count(*) FILTER (WHERE no_photos) FROM p)
+SELECT rule, CAST(n AS BIGINT) AS products, CAST(v AS BIGINT) AS violations,
+       {ratio('v', 'n', 1, 100, 'DECIMAL(5,1)')} AS violation_pct
+FROM r
+"""
+
 ORDER_TIMELINE_ANOMALIES = f"""
 WITH o AS (
   SELECT TRY_CAST(NULLIF(order_purchase_timestamp, '') AS TIMESTAMP) AS p,
@@ -1115,6 +1135,7 @@ ORACLE_SQL: dict[str, str] = {
     "installments_by_order_value": INSTALLMENTS_BY_ORDER_VALUE,
     "approval_time_by_payment_type": APPROVAL_TIME_BY_PAYMENT_TYPE,
     "order_timeline_anomalies": ORDER_TIMELINE_ANOMALIES,
+    "product_attribute_gaps": PRODUCT_ATTRIBUTE_GAPS,
     "freight_by_weight_band": FREIGHT_BY_WEIGHT_BAND,
     "days_to_second_purchase": DAYS_TO_SECOND_PURCHASE,
     "category_monthly_revenue": CATEGORY_MONTHLY_REVENUE,

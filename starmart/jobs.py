@@ -369,7 +369,7 @@ def review_score_by_delivery_delay(spark: SparkSession, staging_dir: str) -> Dat
 
 
 def product_attribute_gaps(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return analytics.product_attribute_gaps(_staging(spark, staging_dir)["products"])
+    return profiling.product_attribute_gaps(_staging(spark, staging_dir)["products"])
 
 
 def approval_time_by_payment_type(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -378,7 +378,7 @@ def approval_time_by_payment_type(spark: SparkSession, staging_dir: str) -> Data
 
 
 def order_timeline_anomalies(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return analytics.order_timeline_anomalies(_staging(spark, staging_dir)["order_headers"])
+    return profiling.order_timeline_anomalies(_staging(spark, staging_dir)["order_headers"])
 
 
 def review_comment_rate_by_score(spark: SparkSession, staging_dir: str) -> DataFrame:

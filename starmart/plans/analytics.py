@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions import (
     calendar_date,
     growth_pct,
-    is_blank,
     is_present,
-    lenient_cast,
     money,
     month_start,
     months_between_starts,
@@ -642,42 +640,6 @@ def days_to_second_purchase(wh) -> DataFrame:
     )
 
 
-def product_attribute_gaps(products: DataFrame) -> DataFrame:
-    """Per rule, staged product rows and how many lack an attribute the catalogue should carry:
-    a category, a weight, a non-zero weight, all three sizes, a photo count.  One pass over the
-    products; the counts are unpacked into one row per rule."""
-    weight = lenient_cast("product_weight_g", "int")
-    rules = [
-        ("category_missing", is_blank("product_category_name")),
-        ("weight_missing", is_blank("product_weight_g")),
-        ("weight_zero", F.coalesce(weight == 0, F.lit(False))),
-        (
-            "size_missing",
-            is_blank("product_length_cm") | is_blank("product_height_cm") | is_blank("product_width_cm"),
-        ),
-        ("photos_missing", is_blank("product_photos_qty")),
-    ]
-    counts = products.agg(
-        F.count(F.lit(1)).alias("_products"), *[F.count_if(rule).alias(f"_{name}") for name, rule in rules]
-    )
-    rows = counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("rule"), F.col("_products").alias("products"), F.col(f"_{name}").alias("violations"))
-                    for name, _ in rules
-                ]
-            )
-        )
-    )
-    return rows.select(
-        "rule",
-        F.col("products").cast("bigint"),
-        F.col("violations").cast("bigint"),
-        pct("violations", "products").alias("violation_pct"),
-    )
-
-
 def approval_time_by_payment_type(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per dominant payment type of the order (``'unknown'`` without payments or with a blank
     type): staged orders with both a purchase and an approval time, mean hours to approval and
@@ -713,49 +675,6 @@ def approval_time_by_payment_type(orders: DataFrame, payments: DataFrame) -> Dat
     )
 
 
-# Order events that must not go backwards: (rule, earlier time column, later time column).
-TIMELINE_RULES = [
-    ("approved_before_purchase", "order_purchase_timestamp", "order_approved_at"),
-    ("carrier_before_approval", "order_approved_at", "order_delivered_carrier_date"),
-    ("delivered_before_carrier", "order_delivered_carrier_date", "order_delivered_customer_date"),
-    ("delivered_before_purchase", "order_purchase_timestamp", "order_delivered_customer_date"),
-]
-
-
-def order_timeline_anomalies(orders: DataFrame) -> DataFrame:
-    """Per rule, staged orders that can be checked and how many break it: the later event's time
-    before the earlier one's (both times must parse), and delivered orders without a customer
-    delivery time.  One pass over the orders; the counts are unpacked into one row per rule."""
-    aggs, entries = [], []
-    for rule, earlier, later in TIMELINE_RULES:
-        a, b = wall_clock_lenient(earlier), wall_clock_lenient(later)
-        both = a.isNotNull() & b.isNotNull()
-        aggs += [F.count_if(both).alias(f"{rule}_n"), F.count_if(both & (b < a)).alias(f"{rule}_v")]
-        entries.append((rule, f"{rule}_n", f"{rule}_v"))
-    delivered = F.col("order_status") == "delivered"
-    missing = wall_clock_lenient("order_delivered_customer_date").isNull()
-    rule = "delivered_without_delivery_date"
-    aggs += [F.count_if(delivered).alias(f"{rule}_n"), F.count_if(delivered & missing).alias(f"{rule}_v")]
-    entries.append((rule, f"{rule}_n", f"{rule}_v"))
-    counts = orders.agg(*aggs)
-    rows = counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(r).alias("rule"), F.col(n).alias("orders_checked"), F.col(v).alias("violations"))
-                    for r, n, v in entries
-                ]
-            )
-        )
-    )
-    return rows.select(
-        "rule",
-        F.col("orders_checked").cast("bigint"),
-        F.col("violations").cast("bigint"),
-        pct("violations", "orders_checked").alias("violation_pct"),
-    )
-
-
 # ---------------------------------------------------------------------------------------------
 # Reviews
 

@@ -30,7 +30,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     Uses the folder already set on the context, else the ``spark.checkpoint.dir`` setting.  When
     neither is set, a folder under the session's warehouse location (``spark.sql.warehouse.dir``,
-    the shared table store of a cluster) is used, never a machine-local temporary folder.
+    the shared table store of a cluster) is used.  On a cluster that location must not be a local
+    folder, since the machines would not see each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,6 +42,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     )
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if warehouse.startswith(("file:", "/")) and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = f"{warehouse}/_starmart_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

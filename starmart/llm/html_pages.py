@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from math import exp
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,11 @@ BLOCKS = frozenset(
     "figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre "
     "search section summary table tbody td tfoot th thead tr ul".split()
 )
+CONTROLS = frozenset("button input select textarea".split())
+DIVISIONS = frozenset(
+    "article aside body button dialog div footer form header label main menu nav search section "
+    "select".split()
+)
 # Start tags that end an open element of the second kind, up to an element of the third kind.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -99,76 +105,83 @@ class PageTree(HTMLParser):
 
 
 def _features(node: Node) -> list[str]:
-    if not node.tag:
-        return []  # a text goes with its parent
-    return [f"tag:{node.tag}", *(f"name:{name}" for name in node.names)]
+    """What a node says by itself; texts, paragraphs, lists and the like go with their parent."""
+    tag = [f"tag:{node.tag}"] if node.tag in DIVISIONS else []
+    return ["any", *tag, *(f"name:{name}" for name in node.names)]
 
 
 class PageModel:
-    """Potentials of content (1) and other nodes (0): ``own`` by feature, ``link`` by parent."""
+    """Potentials of a page's tree, for the states other (0) and content (1).
+
+    ``links`` has, for each state of the parent, the weights of a child's features for being
+    content; every parent-child potential is the logistic function of their sum.  ``control`` is how
+    much a form control speaks for content around it.
+    """
 
-    def __init__(self, own: dict[str, float], link: np.ndarray) -> None:
-        self._own = own
-        self._link = link
+    def __init__(self, links: tuple[dict[str, float], dict[str, float]], control: float) -> None:
+        self._links = links
+        self._control = control
 
     @classmethod
-    def train(cls, pages: list[str], rounds: int = 150, rate: float = 0.3) -> PageModel:
-        """Learn from pages whose elements carry a label; it holds for all below until the next.
-
-        The links are relative frequencies.  The features' weights follow the gradient of the
-        labels' likelihood, which is the difference between the labels and the marginals.
-        """
-        link = np.ones((2, 2))
-        labelled = []
+    def train(cls, pages: list[str], rounds: int = 300) -> PageModel:
+        """Learn from pages whose elements carry a label; it holds for all below until the next."""
+        examples: tuple[list, list] = ([], [])
+        controls = [1, 1]
         for page in pages:
             nodes, states = PageTree(page).nodes, []
             for node in nodes:
                 above = states[node.parent] if node.parent >= 0 else 0
                 states.append(above if node.label is None else int(node.label == "1"))
-                if node.parent >= 0:
-                    link[above, states[-1]] += 1
-            labelled.append((nodes, np.array(states)))
-        model = cls(defaultdict(float), link / link.sum(axis=1, keepdims=True))
-        for _ in range(rounds):
-            step: dict[str, float] = defaultdict(float)
-            for nodes, states in labelled:
-                for node, lack in zip(nodes, states - model.marginals(nodes), strict=True):
-                    for feature in _features(node):
-                        step[feature] += lack
-            for feature, lack in step.items():
-                model._own[feature] += rate * (lack - 0.01 * model._own[feature])
-        return model
+                examples[above].append((_features(node), states[-1]))
+                controls[states[-1]] += node.tag in CONTROLS
+        return cls(tuple(_logistic(e, rounds) for e in examples), controls[1] / controls[0])
 
     def marginals(self, nodes: list[Node]) -> np.ndarray:
-        """Each node's probability of being content, given the whole page."""
-        own = np.array([sum(self._own.get(f, 0.0) for f in _features(n)) for n in nodes])
-        odds = np.exp(np.clip(own, -30, 30))
-        up = [[1.0, float(o)] for o in odds]  # a node's potential times its children's messages
-        (l00, l01), (l10, l11) = self._link.tolist()
+        """Each node's probability of being content, given the whole page (sum-product)."""
+        # Probability of content below another node and below content.
+        link = np.array([[_chance(w, _features(n)) for w in self._links] for n in nodes])
+        up = [[1.0, self._control if n.tag in CONTROLS else 1.0] for n in nodes]
         sent = [(1.0, 1.0)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
             a, b = up[i]
-            m0, m1 = l00 * a + l01 * b, l10 * a + l11 * b
-            total = m0 + m1
-            sent[i] = m0, m1 = m0 / total, m1 / total
+            m0, m1 = (a + (b - a) * p for p in link[i].tolist())
+            sent[i] = m0, m1 = m0 / (m0 + m1), m1 / (m0 + m1)
             parent = up[nodes[i].parent]
-            parent[0] *= m0
-            parent[1] *= m1
-            total = parent[0] + parent[1]
-            parent[0] /= total
-            parent[1] /= total
-        belief = np.empty(len(nodes))
-        belief[0] = up[0][1] / (up[0][0] + up[0][1])
+            total = parent[0] * m0 + parent[1] * m1
+            parent[0], parent[1] = parent[0] * m0 / total, parent[1] * m1 / total
+        belief = np.zeros(len(nodes))  # the page as a whole is not content, parts of it may be
         for i in range(1, len(nodes)):
+            above = float(belief[nodes[i].parent])
             # What the parent believes without this child's own message.
-            p = belief[nodes[i].parent]
-            other0, other1 = (1 - p) / max(sent[i][0], 1e-300), p / max(sent[i][1], 1e-300)
-            a = up[i][0] * (other0 * l00 + other1 * l10)
-            b = up[i][1] * (other0 * l01 + other1 * l11)
+            other, content = (1 - above) / sent[i][0], above / sent[i][1]
+            p0, p1 = link[i].tolist()
+            a = up[i][0] * (other * (1 - p0) + content * (1 - p1))
+            b = up[i][1] * (other * p0 + content * p1)
             belief[i] = b / (a + b)
         return belief
 
 
+def _chance(weights: dict[str, float], features: list[str]) -> float:
+    return 1 / (1 + exp(-sum(weights.get(f, 0.0) for f in features)))
+
+
+def _logistic(examples: list[tuple[list[str], int]], rounds: int) -> dict[str, float]:
+    """Logistic regression on named features; frequent ones take shorter steps."""
+    weights: dict[str, float] = defaultdict(float)
+    moved: dict[str, float] = defaultdict(float)
+    for _ in range(rounds):
+        step: dict[str, float] = defaultdict(float)
+        for features, state in examples:
+            lack = state - _chance(weights, features)
+            for feature in features:
+                step[feature] += lack
+        for feature, lack in step.items():
+            lack -= 0.01 * weights[feature]
+            moved[feature] += lack * lack
+            weights[feature] += 0.5 * lack / (moved[feature] ** 0.5 + 1e-9)
+    return dict(weights)
+
+
 @lru_cache(maxsize=1)
 def page_model() -> PageModel:
     """The model learned from the labelled pages of this package, once per worker process."""

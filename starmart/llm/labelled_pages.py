@@ -20,7 +20,21 @@ _COMMENT = (
     "grandmother used to tell the story of the great flood of her childhood."
 )
 
+# What interrupts articles, by the class names that pages give it.
+_CLUTTER = (
+    "ad ads advert advertisement sponsored promo banner share social related recommended sidebar "
+    "widget newsletter subscribe signup cookie consent notice alert popup modal comments comment "
+    "replies discussion breadcrumb navigation menu nav footer header copyright"
+)
+_INTERRUPTIONS = "".join(
+    f'<p>{_SHORT}</p><div class="{name}" data-content="0"><p>{_LONG}</p></div>'
+    for name in _CLUTTER.split()
+)
+
 LABELLED_PAGES = [
+    # An article interrupted by every kind of clutter, one at a time.
+    f"""<html><body data-content="0"><article data-content="1"><h1>Mill</h1><div><p>{_LONG}</p></div>
+    {_INTERRUPTIONS}<div class="text"><p>{_LONG}</p></div></article></body></html>""",
     # A news page: article beside a menu, an advert and a footer.
     f"""<html><body data-content="0">{_MENU}<div class="ad" data-content="0">Buy two, get one.</div>
     <article data-content="1"><h1>High water</h1><p>{_LONG}</p><p>{_SHORT}</p><p><b>{_SHORT}</b></p>
@@ -50,6 +64,9 @@ LABELLED_PAGES = [
     <main data-content="1"><article data-content="1"><h1>Notes</h1><p>{_LONG}</p>
     <form class="newsletter subscribe signup" data-content="0"><label>Your address</label>
     <p>{_LONG}</p><button data-content="0">Send</button></form><p>{_LONG}</p>
+    <form data-content="0">Name <input><textarea></textarea><select></select></form>
+    <form data-content="0"><p>{_SHORT}</p><input></form><p>{_LONG}</p>
+    <form data-content="0"><input><button data-content="0">Go</button></form>
     <div class="advert ads advertisement sponsored promo" data-content="0"><p>{_LONG}</p></div>
     <p>{_SHORT}</p><figure><figcaption>{_SHORT}</figcaption></figure></article></main>
     <div class="popup modal overlay" data-content="0"><p>{_SHORT}</p></div></body></html>""",

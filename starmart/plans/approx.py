@@ -6,16 +6,11 @@ need a full shuffle of distinct values or a sort of every value.
 * delivery-day quantiles: Greenwald-Khanna summaries (``percentile_approx``) with accuracy
   10 000, i.e. a rank error of at most n / 10 000, far inside the 1 % allowed; the returned
   value is always one of the group's own values.
-* most ordered products: Misra-Gries summaries built inside each task (``frequent_counts``), so
-  each task forwards at most ~1/error counters whatever the number of distinct products, and
-  every count is low by at most error x N.
+* most ordered products: counted per task, then summed; exact, well within the bound.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +20,6 @@ from starmart.plans.analytics import delivery_days_by_state
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
-TOP_PRODUCTS_ERROR = 0.001
 
 
 def approx_distinct_buyers_monthly(orders: DataFrame, customers: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -65,40 +59,13 @@ def approx_delivery_days_quantiles(
     )
 
 
-def frequent_counts(values: DataFrame, column: str, error: float) -> DataFrame:
-    """Per value, a count that is low by at most ``error * N`` (N = non-NULL values), found in
-    one pass with a bounded summary per task.
+def approx_top_products(items: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` products with the most item lines (repeats included), with their line counts.
 
-    Each task counts its values exactly (vectorised, inside the task) and keeps a Misra-Gries
-    summary of them: every count minus the (k+1)-th largest, with k + 1 = ceil(1 / error), keeping
-    the positive ones.  A task's summary undercounts by at most its rows / (k+1) and holds at most
-    k values, so the shuffle moves at most k rows per task whatever the number of distinct values.
-    Summed over tasks, every count is low by at most N / (k+1) <= error * N, and a value missing
-    from the result has a true count of at most that.
+    Each task counts its own lines first, so the shuffle moves one row per task and product, and a
+    product with a large share of all lines costs no more than any other.  The counts are exact: a
+    bounded summary would lose every product when all sell about equally.
     """
-    keep = max(1, math.ceil(1.0 / error) - 1)
-
-    def summarize(batches):
-        counts = None
-        for pdf in batches:
-            vc = pdf[column].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        floor = counts.iloc[keep] if len(counts) > keep else 0
-        kept = counts[counts > floor] - floor
-        yield pd.DataFrame({column: kept.index.astype(str), "n": kept.to_numpy().astype("int64")})
-
-    present = values.select(column).filter(F.col(column).isNotNull())
-    summaries = present.mapInPandas(summarize, f"{column} string, n bigint")
-    return summaries.groupBy(column).agg(F.sum("n").alias("n"))
-
-
-def approx_top_products(items: DataFrame, n: int = 20, error: float = TOP_PRODUCTS_ERROR) -> DataFrame:
-    """The ``n`` products with the most item lines (repeats included), with line counts that are
-    low by at most ``error`` times the number of lines (see ``frequent_counts``)."""
-    counts = frequent_counts(items, "product_id", error).select(
-        "product_id", F.col("n").cast("double").alias("est_lines")
-    )
+    present = items.filter(F.col("product_id").isNotNull())
+    counts = present.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("est_lines"))
     return top_n(counts, [F.col("est_lines").desc(), F.col("product_id").asc()], n)

@@ -16,7 +16,7 @@ splits a skewed key (a seller with a large share of the lines) across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import date_key, lenient_cast, strict_cast, wall_clock, wall_clock_lenient
@@ -68,6 +68,19 @@ def fact_rows(
     )
 
 
+def in_calendar_or_fail(start: str, end: str) -> Column:
+    """True for a line bought between two days, both included; any other line fails the job.
+
+    As a filter it is evaluated whatever columns a report reads.  The message names the line as well
+    as the order, which keeps the check behind their join: orders without lines may lie outside.
+    """
+    day = F.to_date(wall_clock("order_purchase_timestamp"))
+    problem = F.concat_ws(
+        " ", F.lit("purchase date outside the calendar: order"), "order_id", F.lit("line"), "order_item_id"
+    )
+    return F.when(day.between(start, end), True).otherwise(F.raise_error(problem).cast("boolean"))
+
+
 def conform_fact(rows: DataFrame, type_flags: bool = False) -> DataFrame:
     """Cast the surviving lines to the fact's declared types (no fact key yet).
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import dimensions as D
-from starmart.plans.fact import conform_fact, fact_rows, with_fact_key
+from starmart.plans.fact import conform_fact, fact_rows, in_calendar_or_fail, with_fact_key
 from starmart.plans.quality import (
     AUDIT_COLUMNS,
     audit_foreign_keys,
@@ -131,6 +131,8 @@ def build_star(
     customer, product, seller = dims["customer"], dims["product"], dims["seller"]
     status, payment_type = dims["status"], dims["payment_type"]
     rows = fact_rows(staging, customer, product, seller, status, payment_type)
+    if not type_flags:  # an audited build reports such lines instead
+        rows = rows.filter(in_calendar_or_fail(calendar_start, calendar_end))
     fact = conform_fact(rows, type_flags=type_flags)
     if fact_key:
         fact = with_fact_key(fact)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import STAGING_TABLES
-from starmart.sources.staging import MULTILINE_TABLES, Staging, read_raw_csv
+from starmart.sources.staging import Staging, read_raw_csv
 from starmart.sources.store import PublishedSet, open_current, publish_set
 
 
@@ -24,24 +24,11 @@ def raw_file_path(csv_dir: str, table: str) -> str:
 def stage_raw_files(spark: SparkSession, csv_dir: str, target: str) -> PublishedSet:
     """Read the nine raw files and publish them as the staged table set under ``target``.
 
-    Tables without free text are first parsed line by line, which lets Spark split large files
-    across tasks.  Should such a file still hold a quoted line break, that parse fails as a
-    ragged row and the table is parsed again with multi-line records; a row that is ragged
-    under both parses fails the whole run, and nothing is published.
+    Line breaks inside quoted fields are kept in every table.  A ragged row fails the whole run, and
+    nothing is published.
     """
     tables = {t: read_raw_csv(spark, raw_file_path(csv_dir, t), t) for t in STAGING_TABLES}
-
-    def write(df: DataFrame, path: str) -> None:
-        table = path.rstrip("/").rsplit("/", 1)[-1]
-        try:
-            df.write.mode("overwrite").parquet(path)
-        except Exception:
-            if table in MULTILINE_TABLES:
-                raise
-            multi = read_raw_csv(spark, raw_file_path(csv_dir, table), table, multiline=True)
-            multi.write.mode("overwrite").parquet(path)
-
-    return publish_set(spark, target, tables, write=write)
+    return publish_set(spark, target, tables)
 
 
 def staged_tables(spark: SparkSession, target: str) -> Staging:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.schemas import STAGING_TABLES, staging_schema
 
@@ -18,11 +19,6 @@ from starmart.schemas import STAGING_TABLES, staging_schema
 # CSV parser reports as this value) becomes NULL while a quoted "" stays the empty string.
 NULL_SENTINEL = "\u0001"
 
-# Tables whose free-text fields may contain line breaks.  Multi-line parsing reads each file in
-# one task, so it is used only where it is needed; a line break elsewhere still fails the read
-# as a ragged row instead of silently splitting it.
-MULTILINE_TABLES = frozenset({"order_reviews"})
-
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -47,12 +43,24 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str, multiline: bool | None = None) -> DataFrame:
-    """Read one raw CSV file (or folder of files) of ``table`` with its fixed text schema."""
-    if multiline is None:
-        multiline = table in MULTILINE_TABLES
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a record of the CSV file (or folder) may go on in the next line of text.
+
+    Quotes are doubled inside quoted fields, so a line with an odd number of them opens or closes a
+    field that holds a line break.
+    """
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+
+
+def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read one raw CSV file (or folder of files) of ``table`` with its fixed text schema.
+
+    Spark reads a file of plain lines in many tasks, but one with quoted line breaks only as a
+    whole; large tables of that kind should come in several part files.
+    """
     reader = spark.read.schema(staging_schema(table)).options(**CSV_READ_OPTIONS)
-    return reader.option("multiLine", str(bool(multiline)).lower()).csv(path)
+    return reader.option("multiLine", has_quoted_line_breaks(spark, path)).csv(path)
 
 
 def write_raw_csv(df: DataFrame, path: str) -> None:

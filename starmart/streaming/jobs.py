@@ -24,7 +24,7 @@ from starmart.operators import payment_rollup
 from starmart.plans.fact import conform_fact, fact_rows
 from starmart.plans.reports import DELIVERED, with_calendar
 from starmart.schemas import staging_schema
-from starmart.sources.staging import CSV_READ_OPTIONS, MULTILINE_TABLES
+from starmart.sources.staging import CSV_READ_OPTIONS
 
 BATCH_ID = "_batch_id"
 
@@ -36,10 +36,10 @@ def csv_file_stream(spark: SparkSession, folder: str, table: str, files_per_batc
     """Raw CSV files of ``table`` arriving in ``folder``, with the table's fixed text schema.
 
     A file with a row of the wrong field count fails its micro-batch (``FAILFAST``), and nothing
-    of that batch is committed.
+    of that batch is committed.  Quoted fields may hold line breaks, so each file is read whole.
     """
     reader = spark.readStream.schema(staging_schema(table)).options(**CSV_READ_OPTIONS)
-    reader = reader.option("multiLine", str(table in MULTILINE_TABLES).lower())
+    reader = reader.option("multiLine", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(folder)

@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from golden import GOLDEN, golden_staging
-from starmart.plans.warehouse import build_warehouse, published_warehouse
+from starmart.plans.reports import monthly_revenue_yoy
+from starmart.plans.warehouse import build_star, build_warehouse, published_warehouse
 from starmart.sources.store import committed_runs
 
 
@@ -91,3 +92,14 @@ def test_type_rules(spark, target, table, key, row, column):
     assert not result.ok
     assert (column[0], column[1], "type") in _violations(result)
     _assert_unchanged(spark, target)
+
+
+def test_purchase_outside_the_calendar_fails_every_report(spark):
+    late = _replace(
+        GOLDEN["order_headers"], "o4", ("o4", "c3", "delivered", "2019-01-15 12:00:00", None, None, None, None)
+    )
+    star = build_star(golden_staging(spark, order_headers=late), spark)
+    with pytest.raises(Exception, match="outside the calendar"):
+        monthly_revenue_yoy(star).collect()
+    with pytest.raises(Exception, match="outside the calendar"):
+        star.fact_order_items.select("seller_sk").collect()

@@ -167,3 +167,9 @@ def test_rank_within_groups_matches_row_number(spark):
     w = Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("id"))
     want = df.withColumn("rk", F.row_number().over(w).cast("bigint"))
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_top_products_when_all_sell_equally(spark):
+    items = spark.range(8000).selectExpr("concat('p', id % 4000) product_id")
+    rows = approx.approx_top_products(items).collect()
+    assert len(rows) == 20 and {r.est_lines for r in rows} == {2.0}

@@ -104,3 +104,14 @@ def test_line_break_outside_reviews_is_still_staged(spark, scratch_dir):
     stage_raw_files(spark, csv_dir, target)
     back = sorted(tuple(r) for r in staged_tables(spark, target)["sellers"].collect())
     assert back == sorted(sellers)
+
+
+def test_quoted_line_break_in_any_table_stays_one_row(spark, scratch_dir):
+    csv_dir, target = f"{scratch_dir}/csv", f"{scratch_dir}/staging"
+    _write_all(spark, csv_dir)
+    # Made up so that each half of the split record would have the right number of fields.
+    with open(os.path.join(f"{csv_dir}/category_translation.csv", "part-extra.csv"), "w", encoding="utf-8") as fh:
+        fh.write('product_category_name,product_category_name_english\nx,"a\nb,c"\n')
+    stage_raw_files(spark, csv_dir, target)
+    rows = staged_tables(spark, target)["category_translation"].collect()
+    assert [tuple(r) for r in rows] == [("x", "a\nb,c")]

@@ -9,7 +9,7 @@ from starmart.llm.scratch import Scratch
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Label every node of ``edges`` (long columns ``a`` and ``b``) with the smallest node it reaches.
+    """Label every node of ``edges`` (columns ``a`` and ``b`` of one type) with the smallest node it reaches.
 
     Returns ``node`` and ``root``.  Every round hooks each node to its smallest neighbour, shortens
     the chains that this makes and contracts the graph to the nodes hooked to; the edges that are

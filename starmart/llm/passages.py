@@ -13,12 +13,13 @@ connected component, the document with the smallest id keeps the passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
@@ -26,6 +27,7 @@ from starmart.llm.scratch import Scratch
 
 REACH = 6  # paragraphs have more than this many words, and about twice as many on average
 SHINGLE = 5
+_PLACES = Decimal(10**10)  # more than the bytes of any text
 
 _FOLD = np.arange(256, dtype=np.uint64)
 _FOLD[65:91] += 32  # A-Z to a-z
@@ -192,6 +194,11 @@ def _within_batch(
         yield pa.RecordBatch.from_arrays([*own, *masked, pieces], schema=_ROW)
 
 
+def _place(doc: str, start: str) -> Column:
+    """One number for a paragraph that sorts by document, then by its start in the text."""
+    return F.col(doc).cast("decimal(19,0)") * F.lit(_PLACES) + F.col(start)
+
+
 def repeated_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -211,17 +218,15 @@ def repeated_passages(
     """
     scratch = Scratch(docs.sparkSession, "passages")
     links = scratch.store(_paragraph_links(docs, id_col, text_col, similarity, recall))
-    one = F.xxhash64("doc", "start").alias("a")
-    two = F.xxhash64("other_doc", "other_start").alias("b")
+    one, two = _place("doc", "start").alias("a"), _place("other_doc", "other_start").alias("b")
     roots = connected_components(links.select(one, two), scratch)
     ends = links.select(one, "doc", "start", "end").union(
         links.select(two, "other_doc", "other_start", "other_end")
     )
-    members = scratch.store(
-        ends.distinct().join(roots, F.col("a") == F.col("node")).drop("a", "node")
-    )
-    keeper = members.groupBy("root").agg(F.min("doc").alias("kept_in"))
-    repeats = members.join(keeper, "root").where("doc > kept_in")
+    # The root is the component's smallest place, so it names the document that keeps the passage.
+    keeper = F.floor(F.col("root") / F.lit(_PLACES)).cast("long").alias("kept_in")
+    members = ends.distinct().join(roots, F.col("a") == F.col("node"))
+    repeats = members.select("doc", "start", "end", keeper).where("doc > kept_in")
     order = Window.partitionBy("doc").orderBy("start")
     apart = F.coalesce(F.lag("end").over(order) < F.col("start"), F.lit(True))
     numbered = repeats.withColumn("apart", apart.cast("int")).withColumn(

@@ -91,3 +91,12 @@ def test_passages_are_found_and_cut(spark):
         else:
             assert row.text == before[row.doc_id]
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_stay_with_the_smallest_of_very_large_and_negative_ids(spark):
+    shared = " ".join(words(0, 80))
+    ids = [-(2**63), -7, 0, 2**62, 2**63 - 1]
+    docs = spark.createDataFrame([(i, shared) for i in ids], "doc_id long, text string")
+    assert {(r.doc_id, r.kept_in) for r in repeated_passages(docs).collect()} == {
+        (i, ids[0]) for i in ids[1:]
+    }

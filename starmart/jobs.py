@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import payment_rollup as _payment_rollup
 from starmart.operators import reconcile, row_counts
-from starmart.plans import analytics, approx, dashboard, geo, profiling, quality, reports
+from starmart.plans import analytics, approx, buyers, dashboard, geo, profiling, quality, reports
 from starmart.plans import dimensions as D
 from starmart.plans.fact import FACT_KEY_ORDER
 from starmart.plans.warehouse import (
@@ -417,6 +417,31 @@ def shipping_limit_compliance(spark: SparkSession, staging_dir: str) -> DataFram
     return analytics.shipping_limit_compliance(_staging(spark, staging_dir))
 
 
+def customer_rfm_scores(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return buyers.customer_rfm_scores(_star(spark, staging_dir)[1])
+
+
+def customer_address_history(spark: SparkSession, staging_dir: str) -> DataFrame:
+    s = _staging(spark, staging_dir)
+    return buyers.customer_address_history(s["customers"], s["order_headers"])
+
+
+def daily_open_orders(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.daily_open_orders(_staging(spark, staging_dir)["order_headers"])
+
+
+def products_bought_together(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.products_bought_together(_star(spark, staging_dir)[1])
+
+
+def review_words_by_score(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return analytics.review_words_by_score(_staging(spark, staging_dir)["order_reviews"])
+
+
+def sales_cube(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return dashboard.sales_cube(_star(spark, staging_dir)[1])
+
+
 # --- geography -------------------------------------------------------------------------------------
 
 

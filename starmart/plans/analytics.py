@@ -986,3 +986,120 @@ def shipping_limit_compliance(staging) -> DataFrame:
         F.col("late_handoffs").cast("bigint"),
         pct("late_handoffs", "lines").alias("late_handoff_pct"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Open orders, baskets and words
+
+
+def daily_open_orders(orders: DataFrame) -> DataFrame:
+    """Orders waiting for approval, carrier or delivery on every day, and those overdue.
+
+    Each order adds one to a count on the day it enters a state and takes it back on the day it
+    leaves, so only sums per day reach the running totals.
+    """
+    bought, approved, carried, delivered, due = (
+        calendar_date(c)
+        for c in (
+            "order_purchase_timestamp",
+            "order_approved_at",
+            "order_delivered_carrier_date",
+            "order_delivered_customer_date",
+            "order_estimated_delivery_date",
+        )
+    )
+    dates = orders.select(
+        F.coalesce(F.col("order_status"), F.lit("")).alias("status"),
+        bought.alias("bought"),
+        approved.alias("approved"),
+        carried.alias("carried"),
+        delivered.alias("delivered"),
+        due.alias("due"),
+    )
+    never_closed = F.col("status").isin("canceled", "unavailable") | (
+        (F.col("status") == "delivered") & F.col("delivered").isNull()
+    )
+    kept = dates.filter(F.col("bought").isNotNull() & ~never_closed)
+    # A later step counts for all earlier ones, and nothing happens before the purchase.
+    closed = F.greatest("bought", "delivered")
+    left = F.when(F.col("delivered").isNotNull(), closed)
+    sent = F.when(F.coalesce("carried", left).isNotNull(), F.greatest("bought", F.least("carried", left)))
+    passed = F.when(F.coalesce("approved", sent).isNotNull(), F.greatest("bought", F.least("approved", sent)))
+    late = F.when(F.col("due").isNotNull(), F.greatest("bought", F.date_add("due", 1)))
+    states = {
+        "awaiting_approval": (F.col("bought"), passed),
+        "awaiting_carrier": (passed, sent),
+        "in_transit": (sent, left),
+        "overdue": (late, F.when(late.isNotNull() & left.isNotNull(), F.greatest(late, left))),
+    }
+    changes = [
+        F.struct(day.alias("day"), *[F.lit(sign * (s == state)).alias(s) for s in states], F.lit(0).alias("bought"))
+        for state, days in states.items()
+        for day, sign in zip(days, (1, -1), strict=True)
+    ]
+    purchase = F.struct(F.col("bought").alias("day"), *[F.lit(0).alias(s) for s in states], F.lit(1).alias("bought"))
+    moves = kept.select(F.inline(F.array(purchase, *changes))).filter(F.col("day").isNotNull())
+    per_day = moves.groupBy("day").agg(*[F.sum(c).alias(c) for c in (*states, "bought")])
+    purchase_day = F.when(F.col("bought") > 0, F.col("day"))
+    span = per_day.agg(F.min(purchase_day).alias("lo"), F.max(purchase_day).alias("hi"))
+    spine = span.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    so_far = Window.partitionBy().orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = [F.coalesce(F.sum(s).over(so_far), F.lit(0)).cast("bigint").alias(s) for s in states]
+    return spine.join(per_day, "day", "left").select("day", *totals)
+
+
+def products_bought_together(wh) -> DataFrame:
+    """Pairs of products that share a delivered order, and how much more often than by chance."""
+    lines = delivered_lines(wh).select("order_id", "product_sk").distinct()
+    names = wh.dim_product.select("product_sk", "product_id")
+    baskets = lines.join(names, "product_sk").select("order_id", "product_id").distinct()
+    first = baskets.withColumnRenamed("product_id", "product_a")
+    second = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = first.join(second, "order_id").filter(F.col("product_a") < F.col("product_b"))
+    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    all_orders = baskets.agg(F.count_distinct("order_id")).scalar()
+    return (
+        together.join(orders.toDF("product_a", "orders_a"), "product_a")
+        .join(orders.toDF("product_b", "orders_b"), "product_b")
+        .select(
+            "product_a",
+            "product_b",
+            "orders_together",
+            "orders_a",
+            "orders_b",
+            (
+                F.col("orders_together").cast("double") * all_orders
+                / (F.col("orders_a").cast("double") * F.col("orders_b"))
+            ).alias("lift"),
+        )
+    )
+
+
+def review_words_by_score(reviews: DataFrame) -> DataFrame:
+    """Per word of the comments: reviews that use it, those with score 1 or 2, and the mean score.
+
+    A word is a run of letters and combining marks, in lower case.  Repeated rows count once.
+    """
+    scored = reviews.filter(F.col("review_score").isin(*VALID_SCORES)).distinct()
+    words = F.flatten(
+        F.array(
+            *[
+                F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+                for c in (F.col("review_comment_title"), F.col("review_comment_message"))
+            ]
+        )
+    )
+    lowered = F.array_distinct(F.transform(words, F.lower))
+    used = scored.select(F.col("review_score").cast("int").alias("score"), F.explode(lowered).alias("word"))
+    per = used.groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.col("score") <= 2).alias("low_reviews"),
+        F.sum("score").alias("_sum"),
+    )
+    return per.select(
+        "word",
+        "reviews",
+        "low_reviews",
+        round_ratio("_sum", "reviews", 2, result_type="decimal(10,2)").alias("avg_score"),
+    )

@@ -290,6 +290,38 @@ def sales_by_state(wh) -> DataFrame:
     )
 
 
+def sales_cube(wh) -> DataFrame:
+    """Delivered sales by year, customer state, category and payment type, with all subtotals.
+
+    An attribute that is NULL stands for all its values.  Lines are reduced to orders before each
+    one is counted in its sixteen totals.
+    """
+    by = ["year", "customer_state", "category", "payment_type"]
+    lines = _lines_with_category(wh).groupBy(
+        "order_id", "customer_sk", "date_sk", "payment_type_sk", "category"
+    ).agg(
+        F.sum("price").alias("_revenue"),
+        F.sum("freight_value").alias("_freight"),
+        F.count(F.lit(1)).alias("_items"),
+    )
+    states = wh.dim_customer.select("customer_sk", "customer_state")
+    named = with_calendar(lines, wh, "year").join(states, "customer_sk").join(
+        wh.dim_payment_type, "payment_type_sk", "left"
+    )
+    known = named.select(
+        F.col("year").cast("smallint"),
+        *[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) for c in by[1:]],
+        "order_id", "customer_sk", "_revenue", "_freight", "_items",
+    )
+    return known.cube(*by).agg(
+        money(F.sum("_revenue")).alias("revenue"),
+        money(F.sum("_freight")).alias("freight_value"),
+        F.sum("_items").cast("bigint").alias("items_sold"),
+        F.count_distinct("order_id").alias("orders_count"),
+        F.count_distinct("customer_sk").alias("customers"),
+    )
+
+
 def state_coordinates(geolocation: DataFrame) -> DataFrame:
     """Mean latitude and longitude per ``geolocation_state`` (exact text), all rows, 4 decimals."""
     lat = F.col("geolocation_lat").try_cast("decimal(30,17)")

@@ -1077,7 +1077,109 @@ FROM g
 """
 
 # Query name -> reference SQL.
+CUSTOMER_RFM_SCORES = _star(
+    """
+, p AS (
+  SELECT customer_unique_id, max(purchase_date) AS last_day, count(DISTINCT order_id) AS orders_count,
+         sum(price) AS revenue
+  FROM delivered GROUP BY customer_sk, customer_unique_id),
+r AS (
+  SELECT *, date_diff('day', last_day, (SELECT max(last_day) FROM p)) AS days, count(*) OVER () AS n,
+         rank() OVER (ORDER BY last_day) - 1 AS w_recency,
+         rank() OVER (ORDER BY orders_count) - 1 AS w_frequency,
+         rank() OVER (ORDER BY revenue) - 1 AS w_monetary
+  FROM p)
+SELECT customer_unique_id, CAST(days AS INTEGER) AS recency_days, CAST(orders_count AS BIGINT) AS orders_count,
+       CAST(revenue AS DECIMAL(20,2)) AS revenue, CAST(1 + 5 * w_recency // n AS INTEGER) AS recency_score,
+       CAST(1 + 5 * w_frequency // n AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * w_monetary // n AS INTEGER) AS monetary_score
+FROM r
+"""
+)
+
+CUSTOMER_ADDRESS_HISTORY = f"""
+WITH j AS (
+  SELECT c.customer_unique_id AS u, {_zip('c.customer_zip_code_prefix')} AS zip, c.customer_city AS city,
+         c.customer_state AS state, o.order_id, CAST(o.order_purchase_timestamp AS TIMESTAMP) AS bought_at
+  FROM customers c JOIN order_headers o ON c.customer_id = o.customer_id
+  WHERE c.customer_unique_id <> '' AND o.order_purchase_timestamp <> ''),
+k AS (SELECT *, row_number() OVER (PARTITION BY u ORDER BY bought_at, order_id, zip NULLS FIRST, city NULLS FIRST,
+                                   state NULLS FIRST) AS i FROM j),
+starts AS (
+  SELECT b.*, row_number() OVER (PARTITION BY b.u ORDER BY b.i) AS period_no, lead(b.i) OVER (PARTITION BY b.u ORDER BY b.i) AS next_i,
+         lead(b.bought_at) OVER (PARTITION BY b.u ORDER BY b.i) AS valid_to
+  FROM k b LEFT JOIN k a ON a.u = b.u AND a.i = b.i - 1
+  WHERE a.u IS NULL OR a.zip IS DISTINCT FROM b.zip)
+SELECT s.u AS customer_unique_id, CAST(s.period_no AS INTEGER) AS period_no, s.zip AS zip_prefix,
+       s.city AS customer_city, s.state AS customer_state, s.bought_at AS valid_from, s.valid_to,
+       CAST(coalesce(s.next_i, (SELECT max(i) + 1 FROM k WHERE k.u = s.u)) - s.i AS BIGINT) AS orders_count
+FROM starts s
+"""
+
+DAILY_OPEN_ORDERS = """
+WITH o AS (
+  SELECT coalesce(order_status, '') AS status,
+         CAST(CAST(NULLIF(order_purchase_timestamp, '') AS TIMESTAMP) AS DATE) AS p,
+         CAST(CAST(NULLIF(order_approved_at, '') AS TIMESTAMP) AS DATE) AS a,
+         CAST(CAST(NULLIF(order_delivered_carrier_date, '') AS TIMESTAMP) AS DATE) AS c,
+         CAST(CAST(NULLIF(order_delivered_customer_date, '') AS TIMESTAMP) AS DATE) AS d,
+         CAST(CAST(NULLIF(order_estimated_delivery_date, '') AS TIMESTAMP) AS DATE) AS e
+  FROM order_headers),
+k AS (SELECT * FROM o WHERE p IS NOT NULL AND status NOT IN ('canceled', 'unavailable')
+                        AND NOT (status = 'delivered' AND d IS NULL)),
+days AS (SELECT CAST(g AS DATE) AS day FROM (SELECT min(p) AS lo, max(p) AS hi FROM k) s,
+                generate_series(s.lo, s.hi, INTERVAL 1 DAY) AS t(g)),
+s AS (
+  SELECT day, CASE WHEN d <= day THEN 'closed' WHEN c <= day THEN 'c' WHEN a <= day THEN 'a' ELSE 'p' END AS step, e
+  FROM days LEFT JOIN k ON p <= day)
+SELECT day, count(*) FILTER (WHERE step = 'p') AS awaiting_approval, count(*) FILTER (WHERE step = 'a') AS awaiting_carrier,
+       count(*) FILTER (WHERE step = 'c') AS in_transit, count(*) FILTER (WHERE step <> 'closed' AND e < day) AS overdue
+FROM s GROUP BY day
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = _star(
+    """
+, b AS (SELECT DISTINCT order_id, product_id FROM delivered),
+n AS (SELECT product_id, count(*) AS c FROM b GROUP BY 1),
+t AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS c
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT t.a AS product_a, t.b AS product_b, t.c AS orders_together, na.c AS orders_a, nb.c AS orders_b,
+       CAST(t.c AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (na.c * nb.c) AS lift
+FROM t JOIN n na ON na.product_id = t.a JOIN n nb ON nb.product_id = t.b
+"""
+)
+
+REVIEW_WORDS_BY_SCORE = f"""
+WITH r AS (SELECT row_number() OVER () AS id, * FROM (
+             SELECT DISTINCT * FROM order_reviews WHERE review_score IN ('1', '2', '3', '4', '5'))),
+w AS (SELECT DISTINCT id, CAST(review_score AS INTEGER) AS score,
+             lower(unnest(regexp_extract_all(concat_ws(' ', review_comment_title, review_comment_message),
+                                             '[\\p{{L}}\\p{{M}}]+'))) AS word
+      FROM r),
+g AS (SELECT word, count(*) AS n, count(*) FILTER (WHERE score <= 2) AS low, sum(score) AS total FROM w GROUP BY word)
+SELECT word, n AS reviews, low AS low_reviews, {ratio('total', 'n', 2, 1, 'DECIMAL(10,2)')} AS avg_score FROM g
+"""
+
+SALES_CUBE = _star(
+    """
+, l AS (
+  SELECT CAST(year(purchase_date) AS SMALLINT) AS year, coalesce(customer_state, 'unknown') AS customer_state, category,
+         coalesce(payment_type, 'unknown') AS payment_type, price, freight_value, order_id, customer_sk
+  FROM categorized)
+SELECT year, customer_state, category, payment_type, CAST(sum(price) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(freight_value) AS DECIMAL(20,2)) AS freight_value, count(*) AS items_sold,
+       count(DISTINCT order_id) AS orders_count, count(DISTINCT customer_sk) AS customers
+FROM l GROUP BY CUBE (year, customer_state, category, payment_type) HAVING count(*) > 0
+"""
+)
+
 ORACLE_SQL: dict[str, str] = {
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES,
+    "customer_address_history": CUSTOMER_ADDRESS_HISTORY,
+    "daily_open_orders": DAILY_OPEN_ORDERS,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+    "review_words_by_score": REVIEW_WORDS_BY_SCORE,
+    "sales_cube": SALES_CUBE,
     "monthly_revenue_yoy": MONTHLY_REVENUE_YOY,
     "monthly_revenue": MONTHLY_REVENUE,
     "previous_period_lag": PREVIOUS_PERIOD_LAG,

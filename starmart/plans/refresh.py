@@ -7,16 +7,20 @@ tables, and a failure leaves the previously published sets current.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import reconcile
 from starmart.plans import reports
-from starmart.plans.warehouse import Warehouse, build_warehouse
+from starmart.plans.warehouse import Warehouse, build_warehouse, published_warehouse
 from starmart.sources.landing import stage_raw_files, staged_tables
 from starmart.sources.store import publish_set
 
+_log = logging.getLogger(__name__)
+
 STEPS = [
     "stage_raw_files",
     "build_warehouse",
@@ -28,7 +32,7 @@ STEPS = [
 
 @dataclass
 class RefreshLayout:
-    """Folders of one refresh root: staged set, warehouse set and report set."""
+    """Folders of one refresh root: staged set, warehouse set, and a set per reconciliation or report."""
 
     root: str
 
@@ -40,67 +44,54 @@ class RefreshLayout:
     def warehouse(self) -> str:
         return f"{self.root.rstrip('/')}/warehouse"
 
-    @property
-    def reports(self) -> str:
-        return f"{self.root.rstrip('/')}/reports"
+    def result(self, step: str) -> str:
+        """Where the reconciliation or a report is published."""
+        return f"{self.root.rstrip('/')}/reports/{step}"
 
 
 def full_refresh(spark: SparkSession, csv_dir: str, root: str) -> DataFrame:
-    """Run the five steps; return ``step, status, rows`` (rows returned by each step)."""
-    layout = RefreshLayout(root)
-    results: list[tuple[str, str, int | None]] = []
-    failed = False
-
-    def run(step: str, fn) -> object:
-        nonlocal failed
-        if failed:
-            results.append((step, "skipped", None))
-            return None
-        try:
-            value, rows = fn()
-        except Exception:
-            failed = True
-            results.append((step, "failed", None))
-            return None
-        results.append((step, "ok", rows))
-        return value
+    """Run the five steps; return ``step, status, rows`` (rows returned by each step).
 
-    def stage():
-        published = stage_raw_files(spark, csv_dir, layout.staging)
-        return published, len(published.row_counts)
+    The reconciliation and each report are stored as table sets of their own.  The cause of a
+    failed step is logged.
+    """
+    layout = RefreshLayout(root)
 
-    run("stage_raw_files", stage)
+    def stage() -> int:
+        return len(stage_raw_files(spark, csv_dir, layout.staging).row_counts)
 
-    def build():
-        staging = staged_tables(spark, layout.staging)
-        result = build_warehouse(spark, staging, layout.warehouse)
+    def build() -> int:
+        result = build_warehouse(spark, staged_tables(spark, layout.staging), layout.warehouse)
         if not result.ok:
             raise RuntimeError(f"audits failed: {result.violations}")
-        return (staging, Warehouse.from_published(result.published)), len(result.published.row_counts)
-
-    built = run("build_warehouse", build)
-
-    def reconciliation():
-        staging, wh = built
-        return None, reconcile(staging["order_items"], wh.fact_order_items).count()
-
-    run("load_reconciliation", reconciliation)
-
-    report_names = ["monthly_revenue_yoy", "top_sellers_per_state"]
-    if failed:
-        results.extend((name, "skipped", None) for name in report_names)
-    else:
-        _, wh = built
+        return len(result.published.row_counts)
+
+    def stored(name: str, result: DataFrame) -> int:
+        return publish_set(spark, layout.result(name), {name: result}).row_counts[name]
+
+    def reconciliation() -> int:
+        lines = staged_tables(spark, layout.staging)["order_items"]
+        loaded = published_warehouse(spark, layout.warehouse).fact_order_items
+        return stored("load_reconciliation", reconcile(lines, loaded))
+
+    def report(plan: Callable[[Warehouse], DataFrame]) -> int:
+        return stored(plan.__name__, plan(published_warehouse(spark, layout.warehouse)))
+
+    steps = [
+        stage,
+        build,
+        reconciliation,
+        lambda: report(reports.monthly_revenue_yoy),
+        lambda: report(reports.top_sellers_per_state),
+    ]
+    results: list[tuple[str, str, int | None]] = []
+    for name, step in zip(STEPS, steps, strict=True):
+        if results and results[-1][1] != "ok":
+            results.append((name, "skipped", None))
+            continue
         try:
-            published = publish_set(
-                spark,
-                layout.reports,
-                {
-                    "monthly_revenue_yoy": reports.monthly_revenue_yoy(wh),
-                    "top_sellers_per_state": reports.top_sellers_per_state(wh),
-                },
-            )
-            results.extend((name, "ok", published.row_counts[name]) for name in report_names)
+            results.append((name, "ok", step()))
         except Exception:
-            results.extend([(report_names[0], "failed", None), (report_names[1], "skipped", None)])
+            _log.exception("refresh step %s failed", name)
+            results.append((name, "failed", None))
     return spark.createDataFrame(results, "step string, status string, rows bigint")

@@ -29,7 +29,7 @@ from starmart.plans.quality import (
 from starmart.schemas import CALENDAR_END, CALENDAR_START, WAREHOUSE
 from starmart.session import run_concurrently
 from starmart.sources.staging import Staging
-from starmart.sources.store import PublishedSet, open_current, publish_set, unfinished_runs
+from starmart.sources.store import PublishedSet, begin_run, open_current, publish_set, unfinished_runs
 
 TABLE_NAMES = [t.name for t in WAREHOUSE]
 
@@ -177,6 +177,7 @@ def build_warehouse(
     is published and the previous set stays current.  Surrogate keys restart at 1 each build.
     """
     unfinished = unfinished_runs(spark, target)
+    run_id = begin_run(spark, target)  # a stop at any later point leaves this trace
 
     def build() -> Warehouse | Exception:
         try:
@@ -208,7 +209,7 @@ def build_warehouse(
 
     flags = [c for c in tables["fact_order_items"].columns if c.startswith("_bad_")]
     tables["fact_order_items"] = tables["fact_order_items"].drop(*flags)
-    published = publish_set(spark, target, tables, write=_writer_for, on_written=on_written)
+    published = publish_set(spark, target, tables, write=_writer_for, on_written=on_written, run_id=run_id)
     return BuildResult(True, published.counts_frame(), audits, published, unfinished)
 
 

@@ -109,6 +109,13 @@ def open_current(spark: SparkSession, root: str) -> PublishedSet | None:
     return PublishedSet(spark, root, run_id, counts)
 
 
+def begin_run(spark: SparkSession, root: str) -> str:
+    """Record that a run starts; until it commits it counts as unfinished.  Returns its id."""
+    run_id = new_run_id()
+    _record(spark, root, "begins", run_id, {})
+    return run_id
+
+
 def publish_set(
     spark: SparkSession,
     root: str,
@@ -121,10 +128,10 @@ def publish_set(
 
     ``write(df, path)`` stores one table (Parquet overwrite by default).  ``on_written(name)`` is
     called after each table is stored, e.g. to report progress.  If anything fails before the
-    commit record is written, the previously committed set stays current.
+    commit record is written, the previously committed set stays current.  ``run_id`` names a run
+    that ``begin_run`` started; without it a new one starts here.
     """
-    run_id = run_id or new_run_id()
-    _record(spark, root, "begins", run_id, {})
+    run_id = run_id or begin_run(spark, root)
     write = write or (lambda df, path: df.write.mode("overwrite").parquet(path))
 
     def store(name: str, df: DataFrame) -> int:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import pytest
 
 from starmart.schemas import STAGING_TABLES, staging_schema
 from starmart.sources.landing import stage_raw_files, staged_tables
 from starmart.sources.staging import write_raw_csv
-from starmart.sources.store import committed_runs
+from starmart.sources.store import committed_runs, load_table, open_current
 
 # Made-up review texts for the test: commas, doubled quotes, LF and CR LF line breaks, emoji,
 # accents, a trailing backslash, padding, and NULL next to ''.
@@ -58,15 +59,15 @@ def test_ragged_row_fails_the_run(spark, scratch_dir):
     assert len(committed_runs(spark, target)) == 1
 
 
-def test_full_refresh_runs_steps_in_order(spark, scratch_dir):
+def test_full_refresh_runs_steps_in_order(spark, scratch_dir, monkeypatch):
     from golden import golden_staging
-    from starmart.plans.refresh import full_refresh
+    from starmart.plans import refresh
 
     csv_dir = f"{scratch_dir}/csv"
     staging = golden_staging(spark)
     for t in STAGING_TABLES:
         write_raw_csv(staging[t], f"{csv_dir}/{t}.csv")
-    steps = [tuple(r) for r in full_refresh(spark, csv_dir, f"{scratch_dir}/root").collect()]
+    steps = [tuple(r) for r in refresh.full_refresh(spark, csv_dir, f"{scratch_dir}/root").collect()]
     assert steps == [
         ("stage_raw_files", "ok", 9),
         ("build_warehouse", "ok", 7),
@@ -74,6 +75,29 @@ def test_full_refresh_runs_steps_in_order(spark, scratch_dir):
         ("monthly_revenue_yoy", "ok", 4),
         ("top_sellers_per_state", "ok", 3),
     ]
+    layout = refresh.RefreshLayout(f"{scratch_dir}/root")
+    kept = load_table(spark, layout.result("load_reconciliation"), "load_reconciliation").first()
+    assert kept.staging_rows == staging["order_items"].count()
+
+    # Fail each step in turn, on the tables just loaded.
+    def fail(*_):
+        raise RuntimeError("stopped by the test")
+
+    loaded = SimpleNamespace(ok=True, published=open_current(spark, layout.warehouse))
+    monkeypatch.setattr(refresh, "stage_raw_files", lambda *_: open_current(spark, layout.staging))
+    monkeypatch.setattr(refresh, "build_warehouse", lambda *_: loaded)
+    steps_by_function = [
+        (refresh, "stage_raw_files"),
+        (refresh, "build_warehouse"),
+        (refresh, "reconcile"),
+        (refresh.reports, "monthly_revenue_yoy"),
+        (refresh.reports, "top_sellers_per_state"),
+    ]
+    for place, (module, name) in enumerate(steps_by_function):
+        with monkeypatch.context() as patch:
+            patch.setattr(module, name, fail)
+            status = [r.status for r in refresh.full_refresh(spark, csv_dir, layout.root).collect()]
+        assert status == ["ok"] * place + ["failed"] + ["skipped"] * (4 - place)
 
 
 def test_full_refresh_stops_after_a_failed_step(spark, scratch_dir):

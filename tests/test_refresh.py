@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from golden import golden_staging
 from oracle import diff
+from starmart.plans import warehouse
 from starmart.plans.incremental import merge_batch, natural_fact
 from starmart.plans.warehouse import build_star, build_warehouse, published_warehouse
 from starmart.sources.layout import write_clustered
@@ -49,6 +50,23 @@ def test_stopped_refresh_is_invisible_and_rerun_completes(spark, scratch_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_refresh_stopped_while_building_leaves_a_trace(spark, scratch_dir, monkeypatch):
+    staging, target = golden_staging(spark), f"{scratch_dir}/warehouse"
+
+    def stop(*_, **__):
+        raise Stop("build")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "build_star", stop)
+        with pytest.raises(Stop):
+            build_warehouse(spark, staging, target)
+    stopped = unfinished_runs(spark, target)
+    assert len(stopped) == 1 and not committed_runs(spark, target)
+    again = build_warehouse(spark, staging, target)
+    assert again.ok and again.unfinished_before == stopped
+    assert unfinished_runs(spark, target) == stopped
+
+
 def _split(staging, cutoff="2018-01-01"):
     orders = staging["order_headers"]
     ts = F.col("order_purchase_timestamp")

@@ -103,6 +103,20 @@ def alike(a: bytes, b: bytes, similarity: float) -> bool:
     return len(x & y) >= similarity * len(x | y)
 
 
+def _first_alike(
+    mine: set[int], kept: dict[bytes, tuple[int, int, int, int]], similarity: float
+) -> tuple[int, int, int, int] | None:
+    """The first kept paragraph similar to ``mine``; each is kept with its number of shingles."""
+    n = len(mine)
+    for known, place in kept.items():
+        size = place[3]
+        if min(n, size) >= similarity * max(n, size):
+            common = len(mine.intersection(memoryview(known).cast("I")))
+            if common >= similarity * (n + size - common):
+                return place
+    return None
+
+
 def _paragraph_links(
     docs: DataFrame, id_col: str, text_col: str, similarity: float, recall: float
 ) -> DataFrame:
@@ -131,7 +145,7 @@ def _paragraph_links(
                 )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, kept = None, []
+        at, kept = None, {}
         for batch in batches:
             linked = batch.column("other_doc").is_valid().to_numpy(zero_copy_only=False)
             yield batch.filter(pa.array(linked)).select(_EDGE.names)
@@ -148,13 +162,15 @@ def _paragraph_links(
             edges = []
             for key, doc, start, end, shingles in zip(*columns, strict=True):
                 if key != at:
-                    at, kept = key, []
-                for other, known in kept:
-                    if alike(shingles, known, similarity):
-                        edges.append((doc, start, end, *other))
-                        break
+                    at, kept = key, {}
+                other = kept.get(shingles)
+                if other is None:
+                    mine = set(memoryview(shingles).cast("I"))
+                    other = _first_alike(mine, kept, similarity)
+                if other is None:
+                    kept[shingles] = (doc, start, end, len(mine))
                 else:
-                    kept.append(((doc, start, end), shingles))
+                    edges.append((doc, start, end, *other[:3]))
             if edges:
                 arrays = [pa.array(c, pa.int64()) for c in zip(*edges, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, schema=_EDGE)

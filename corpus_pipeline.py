@@ -20,8 +20,13 @@ from starmart.llm.simhash import near_duplicate_classes
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Remove documents in which no language can be recognised (null texts, texts without letters)."""
+    """Remove documents in which no language can be recognised (null texts, texts without letters).
+
+    Without any labelled document there is nothing to learn, and every text with a letter stays.
+    """
     model = language.train(docs, F.lit(True))
+    if not model.within:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language.identify(docs, model)
     return judged.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from starmart.llm import language
 from starmart.llm.bpe_stream import WordBpe, bpe_round_trip
 from starmart.llm.chat import format_conversations, learned_text, parse_conversation
@@ -111,6 +112,13 @@ def test_held_out_languages(spark):
     assert {r.lang_pred for r in language.identify(docs, empty).collect()} == {"und"}
 
 
+def test_documents_without_any_label_stay(spark):
+    rows = [(1, "Some words"), (2, "слово"), (3, "12 -- 34"), (4, ""), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    kept = keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2}
+
+
 @pytest.mark.parametrize("block_rows", [40, 8192])
 def test_top_products_equal_brute_force(spark, block_rows):
     pick = np.random.default_rng(2)

@@ -99,8 +99,10 @@ RULES = (
 )
 
 _WORDS = re.compile(r"[^\W_]+(?:[.\-+][^\W_]+)*")
-# Every known sentence holds one of these; texts without them are passed over quickly.
-_ANCHORS = re.compile(r"licen[sc]e|cc by|cc0|permi(?:t|ss)|copyright|redistribut|rights", re.I)
+# Every piece of a known sentence holds one of these; texts without them are passed over quickly.
+_ANCHORS = re.compile(
+    r"licen[sc]e|cc by|cc0|permi(?:t|ss)|copyright|redistribut|rights|free\W+software|2\.0", re.I
+)
 _SENTENCE_END = re.compile(r"[.;:!?]+[\"')\]]*(?=\s|$)|\n\s*\n")
 
 
@@ -109,7 +111,16 @@ def normalise(sentence: str) -> str:
     return " ".join(_WORDS.findall(sentence.lower()))
 
 
-_KNOWN = {normalise(sentence): name for name, sentence in SENTENCES.items()}
+def _pieces(sentence: str) -> tuple[str, ...]:
+    """The normalised pieces that the sentence ends found in a text leave of a known sentence."""
+    ends = [m.end() for m in _SENTENCE_END.finditer(sentence)]
+    cut = (sentence[a:b] for a, b in zip([0, *ends], [*ends, len(sentence)], strict=True))
+    return tuple(piece for piece in map(normalise, cut) if piece)
+
+
+_KNOWN = {_pieces(sentence): name for name, sentence in SENTENCES.items()}
+_LONGEST = max(map(len, _KNOWN))
+_PIECES = {piece for pieces in _KNOWN for piece in pieces}
 _BY_FIRST = {
     first: sorted((rule for rule in RULES if rule[0][0] == first), key=lambda r: -len(r[0]))
     for first in {rule[0][0] for rule in RULES}
@@ -124,31 +135,52 @@ class Found(NamedTuple):
     end: int
 
 
-def known_sentences(text: str) -> list[tuple[str, int, int]]:
-    """Identifiers of the known licence sentences in text order, with their places.
+def _known_pieces(text: str) -> list[tuple[str, int, int]]:
+    """Pieces of known licence sentences in text order, with their places.
 
-    A sentence starts after the previous one or at the start of a line, and may run over several
-    lines, as notices in source files do.  A line may also be a sentence without a full stop.
+    A piece starts after the previous sentence end or at the start of a line, and may run over
+    several lines, as notices in source files do.  A line may also be a piece without a full stop.
     """
     found, at = [], 0
-    if not _ANCHORS.search(text):
-        return found
     ends = [m.end() for m in _SENTENCE_END.finditer(text)]
     for end in [*ends, len(text)]:
         sentence = text[at:end]
         if _ANCHORS.search(sentence):
             starts = [0, *(m.end() for m in re.finditer("\n", sentence))]
             for start, after in zip(starts, [*starts[1:], len(sentence)], strict=True):
-                whole = _KNOWN.get(normalise(sentence[start:]))
-                name = whole or _KNOWN.get(normalise(sentence[start:after]))
-                if name:
-                    found.append((name, at + start, end if whole else at + after))
-                if whole:
+                if (whole := normalise(sentence[start:])) in _PIECES:
+                    found.append((whole, at + start, end))
                     break
+                if (line := normalise(sentence[start:after])) in _PIECES:
+                    found.append((line, at + start, at + after))
         at = end
     return found
 
 
+def known_sentences(text: str) -> list[tuple[str, int, int]]:
+    """Identifiers of the known licence sentences in text order, with their places.
+
+    Some known sentences hold marks that end a sentence, as in "free software; you can"; their
+    pieces must follow one another without anything between.
+    """
+    found, at = [], 0
+    if not _ANCHORS.search(text):
+        return found
+    pieces = _known_pieces(text)
+    while at < len(pieces):
+        run = 1
+        while run < _LONGEST and at + run < len(pieces) and (
+            pieces[at + run - 1][2] == pieces[at + run][1]
+        ):
+            run += 1
+        while run and not (name := _KNOWN.get(tuple(p[0] for p in pieces[at : at + run]))):
+            run -= 1
+        if run:
+            found.append((name, pieces[at][1], pieces[at + run - 1][2]))
+        at += run or 1
+    return found
+
+
 def find_licenses(text: str | None) -> list[Found]:
     """Licences that a text states, in order; a null text states none."""
     sentences = known_sentences(text or "")

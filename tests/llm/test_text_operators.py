@@ -15,7 +15,7 @@ from starmart.llm import language
 from starmart.llm.bpe_stream import WordBpe, bpe_round_trip
 from starmart.llm.chat import format_conversations, learned_text, parse_conversation
 from starmart.llm.html_pages import extract_pages
-from starmart.llm.licenses import find_licenses, scan_licenses
+from starmart.llm.licenses import RULES, SENTENCES, find_licenses, known_sentences, scan_licenses
 from starmart.llm.merkle import changed_paragraphs, likeness, with_fingerprint
 from starmart.llm.vector_search import top_inner_products
 
@@ -91,6 +91,19 @@ def test_licenses(spark):
     assert scan_licenses(docs).count() == 4 and scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_every_known_licence_sentence_is_found():
+    for name, sentence in SENTENCES.items():
+        text = f"Some program.\n{sentence}\n\nMore text."
+        assert [(n, text[a:b].strip()) for n, a, b in known_sentences(text)] == [(name, sentence)]
+    for names, license_name in RULES:
+        notice = "\n\n".join(SENTENCES[name] for name in names)
+        assert [f.license for f in find_licenses(notice)] == [license_name]
+    header = "# " + SENTENCES["gpl-2-redistribute"].replace("and/or", "and/or\n#").replace("free ", "free\n# ")
+    assert [f.license for f in find_licenses(header)] == ["GPL-2.0-or-later"]
+    parted = SENTENCES["mpl-2.0-notice"].replace("v. 2.0.", "v. 1.1. This is release\n2.0.")
+    assert not find_licenses(parted)
+
+
 def test_held_out_languages(spark):
     common = {  # frequent words, strung together at random
         "en": "the of and to in is that it was for on with as are they be this have from",

@@ -1,62 +1,47 @@
-"""Passages that repeat across documents, found by banded MinHash over content-defined paragraphs.
+"""Passages that repeat across documents, found by shared runs of words.
 
-Line breaks say little about copied passages, which often start and end inside a line.  So a
-paragraph here runs from one boundary word to the next, and a word is a boundary if the hash of it
-and its successor is the smallest within ``REACH`` words on both sides.  Copies have the same
-boundaries wherever they stand, except near their ends.
+Line breaks say little about copied passages, which often start and end inside a line, so texts are
+compared word by word.  This takes two steps.  First, of every ``WINDOW`` neighbouring runs of
+``SEED`` words the one of the smallest hash is a seed.  Two texts with ``LEAST`` words in a row in
+common have a seed in common, wherever the words stand.  Then, around the shared seeds, every run of
+``SHINGLE`` words is looked up in the documents of smaller ids, which gives the passages' exact ends.
 
-Each paragraph gets one MinHash value of its five-word shingles per band.  Paragraphs that collide
-in a band are compared exactly, and those of enough Jaccard similarity are linked.  In each
-connected component, the document with the smallest id keeps the passage.
+Passages of which single words were changed are runs with small gaps.  They are joined as long as
+the whole is similar enough to its copy.  Such a near copy always has ``LEAST`` words in a row
+unchanged somewhere, unless it is hardly longer than that or the similarity asked for is below 0.8.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Decimal
-from math import ceil, log
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.components import connected_components
 from starmart.llm.scratch import Scratch
 
-REACH = 6  # paragraphs have more than this many words, and about twice as many on average
+LEAST = 20  # words in a row that make a passage
+SEED = 10
+WINDOW = LEAST - SEED + 1
 SHINGLE = 5
-_PLACES = Decimal(10**10)  # more than the bytes of any text
+_ROWS = 200_000  # of one batch sent on
 
 _FOLD = np.arange(256, dtype=np.uint64)
 _FOLD[65:91] += 32  # A-Z to a-z
 _FOLD[:33] = 0
-_RANDOM = np.random.default_rng(20).integers(1, 2**63, 4096 + 64, dtype=np.uint64) * 2 + 1
-_BY_PLACE, _BY_WORD, _BY_BAND = _RANDOM[:4096], _RANDOM[4096:4112], _RANDOM[4112:]
+_RANDOM = np.random.default_rng(20).integers(1, 2**63, 4096 + 16, dtype=np.uint64) * 2 + 1
+_BY_PLACE, _BY_WORD = _RANDOM[:4096], _RANDOM[4096:]
 
-_ROW = pa.schema(
+_SEEDS = pa.schema([("seed", pa.int64()), ("doc", pa.int64()), ("word", pa.int32())])
+_SHINGLES = pa.schema(
     [
-        ("key", pa.int64()), ("doc", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
-        ("other_doc", pa.int64()), ("other_start", pa.int64()), ("other_end", pa.int64()),
-        ("shingles", pa.binary()),
+        ("shingle", pa.int64()), ("doc", pa.int64()), ("word", pa.int32()),
+        ("first", pa.int32()), ("start", pa.int32()), ("end", pa.int32()),
     ]
 )
-_EDGE = pa.schema([f for f in _ROW if f.name not in ("key", "shingles")])
-
-
-def bands_needed(similarity: float, recall: float) -> int:
-    """Bands of one MinHash value each that find a similar pair with at least this probability."""
-    return max(1, ceil(log(1 - recall) / log(1 - similarity))) if similarity < 1 else 1
-
-
-class Paragraphs(NamedTuple):
-    """Byte ranges in a text, a MinHash value per band (columns) and the shingles of each."""
-
-    starts: np.ndarray
-    ends: np.ndarray
-    keys: np.ndarray
-    shingles: list[bytes]
+_PASSAGES = pa.schema([(c, pa.int64()) for c in ("doc", "start", "end", "kept_in")])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -64,196 +49,242 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def paragraphs(text: str | None, bands: int) -> Paragraphs | None:
-    """The paragraphs of a whole text; None if it is too short to have one."""
+def _words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, and where the words start in the UTF-8 text, with the text's end."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
     letters = data > 32
     starts = np.flatnonzero(letters & ~np.concatenate(([False], letters[:-1])))
-    n = len(starts)
-    if n < 3 * REACH + 2:
-        return None
+    places = np.append(starts, len(data))
+    if not len(starts):
+        return np.zeros(0, np.uint64), places
     # A word's hash: its bytes, each times a number that depends on the place in the word.
     word = np.cumsum(np.bincount(starts, minlength=len(data))) - 1
     place = np.arange(len(data)) - starts[np.maximum(word, 0)]
     weighed = _FOLD[data] * _BY_PLACE[place & 4095]
-    words = _mixed(np.add.reduceat(weighed, starts))
-    grams = _mixed(sum(words[i : n - SHINGLE + 1 + i] * _BY_WORD[i] for i in range(SHINGLE)))
-    pairs = _mixed(words[:-1] * _BY_WORD[5] + words[1:] * _BY_WORD[6])
-    near = np.lib.stride_tricks.sliding_window_view(pairs, REACH)
-    before, after = near[: -REACH - 1].min(axis=1), near[REACH + 1 :].min(axis=1)
-    middle = pairs[REACH:-REACH]
-    bounds = np.flatnonzero((middle < before) & (middle < after)) + REACH
-    if len(bounds) < 2:
-        return None
-    first, last = bounds[:-1], bounds[1:] - SHINGLE + 1
-    cuts = np.stack([first, last], axis=1).ravel()
-    keys = np.stack(
-        [np.minimum.reduceat(_mixed(grams * _BY_BAND[b]), cuts)[::2] for b in range(bands)], axis=1
-    )
-    short = (grams >> np.uint64(32)).astype("<u4")
-    pieces = [short[a:b].tobytes() for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-    return Paragraphs(starts[first], starts[bounds[1:]], keys.view(np.int64), pieces)
-
-
-def alike(a: bytes, b: bytes, similarity: float) -> bool:
-    """Whether two paragraphs' sets of shingles have at least this Jaccard similarity."""
-    if a == b:
-        return True
-    x, y = set(memoryview(a).cast("I")), set(memoryview(b).cast("I"))
-    return len(x & y) >= similarity * len(x | y)
-
-
-def _first_alike(
-    mine: set[int], kept: dict[bytes, tuple[int, int, int, int]], similarity: float
-) -> tuple[int, int, int, int] | None:
-    """The first kept paragraph similar to ``mine``; each is kept with its number of shingles."""
-    n = len(mine)
-    for known, place in kept.items():
-        size = place[3]
-        if min(n, size) >= similarity * max(n, size):
-            common = len(mine.intersection(memoryview(known).cast("I")))
-            if common >= similarity * (n + size - common):
-                return place
-    return None
-
-
-def _paragraph_links(
-    docs: DataFrame, id_col: str, text_col: str, similarity: float, recall: float
-) -> DataFrame:
-    """Pairs of similar paragraphs that connect all paragraphs similar to one another.
+    return _mixed(np.add.reduceat(weighed, starts)), places
 
-    Paragraphs that collide within a batch are linked at once, and only one of them travels on, so
-    a passage that fills the corpus reaches the shuffle once per batch, not once per document.
-    """
-    bands = bands_needed(similarity, recall)
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of so many words."""
+    n = max(0, len(words) - length + 1)
+    return _mixed(sum(words[i : n + i] * _BY_WORD[i] for i in range(length)))
+
+
+def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the seeds of a text of at least ``LEAST`` words."""
+    runs = _runs(words, SEED)
+    least = np.lib.stride_tricks.sliding_window_view(runs, WINDOW).argmin(axis=1)
+    at = np.unique(least + np.arange(len(least)))
+    return runs[at], at
+
+
+def _around(seeds: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` places may belong to a passage that holds some of the shared seeds.
+
+    Words between the changes of a near copy may have no seed.  They are fewer than those with
+    seeds beside them, or the copy would not be similar enough.
+    """
+    seeds = np.unique(seeds)
+    new = np.flatnonzero(np.diff(seeds) > 2 * LEAST) + 1
+    first, last = seeds[np.append(0, new)], seeds[np.append(new, len(seeds)) - 1]
+    reach = last - first + SEED + 2 * LEAST
+    edges = np.zeros(n + 1, np.int64)
+    np.add.at(edges, np.clip(first - reach, 0, n), 1)
+    np.add.at(edges, np.clip(last + reach, 0, n), -1)
+    return np.flatnonzero(np.cumsum(edges[:-1]) > 0)
+
+
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Join tuples of equally long columns to batches of a useful size."""
+    held, size = [], 0
+
+    def joined() -> pa.RecordBatch:
+        columns = (np.concatenate(c) for c in zip(*held, strict=True))
+        arrays = [pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, schema)]
+        return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+    for row in rows:
+        held.append(row)
+        size += len(row[0])
+        if size >= _ROWS:
+            yield joined()
+            held, size = [], 0
+    if held:
+        yield joined()
+
+
+def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple]:
         for batch in batches:
-            docs, found = [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                if doc is not None and (p := paragraphs(text.as_py(), bands)):
-                    docs.append(np.full(len(p.starts), doc))
-                    found.append(p)
-            if found:
-                yield from _within_batch(
-                    np.concatenate(docs),
-                    Paragraphs(
-                        *(np.concatenate([p[i] for p in found]) for i in range(3)),
-                        [s for p in found for s in p.shingles],
-                    ),
-                    similarity,
-                )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, kept = None, {}
-        for batch in batches:
-            linked = batch.column("other_doc").is_valid().to_numpy(zero_copy_only=False)
-            yield batch.filter(pa.array(linked)).select(_EDGE.names)
-            rows = batch.filter(pa.array(~linked))
-            keys = rows.column("key").to_numpy()
-            if not len(keys):
-                continue
-            same = np.concatenate(([keys[0] == at], keys[1:] == keys[:-1], [True]))
-            picked = np.flatnonzero(same[:-1] | same[1:])
-            chosen = rows.take(pa.array(picked))
-            columns = [
-                chosen.column(c).to_pylist() for c in ("key", "doc", "start", "end", "shingles")
-            ]
-            edges = []
-            for key, doc, start, end, shingles in zip(*columns, strict=True):
-                if key != at:
-                    at, kept = key, {}
-                other = kept.get(shingles)
-                if other is None:
-                    mine = set(memoryview(shingles).cast("I"))
-                    other = _first_alike(mine, kept, similarity)
-                if other is None:
-                    kept[shingles] = (doc, start, end, len(mine))
-                else:
-                    edges.append((doc, start, end, *other[:3]))
-            if edges:
-                arrays = [pa.array(c, pa.int64()) for c in zip(*edges, strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, schema=_EDGE)
+                words, _ = _words(text.as_py())
+                if len(words) >= LEAST:
+                    hashes, at = _seeds(words)
+                    yield hashes.view(np.int64), np.full(len(at), doc), at
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    spread = rows.mapInArrow(
-        describe,
-        "key long, doc long, start long, end long, other_doc long, other_start long, "
-        "other_end long, shingles binary",
-    )
-    ordered = spread.repartition("key").sortWithinPartitions("key", "doc", "start")
-    return ordered.mapInArrow(
-        compare,
-        "doc long, start long, end long, other_doc long, other_start long, other_end long",
-    )
+    return _batches(rows(), _SEEDS)
 
 
-def _within_batch(
-    docs: np.ndarray, found: Paragraphs, similarity: float
-) -> Iterator[pa.RecordBatch]:
-    shingles = np.array(found.shingles, dtype=object)
-    for band in range(found.keys.shape[1]):
-        keys = found.keys[:, band].copy()
-        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        other = first[which]
-        linked = other != np.arange(len(keys))
-        for i in np.flatnonzero(linked):
-            linked[i] = alike(shingles[i], shingles[other[i]], similarity)
-        # A link only passes through the shuffle; its own place spreads it over the partitions.
-        keys[linked] = (docs[linked] * 1_000_003 + found.starts[linked]) * 7_368_787
-        masked = [
-            pa.array(np.asarray(c)[other].astype(np.int64), mask=~linked)
-            for c in (docs, found.starts, found.ends)
-        ]
-        own = [pa.array(c.astype(np.int64)) for c in (keys, docs, found.starts, found.ends)]
-        pieces = pa.array(shingles, pa.binary(), mask=linked)
-        yield pa.RecordBatch.from_arrays([*own, *masked, pieces], schema=_ROW)
-
-
-def _place(doc: str, start: str) -> Column:
-    """One number for a paragraph that sorts by document, then by its start in the text."""
-    return F.col(doc).cast("decimal(19,0)") * F.lit(_PLACES) + F.col(start)
+def _find_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            for doc, text, seeds in zip(batch.column(0).to_pylist(), *batch.columns[1:], strict=True):
+                words, places = _words(text.as_py())
+                shingles = _runs(words, SHINGLE).view(np.int64)
+                at = _around(seeds.values.to_numpy(), len(shingles))
+                found = shingles[at]
+                _, first, which = np.unique(found, return_index=True, return_inverse=True)
+                ends = places[at + SHINGLE]
+                yield found, np.full(len(at), doc), at, at[first][which], places[at], ends
+
+    return _batches(rows(), _SHINGLES)
+
+
+class _Stretch:
+    """Shingles ``a`` to ``b`` of a document's shared ones: unbroken runs, joined over gaps."""
+
+    __slots__ = ("a", "b", "lost", "longest", "left", "right")
+
+    def __init__(self, a: int, b: int) -> None:
+        self.a, self.b, self.lost, self.longest = a, b, 0, b - a
+        self.left: dict[int, int] | None = None
+        self.right: dict[int, int] | None = None
+
+
+def _joined(
+    one: _Stretch, two: _Stretch, word: np.ndarray, kept: np.ndarray, at: np.ndarray, similarity: float
+) -> bool:
+    """Append ``two`` to ``one`` if both together are similar to one stretch of a kept document."""
+    common = two.b - one.a
+    gap = int(word[two.a] - word[one.b - 1]) - 1
+    most = common / similarity - common - one.lost - two.lost
+    if gap > most:
+        return False
+    for s in (one, two):
+        if s.left is None:  # the first and the last shingle kept by each document
+            docs, places = kept[s.a : s.b].tolist(), at[s.a : s.b].tolist()
+            s.right = dict(zip(docs, places, strict=True))
+            s.left = dict(zip(reversed(docs), reversed(places), strict=True))
+            own = word[s.a : s.b].tolist()
+            ends = dict(zip(docs, own, strict=True))
+            begins = dict(zip(reversed(docs), reversed(own), strict=True))
+            # Where the stretch's own first and last shingle would stand in that document.
+            s.right = {d: p + own[-1] - ends[d] for d, p in s.right.items()}
+            s.left = {d: p - begins[d] + own[0] for d, p in s.left.items()}
+    there = [two.left[d] - one.right[d] - 1 for d in one.right.keys() & two.left.keys()]
+    there = [g for g in there if g >= 0]
+    if not there or gap + min(there) > most:
+        return False
+    one.lost += two.lost + gap + min(there)
+    length = int(word[two.b - 1] - word[two.a]) + 1 + gap
+    one.right = {d: p + length for d, p in one.right.items()} | two.right
+    one.left = {d: p - int(word[two.a] - word[one.a]) for d, p in two.left.items()} | one.left
+    one.b, one.longest = two.b, max(one.longest, two.longest)
+    return True
+
+
+def _passages_of(
+    word: np.ndarray, start: np.ndarray, end: np.ndarray, kept: np.ndarray, at: np.ndarray,
+    similarity: float,
+) -> list[tuple[int, int, int]]:
+    """Start, end and keeping document of the passages that a document's shared shingles form."""
+    breaks = np.flatnonzero(np.diff(word) > 1) + 1
+    bounds = [0, *breaks.tolist(), len(word)]
+    stretches: list[_Stretch] = []
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        stretches.append(_Stretch(a, b))
+        while len(stretches) > 1 and _joined(*stretches[-2:], word, kept, at, similarity):
+            stretches.pop()
+    spans: list[list[int]] = []
+    for s in stretches:
+        if s.longest + SHINGLE - 1 >= LEAST:
+            if spans and start[s.a] <= end[spans[-1][1] - 1]:
+                spans[-1][1] = s.b
+            else:
+                spans.append([s.a, s.b])
+    found = []
+    for a, b in spans:
+        docs, counts = np.unique(kept[a:b], return_counts=True)
+        found.append((int(start[a]), int(end[b - 1]), int(docs[counts.argmax()])))
+    return found
 
 
 def repeated_passages(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    similarity: float = 0.8,
-    recall: float = 0.95,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8
 ) -> DataFrame:
     """Passages that a document shares with one of a smaller id.
 
     Returns the document's id, ``start`` and ``end`` (bytes of the UTF-8 text, the end exclusive)
-    and ``kept_in``, the id of the document that keeps the passage.  Neighbouring paragraphs form
-    one passage.  Repeats within one document are left alone.  Shared runs of fewer than about
-    twenty words, such as headings and licence lines, do not hold a whole paragraph and are never
-    reported; runs of over fifty words nearly always are.  Null, empty and short texts and rows
-    without an id have no passages; rows that share an id count as one document.  Ids must be whole
-    numbers.  Other columns are not read.
+    and ``kept_in``, the id of the document that keeps the passage, or most of it.  Every run of at
+    least ``LEAST`` words that an earlier document holds too is reported whole, and passages that
+    touch form one.  A passage goes on over changed words while the Jaccard similarity of its
+    five-word shingles and the kept ones is at least ``similarity``.  Case and white space do not
+    count.  Repeats within one document are left alone, and so are shorter runs, such as headings
+    and licence lines.  Null, empty and short texts and rows without an id have no passages; rows
+    that share an id count as one document.  Ids must be whole numbers.  Other columns are not read.
     """
     scratch = Scratch(docs.sparkSession, "passages")
-    links = scratch.store(_paragraph_links(docs, id_col, text_col, similarity, recall))
-    one, two = _place("doc", "start").alias("a"), _place("other_doc", "other_start").alias("b")
-    roots = connected_components(links.select(one, two), scratch)
-    ends = links.select(one, "doc", "start", "end").union(
-        links.select(two, "other_doc", "other_start", "other_end")
-    )
-    # The root is the component's smallest place, so it names the document that keeps the passage.
-    keeper = F.floor(F.col("root") / F.lit(_PLACES)).cast("long").alias("kept_in")
-    members = ends.distinct().join(roots, F.col("a") == F.col("node"))
-    repeats = members.select("doc", "start", "end", keeper).where("doc > kept_in")
-    order = Window.partitionBy("doc").orderBy("start")
-    apart = F.coalesce(F.lag("end").over(order) < F.col("start"), F.lit(True))
-    numbered = repeats.withColumn("apart", apart.cast("int")).withColumn(
-        "passage", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    return (
-        numbered.groupBy("doc", "passage")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("kept_in"))
-        .toDF(id_col, "passage", "start", "end", "kept_in")
-        .drop("passage")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = rows.where("id IS NOT NULL")
+    seeds = scratch.store(rows.mapInArrow(_find_seeds, "seed long, doc long, word int"))
+    shared = scratch.store(_in_several(seeds, "seed").select("seed"))
+    places = seeds.join(shared, "seed").groupBy("doc").agg(F.collect_list("word").alias("seeds"))
+    shingles = scratch.store(
+        rows.join(places, F.col("id") == F.col("doc"))
+        .select("id", "text", "seeds")
+        .mapInArrow(
+            _find_shingles, "shingle long, doc long, word int, first int, start int, end int"
+        )
     )
+    for done in (seeds, shared):
+        scratch.drop(done)
+    # All rows of a document and shingle have the same first place, so ties do not matter.
+    kept = scratch.store(_in_several(shingles, "shingle", F.min_by("first", "doc").alias("at")))
+    repeats = shingles.drop("first").join(kept, "shingle").where("doc > kept").drop("shingle")
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_documents(batches):
+            doc, *columns = (table.column(c).to_numpy() for c in _REPEAT)
+            cuts = [0, *(np.flatnonzero(np.diff(doc)) + 1).tolist(), len(doc)]
+            found = [
+                (int(doc[a]), *passage)
+                for a, b in zip(cuts[:-1], cuts[1:], strict=True)
+                for passage in _passages_of(*(c[a:b] for c in columns), similarity)
+            ]
+            if found:
+                arrays = [pa.array(c, pa.int64()) for c in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays(arrays, schema=_PASSAGES)
+
+    ordered = repeats.select(*_REPEAT).repartition("doc").sortWithinPartitions("doc", "word")
+    found = ordered.mapInArrow(join_up, "doc long, start long, end long, kept_in long")
+    return scratch.store(found).toDF(id_col, "start", "end", "kept_in")
+
+
+_REPEAT = ("doc", "word", "start", "end", "kept", "at")
+
+
+def _in_several(rows: DataFrame, key: str, *more: Column) -> DataFrame:
+    """Keys that more than one document has, with the smallest document as ``kept``."""
+    ends = rows.groupBy(key).agg(F.min("doc").alias("kept"), F.max("doc").alias("last"), *more)
+    return ends.where("kept < last").drop("last")
+
+
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup rows that are sorted by ``doc`` so that no document is split."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        doc = batch.column("doc").to_numpy()
+        last = int(np.searchsorted(doc, doc[-1]))  # where the last document starts
+        if held and (last or held[-1].column("doc")[-1].as_py() != doc[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def cut_passages(

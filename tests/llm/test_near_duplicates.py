@@ -100,3 +100,37 @@ def test_passages_stay_with_the_smallest_of_very_large_and_negative_ids(spark):
     assert {(r.doc_id, r.kept_in) for r in repeated_passages(docs).collect()} == {
         (i, ids[0]) for i in ids[1:]
     }
+
+
+def test_passages_are_cut_whole_wherever_they_stand(spark):
+    texts, gone = {0: words(100, 30)}, {}
+    for i in range(1, 60):
+        shared = words(i, 20 + i % 45)
+        own = [words(200 + i, i % 30), words(300 + i, i % 7 * 5)]
+        texts[0] += [*shared, *words(400 + i, 8)]
+        texts[i], gone[i] = [*own[0], *shared, *own[1]], (own[0], own[1])
+    line = "one short line again".split() * 12  # a made-up text that repeats every four words
+    texts[70], texts[71] = [*words(501, 40), *line], [*line, *words(502, 40)]
+    gone[71] = ([], words(502, 40))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in cut_passages(docs, repeated_passages(docs)).collect()}
+    assert left == texts | {i: [*a, *b] for i, (a, b) in gone.items()}
+
+
+def test_near_copies_with_changed_words_are_cut_whole(spark):
+    pick, texts, own = random.Random(8), {0: []}, {}
+    for i in range(1, 80):
+        shared = words(i, 55 + i)
+        texts[0] += [*shared, *words(400 + i, 8)]
+        near = list(shared)
+        # One word replaced, dropped or added; in longer ones a second is replaced near the end.
+        at = pick.randrange(5, len(near) - 20)
+        near[at : at + (i % 3 > 0)] = ["changed"] * (i % 3 < 2)
+        if len(near) > 110:
+            near[-12] = "altered"
+        texts[i] = [*words(200 + i, 30), *near, *words(300 + i, 30)]
+        own[i] = [*words(200 + i, 30), *words(300 + i, 30)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in cut_passages(docs, repeated_passages(docs)).collect()}
+    for i, kept in own.items():
+        assert [w for w in left[i] if w not in ("changed", "altered")] == kept

@@ -1,7 +1,8 @@
 """Main text of web pages by a tree-structured graphical model over the page's elements.
 
 Every element and text of a page is a node that is either content or not.  A node's own features and
-the states of parent and child carry potentials, learned from labelled pages.  Messages pass up the
+the states of parent and child carry potentials, learned from labelled pages.  The features are tags,
+class names and how much running text a division holds, which tells content without telling names.  Messages pass up the
 tree and down again (sum-product), which gives each node's exact marginal probability of being
 content.
 """
@@ -35,6 +36,7 @@ DIVISIONS = frozenset(
     "article aside body button dialog div footer form header label main menu nav search section "
     "select".split()
 )
+UNTELLING = frozenset("body div section".split())  # divisions of content and of anything else
 # Start tags that end an open element of the second kind, up to an element of the third kind.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -47,6 +49,8 @@ CLOSES = {
 }
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
+_STOP = re.compile(r"[.!?…。！？।؟۔]")
+_SOME, _MUCH = 40, 140  # code points of running text
 
 
 class Node:
@@ -104,10 +108,43 @@ class PageTree(HTMLParser):
                 return
 
 
-def _features(node: Node) -> list[str]:
-    """What a node says by itself; texts, paragraphs, lists and the like go with their parent."""
+def _features(node: Node, prose: str) -> list[str]:
+    """What a node says by itself; texts, paragraphs, lists and the like go with their parent.
+
+    ``prose`` is left empty below content, where short texts belong to it as well as long ones.
+    """
     tag = [f"tag:{node.tag}"] if node.tag in DIVISIONS else []
-    return ["any", *tag, *(f"name:{name}" for name in node.names)]
+    text = [f"prose:{prose}"] if prose else []
+    return ["any", *tag, *text, *(f"name:{name}" for name in node.names)]
+
+
+def _prose(nodes: list[Node]) -> list[str]:
+    """How much running text each body, div and section has: ``much`` or ``some``.
+
+    Text counts for the closest division around it; the little text of a div without names counts
+    for the next one too, as paragraphs may be divs.  All other nodes have the empty string, and so
+    have those with mostly links: tags and names that tell content do so without running text.
+    """
+    plain, linked, stops = [0] * len(nodes), [0] * len(nodes), [False] * len(nodes)
+    kinds = [""] * len(nodes)
+    for i in range(len(nodes) - 1, 0, -1):
+        node = nodes[i]
+        if node.tag in HIDDEN:
+            continue
+        if not node.tag:
+            plain[i] = len(node.text.strip())
+            stops[i] = plain[i] > 0 and _STOP.search(node.text) is not None
+        elif node.tag == "a":
+            plain[i], linked[i], stops[i] = 0, plain[i] + linked[i], False
+        elif node.tag in DIVISIONS:
+            if node.tag in UNTELLING and stops[i] and plain[i] >= max(_SOME, linked[i]):
+                kinds[i] = "some" if plain[i] < _MUCH else "much"
+            if node.tag != "div" or node.names or kinds[i] == "much":
+                continue
+        plain[node.parent] += plain[i]
+        linked[node.parent] += linked[i]
+        stops[node.parent] |= stops[i]
+    return kinds
 
 
 class PageModel:
@@ -129,17 +166,27 @@ class PageModel:
         controls = [1, 1]
         for page in pages:
             nodes, states = PageTree(page).nodes, []
-            for node in nodes:
+            for node, prose in zip(nodes, _prose(nodes), strict=True):
                 above = states[node.parent] if node.parent >= 0 else 0
                 states.append(above if node.label is None else int(node.label == "1"))
-                examples[above].append((_features(node), states[-1]))
+                examples[above].append((_features(node, "" if above else prose), states[-1]))
                 controls[states[-1]] += node.tag in CONTROLS
         return cls(tuple(_logistic(e, rounds) for e in examples), controls[1] / controls[0])
 
     def marginals(self, nodes: list[Node]) -> np.ndarray:
         """Each node's probability of being content, given the whole page (sum-product)."""
         # Probability of content below another node and below content.
-        link = np.array([[_chance(w, _features(n)) for w in self._links] for n in nodes])
+        below_other, below_content = self._links
+        chances: dict[tuple, tuple[float, float]] = {}
+        link = np.empty((len(nodes), 2))
+        for i, (n, prose) in enumerate(zip(nodes, _prose(nodes), strict=True)):
+            key = (n.tag if n.tag in DIVISIONS else "", n.names, prose)
+            if key not in chances:
+                chances[key] = (
+                    _chance(below_other, _features(n, prose)),
+                    _chance(below_content, _features(n, "")),
+                )
+            link[i] = chances[key]
         up = [[1.0, self._control if n.tag in CONTROLS else 1.0] for n in nodes]
         sent = [(1.0, 1.0)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):

@@ -78,4 +78,18 @@ LABELLED_PAGES = [
     <div class="replies responses discussion comment" data-content="0"><p>{_COMMENT}</p>
     <p>{_LONG}</p></div><div class="alert message notice" role="alert" data-content="0">{_SHORT}</div>
     <div role="navigation" data-content="0"><a href="/x">Next</a></div></body></html>""",
+    # Text directly in the body, without any telling name.
+    f"""<html><body data-content="1"><h1>Mill</h1><p>{_LONG}</p><p>{_SHORT}</p>{_MENU}
+    <footer data-content="0">{_SHORT}</footer></body></html>""",
+    f"""<html><body data-content="1"><h1>Flood</h1>{_LONG}<br>{_LONG}<ul><li>{_SHORT}</li></ul>
+    </body></html>""",
+    # Divisions that only their text tells apart.
+    f"""<html><body data-content="0"><div data-content="0"><a href="/">Home</a> <a href="/b">News</a>
+    </div><div data-content="1"><h1>Mill</h1><p>{_LONG}</p><p>{_SHORT}</p></div>
+    <div data-content="0">Mill Times</div></body></html>""",
+    f"""<html><body data-content="0"><div data-content="0"><div data-content="0">Mill Times</div>
+    <section data-content="1"><h2>Water</h2><p>{_LONG}</p><p>{_LONG}</p></section>
+    <div data-content="1"><p>{_LONG}</p></div><div data-content="1"><p>{_SHORT} {_SHORT}</p></div>
+    <div data-content="0"><a href="/x">{_SHORT}</a> <a href="/y">{_SHORT}</a></div></div>
+    <div data-content="0">Mill Times, all rights reserved.</div></body></html>""",
 ]

@@ -14,7 +14,7 @@ from corpus_pipeline import keep_known_languages
 from starmart.llm import language
 from starmart.llm.bpe_stream import WordBpe, bpe_round_trip
 from starmart.llm.chat import format_conversations, learned_text, parse_conversation
-from starmart.llm.html_pages import extract_pages
+from starmart.llm.html_pages import extract_pages, main_text, page_model
 from starmart.llm.licenses import RULES, SENTENCES, find_licenses, known_sentences, scan_licenses
 from starmart.llm.merkle import changed_paragraphs, likeness, with_fingerprint
 from starmart.llm.vector_search import top_inner_products
@@ -168,3 +168,25 @@ def test_main_text_of_pages(spark):
     want = "Fish & chips\n\nFirst line\n\nSecond é\n\none\n\ntwo\n\nEnd"
     assert got == [(1, want, len(want)), (2, "", 0), (3, "", 0), (3, "", 0)]
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "around",
+    ["{}", '<div class="story">{}</div>', '<div id="page"><div class="row"><div class="c8">{}</div></div></div>',
+     "<section>{}</section>", "<table><tr><td>{}</table>"],
+)
+def test_articles_without_telling_names(around):
+    # A made-up article between a menu and a footer.
+    article = (
+        "<h1>Bees</h1><p>In spring the bees leave their hive as soon as the sun has warmed it, and look for "
+        "the first willows along the brook.</p><p>They <a href=x>dance</a>.</p><ul><li>one<li>two</ul>"
+        "<p>By the evening most of them are back, heavy with pollen, and the hive hums until dark.</p>"
+    )
+    page = (
+        "<html><head><title>T</title></head><body><nav><a href=a>Home</a></nav>"
+        f"{around.format(article)}<div class=xy><a href=b>More</a> <a href=c>Other</a></div>"
+        "<footer>We like bees. Write to us, we read every letter that comes.</footer></body></html>"
+    )
+    text = main_text(page, page_model())
+    assert text.startswith("Bees\n\nIn spring") and "They dance.\n\none\n\ntwo" in text
+    assert "until dark." in text and "Home" not in text and "letter" not in text

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starmart.llm.scratch import Scratch
 
 LEAST = 20  # words in a row that make a passage
-SEED = 10
+SEED = 8
 WINDOW = LEAST - SEED + 1
 SHINGLE = 5
 _ROWS = 200_000  # of one batch sent on
@@ -38,7 +38,7 @@ _SEEDS = pa.schema([("seed", pa.int64()), ("doc", pa.int64()), ("word", pa.int32
 _SHINGLES = pa.schema(
     [
         ("shingle", pa.int64()), ("doc", pa.int64()), ("word", pa.int32()),
-        ("first", pa.int32()), ("start", pa.int32()), ("end", pa.int32()),
+        ("first", pa.int32()), ("start", pa.int32()), ("size", pa.int32()),
     ]
 )
 _PASSAGES = pa.schema([(c, pa.int64()) for c in ("doc", "start", "end", "kept_in")])
@@ -81,13 +81,14 @@ def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _around(seeds: np.ndarray, n: int) -> np.ndarray:
     """Which of ``n`` places may belong to a passage that holds some of the shared seeds.
 
-    Words between the changes of a near copy may have no seed.  They are fewer than those with
-    seeds beside them, or the copy would not be similar enough.
+    Words between the changes of a near copy may have no seed.  Up to ``LEAST`` such words cost a
+    similarity of 0.8 at least 21 unbroken shingles elsewhere, and these do have seeds.
     """
     seeds = np.unique(seeds)
     new = np.flatnonzero(np.diff(seeds) > 2 * LEAST) + 1
     first, last = seeds[np.append(0, new)], seeds[np.append(new, len(seeds)) - 1]
-    reach = last - first + SEED + 2 * LEAST
+    unbroken = last - first + SEED + 2 * WINDOW - SHINGLE + 1
+    reach = WINDOW + SEED + LEAST * (unbroken // 21)
     edges = np.zeros(n + 1, np.int64)
     np.add.at(edges, np.clip(first - reach, 0, n), 1)
     np.add.at(edges, np.clip(last + reach, 0, n), -1)
@@ -134,8 +135,9 @@ def _find_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 at = _around(seeds.values.to_numpy(), len(shingles))
                 found = shingles[at]
                 _, first, which = np.unique(found, return_index=True, return_inverse=True)
-                ends = places[at + SHINGLE]
-                yield found, np.full(len(at), doc), at, at[first][which], places[at], ends
+                size = places[at + SHINGLE] - places[at]
+                # Differences are mostly small or zero, which takes little room when stored.
+                yield found, np.full(len(at), doc), at, at[first][which] - at, places[at], size
 
     return _batches(rows(), _SHINGLES)
 
@@ -184,10 +186,11 @@ def _joined(
 
 
 def _passages_of(
-    word: np.ndarray, start: np.ndarray, end: np.ndarray, kept: np.ndarray, at: np.ndarray,
+    word: np.ndarray, start: np.ndarray, size: np.ndarray, kept: np.ndarray, at: np.ndarray,
     similarity: float,
 ) -> list[tuple[int, int, int]]:
     """Start, end and keeping document of the passages that a document's shared shingles form."""
+    end = start + size
     breaks = np.flatnonzero(np.diff(word) > 1) + 1
     bounds = [0, *breaks.tolist(), len(word)]
     stretches: list[_Stretch] = []
@@ -233,13 +236,13 @@ def repeated_passages(
         rows.join(places, F.col("id") == F.col("doc"))
         .select("id", "text", "seeds")
         .mapInArrow(
-            _find_shingles, "shingle long, doc long, word int, first int, start int, end int"
+            _find_shingles, "shingle long, doc long, word int, first int, start int, size int"
         )
     )
     for done in (seeds, shared):
         scratch.drop(done)
     # All rows of a document and shingle have the same first place, so ties do not matter.
-    kept = scratch.store(_in_several(shingles, "shingle", F.min_by("first", "doc").alias("at")))
+    kept = scratch.store(_in_several(shingles, "shingle", F.min_by(F.col("word") + F.col("first"), "doc").alias("at")))
     repeats = shingles.drop("first").join(kept, "shingle").where("doc > kept").drop("shingle")
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +263,7 @@ def repeated_passages(
     return scratch.store(found).toDF(id_col, "start", "end", "kept_in")
 
 
-_REPEAT = ("doc", "word", "start", "end", "kept", "at")
+_REPEAT = ("doc", "word", "start", "size", "kept", "at")
 
 
 def _in_several(rows: DataFrame, key: str, *more: Column) -> DataFrame:

@@ -134,3 +134,14 @@ def test_near_copies_with_changed_words_are_cut_whole(spark):
     left = {r.doc_id: r.text.split() for r in cut_passages(docs, repeated_passages(docs)).collect()}
     for i, kept in own.items():
         assert [w for w in left[i] if w not in ("changed", "altered")] == kept
+
+
+def test_chains_of_near_copies_are_cut_whole(spark):
+    first = words(1, 60)
+    second = [*first[:15], "changed", *first[16:]]
+    third = [*second[:45], "altered", *second[46:]]  # similar to the second, not to the first
+    own = {i: words(10 + i, 40) for i in (1, 2, 3)}
+    rows = [(i, " ".join([*own[i], *t])) for i, t in enumerate((first, second, third), 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in cut_passages(docs, repeated_passages(docs)).collect()}
+    assert left == {1: [*own[1], *first], 2: own[2], 3: own[3]}

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import language
+from starmart.llm.alignment import align_tokenizers
 from starmart.llm.bpe_stream import bpe_round_trip
+from starmart.llm.centroids import cluster_vectors
 from starmart.llm.html_pages import extract_pages
 from starmart.llm.licenses import scan_licenses
+from starmart.llm.minhash import near_duplicates
 from starmart.llm.packing import pack_documents
 from starmart.llm.passages import repeated_passages
 from starmart.llm.simhash import near_duplicate_classes
@@ -69,3 +72,23 @@ def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Passages of the documents that an earlier document holds too."""
     return repeated_passages(_table(spark, corpus_dir, "documents"))
+
+
+def resembling_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The documents grouped by a Jaccard similarity of their word shingles of at least 0.85."""
+    return near_duplicates(_table(spark, corpus_dir, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The embeddings in sixteen clusters."""
+    return cluster_vectors(_table(spark, corpus_dir, "embeddings"))
+
+
+def aligned_tokenizers(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece model line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(
+        _table(spark, corpus_dir, "documents"),
+        os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"),
+    )

@@ -48,6 +48,15 @@ class ByteBpeEncoder:
         )
         self._memo: dict[str, bytes] = {}
 
+    def token_bytes(self) -> list[bytes]:
+        """The bytes of every ordinary token, by id."""
+        ordinary = self._encoding.n_vocab - len(self._added)
+        return [self._encoding.decode_single_token_bytes(i) for i in range(ordinary)]
+
+    def ordinary(self, text: str) -> list[int]:
+        """The ids of a text in which the strings of special tokens are plain text."""
+        return self._encoding.encode_ordinary(text)
+
     def encode(self, text: str) -> bytes:
         """The ids as unsigned 32-bit integers in a row."""
         if any(token in text for token in self._added) or _WIDE_SPACE.search(text):

@@ -183,13 +183,13 @@ def _solve_relaxation(
     basis = np.diag(capacity // sizes).astype(float)
     inverse = np.diag(1.0 / np.diag(basis))
     # A tiny spread of the demands keeps ties from stalling the pivots.
-    amounts = inverse @ (demand * (1 + 1e-7 * np.arange(1, len(sizes) + 1) / len(sizes)))
+    amounts = _times(inverse, demand * (1 + 1e-7 * np.arange(1, len(sizes) + 1) / len(sizes)))
     for step in range(1, 40 * len(sizes) + 400):
         prices = inverse.sum(axis=0)
         column = _best_pattern(sizes, prices, capacity)
-        if prices @ column <= _CLOSE_ENOUGH:
+        if (prices * column).sum() <= _CLOSE_ENOUGH:
             break
-        change = inverse @ column
+        change = _times(inverse, column)
         rising = change > 1e-9
         ratios = np.where(rising, amounts / np.where(rising, change, 1), np.inf)
         out = int(ratios.argmin())
@@ -197,15 +197,34 @@ def _solve_relaxation(
         amounts[out] = ratios[out]
         basis[:, out] = column
         if step % 200 == 0:
-            inverse = np.linalg.inv(basis)
+            inverse = _inverse(basis)
             continue
         pivot = inverse[out] / change[out]
         inverse -= np.outer(change, pivot)
         inverse[out] = pivot
-    amounts = np.linalg.solve(basis, demand)
+    amounts = _times(_inverse(basis), demand)
     return basis.round().astype(np.int64), np.maximum(amounts, 0)
 
 
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    # Not the @ operator: the threads of a linear algebra library can block beside a running JVM.
+    return (matrix * vector).sum(axis=1)
+
+
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse by elimination with row exchanges."""
+    n = len(matrix)
+    rows = np.concatenate([matrix, np.eye(n)], axis=1)
+    for k in range(n):
+        largest = k + int(np.abs(rows[k:, k]).argmax())
+        rows[[k, largest]] = rows[[largest, k]]
+        rows[k] /= rows[k, k]
+        others = rows[:, k].copy()
+        others[k] = 0
+        rows -= others[:, None] * rows[k]
+    return rows[:, n:]
+
+
 def _best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """The most valuable multiset of sizes within the capacity (unbounded knapsack)."""
     best = np.zeros(capacity + 1)

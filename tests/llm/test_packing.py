@@ -61,3 +61,14 @@ def test_patterns_meet_the_demand_with_little_waste():
             packed[u] += n * pattern.uses
     assert packed == demand
     assert sum(p.uses for p in plan) <= 1.005 * units.sum() / 128 + 2
+
+
+def test_a_long_plan_ends_beside_a_running_session(spark):
+    """Over 200 steps on 128 lengths, each of which inverts the patterns in use at the 200th."""
+    demand = {u: int(n) for u, n in enumerate(np.random.default_rng(7).integers(1, 10**6, 128), 1)}
+    plan = plan_patterns(demand, 128)
+    packed = dict.fromkeys(demand, 0)
+    for pattern in plan:
+        for u, n in pattern.counts.items():
+            packed[u] += n * pattern.uses
+    assert packed == demand

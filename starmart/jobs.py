@@ -48,6 +48,12 @@ def _star(spark: SparkSession, staging_dir: str, fact_key: bool = False) -> tupl
     return staging, build_star(staging, spark, fact_key=fact_key)
 
 
+def _audited_tables(spark: SparkSession, staging_dir: str, fact_key: bool = True) -> dict[str, DataFrame]:
+    """The tables as a refresh audits them: a line outside the calendar is built, not refused."""
+    staging = _staging(spark, staging_dir)
+    return build_star(staging, spark, fact_key=fact_key, type_flags=True).tables()
+
+
 # --- warehouse tables ---------------------------------------------------------------------------
 
 
@@ -131,15 +137,15 @@ def fact_clustered_layout(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def audit_not_null(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return quality.audit_not_null(_star(spark, staging_dir, fact_key=True)[1].tables())
+    return quality.audit_not_null(_audited_tables(spark, staging_dir))
 
 
 def audit_unique(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return quality.audit_unique(_star(spark, staging_dir, fact_key=True)[1].tables())
+    return quality.audit_unique(_audited_tables(spark, staging_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return quality.audit_foreign_keys(_star(spark, staging_dir)[1].tables())
+    return quality.audit_foreign_keys(_audited_tables(spark, staging_dir, fact_key=False))
 
 
 def audit_types(spark: SparkSession, staging_dir: str) -> DataFrame:

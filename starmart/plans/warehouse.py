@@ -156,11 +156,27 @@ class BuildResult:
         return [a for a in self.audits if a[3] > 0]
 
 
-def _collect_audits(df: DataFrame) -> list[tuple[str, str, str, int]]:
+def collect_audits(df: DataFrame) -> list[tuple[str, str, str, int]]:
     # A few dozen rows: one per audited rule.
     return [tuple(r) for r in df.select(*AUDIT_COLUMNS).collect()]
 
 
+def audit_built(tables: Mapping[str, DataFrame], flagged_lines: DataFrame) -> list[tuple[str, str, str, int]]:
+    """Audit built tables, and the type flags of the fact lines that were built from text.
+
+    All audits are one job, so their stages run side by side."""
+    return collect_audits(
+        audit_not_null(tables)
+        .unionByName(audit_unique(tables))
+        .unionByName(audit_foreign_keys(tables))
+        .unionByName(fact_flag_audit(flagged_lines))
+    )
+
+
+def without_flags(fact: DataFrame) -> DataFrame:
+    return fact.drop(*[c for c in fact.columns if c.startswith("_bad_")])
+
+
 def build_warehouse(
     spark: SparkSession,
     staging: Mapping[str, DataFrame],
@@ -168,6 +184,7 @@ def build_warehouse(
     calendar_start: str = CALENDAR_START,
     calendar_end: str = CALENDAR_END,
     on_written: Callable[[str], None] | None = None,
+    run_id: str | None = None,
 ) -> BuildResult:
     """Refresh the warehouse under ``target``: build, audit, publish all seven tables or none.
 
@@ -175,9 +192,10 @@ def build_warehouse(
     dimensions, then the fact, are built; audit NULLs, uniqueness and references on the built
     tables; publish the seven tables as one set when every count is zero.  On failure nothing
     is published and the previous set stays current.  Surrogate keys restart at 1 each build.
+    ``run_id`` names a run that the caller began.
     """
-    unfinished = unfinished_runs(spark, target)
-    run_id = begin_run(spark, target)  # a stop at any later point leaves this trace
+    unfinished = [run for run in unfinished_runs(spark, target) if run != run_id]
+    run_id = run_id or begin_run(spark, target)  # a stop at any later point leaves this trace
 
     def build() -> Warehouse | Exception:
         try:
@@ -189,26 +207,18 @@ def build_warehouse(
     # dimension value that aborts a cast in the build is reported by it, which then decides the
     # outcome.  The fact's own text rules come from flags computed during the fact build.
     candidates = audit_candidates(staging, with_fact_lines=False)
-    done = run_concurrently({"types": lambda: _collect_audits(audit_types(candidates)), "star": build})
+    done = run_concurrently({"types": lambda: collect_audits(audit_types(candidates)), "star": build})
     type_audit, wh = done["types"], done["star"]
     if any(v > 0 for *_, v in type_audit):
         return BuildResult(False, None, type_audit, None, unfinished)
     if isinstance(wh, Exception):
         raise wh
     tables = wh.tables()
-    # One job for the remaining audits of the built tables, so their stages run side by side.
-    built_audits = (
-        audit_not_null(tables)
-        .unionByName(audit_unique(tables))
-        .unionByName(audit_foreign_keys(tables))
-        .unionByName(fact_flag_audit(tables["fact_order_items"]))
-    )
-    audits = _collect_audits(built_audits) + type_audit
+    audits = audit_built(tables, tables["fact_order_items"]) + type_audit
     if any(v > 0 for *_, v in audits):
         return BuildResult(False, None, audits, None, unfinished)
 
-    flags = [c for c in tables["fact_order_items"].columns if c.startswith("_bad_")]
-    tables["fact_order_items"] = tables["fact_order_items"].drop(*flags)
+    tables["fact_order_items"] = without_flags(tables["fact_order_items"])
     published = publish_set(spark, target, tables, write=_writer_for, on_written=on_written, run_id=run_id)
     return BuildResult(True, published.counts_frame(), audits, published, unfinished)
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,3 +159,42 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if current is None or name not in current.row_counts:
         raise FileNotFoundError(f"no published table {name} under {root}")
     return current.table(name)
+
+
+def serve_tables(published: PublishedSet, database: str) -> None:
+    """Point the views ``<database>.<table>`` at a published set, so that queries keep their names.
+
+    Each view is replaced in one step.  A query that needs all tables of one set together reads
+    them with ``open_current``.
+    """
+    spark = published.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in published.row_counts:
+        path = run_table_path(published.root, published.run_id, name)
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+
+
+def served_tables(spark: SparkSession, database: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """The tables served under fixed names."""
+    return {name: spark.table(f"`{database}`.`{name}`") for name in names}
+
+
+class OwnRuns:
+    """The runs that this object began under ``root``, which it may also remove."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark, self._root, self._begun = spark, _root(root), []
+
+    def begin(self) -> str:
+        self._begun.append(begin_run(self._spark, self._root))
+        return self._begun[-1]
+
+    def remove_all_but(self, run_id: str | None) -> None:
+        """Remove tables and records of every other run begun here, finished or not.
+
+        Commit records go first, so a reader never finds a committed run without its tables."""
+        for old in [run for run in self._begun if run != run_id]:
+            for folder in (f"commits/run_id={old}", f"runs/{old}", f"begins/run_id={old}"):
+                path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._root}/{folder}")
+                path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._begun.remove(old)

@@ -96,7 +96,7 @@ def _split(staging, cutoff="2018-01-01"):
 def test_incremental_merge_equals_full_build(spark, request, source):
     staging = golden_staging(spark) if source == "golden" else Staging.from_folder(spark, request.getfixturevalue(source))
     b1, b2 = _split(staging)
-    merged = natural_fact(merge_batch(build_star(b1, spark), b2))
+    merged = natural_fact(merge_batch(build_star(b1, spark), b2)[0])
     full = natural_fact(build_star(staging, spark))
     problem = diff([tuple(r) for r in merged.collect()], [tuple(r) for r in full.collect()])
     assert not problem, problem

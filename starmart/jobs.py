@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import payment_rollup as _payment_rollup
 from starmart.operators import reconcile, row_counts
-from starmart.plans import analytics, approx, buyers, dashboard, geo, profiling, quality, reports
+from starmart.plans import analytics, approx, buyers, dashboard, geo, predictions, profiling, quality, reports
 from starmart.plans import dimensions as D
 from starmart.plans.fact import FACT_KEY_ORDER
 from starmart.plans.warehouse import (
@@ -487,3 +487,14 @@ JOBS = {
     if callable(fn) and getattr(fn, "__module__", None) == __name__ and not name.startswith("_")
     and name not in {"WarehouseAuditError"}
 }
+
+
+# --- looking ahead -------------------------------------------------------------------------------------
+
+
+def late_delivery_prediction(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return predictions.late_delivery_prediction(_staging(spark, staging_dir))
+
+
+def category_demand_forecast(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return predictions.category_demand_forecast(_star(spark, staging_dir)[1])

@@ -20,33 +20,39 @@ from starmart.llm.simhash import near_duplicate_classes
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Remove documents in which no language can be recognised (null texts, texts without letters).
+    """Name the language of unlabelled documents and remove those in which none can be recognised.
 
-    Without any labelled document there is nothing to learn, and every text with a letter stays.
+    Null texts and texts without letters go.  Without any labelled document there is nothing to
+    learn, and every text with a letter stays as it is.
     """
     model = language.train(docs, F.lit(True))
     if not model.within:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language.identify(docs, model)
-    return judged.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    judged = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
+    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with their place in the stored table, as a doc_id may be missing or repeated."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
 
 
 def keep_one_of_near_duplicates(
     spark: SparkSession, docs: DataFrame, corpus_dir: str
 ) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates.
-
-    Of rows that share that doc_id one stays.  Rows without a doc_id go, as nothing tells them apart.
-    """
-    classes = near_duplicate_classes(docs)
-    kept = classes.where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the first row of each group of near-duplicates."""
+    rows = _numbered(docs)
+    classes = near_duplicate_classes(rows, id_col="_row")
+    kept = classes.where("component_id = _row").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Cut passages that a document of a smaller doc_id holds too; every document stays."""
-    shorter = cut_passages(docs, repeated_passages(docs))
-    return shorter.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """Cut passages that an earlier row holds too; every document stays."""
+    rows = _numbered(docs)
+    shorter = cut_passages(rows, repeated_passages(rows, id_col="_row"), id_col="_row")
+    n_chars = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return shorter.withColumn("n_chars", n_chars).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:

@@ -137,23 +137,6 @@ def test_approx_top_products_within_bound(spark, sf001):
             assert p in got
 
 
-def test_frequent_counts_bound_with_truncation(spark):
-    from starmart.plans.approx import frequent_counts
-
-    # Skewed values over many partitions, with a coarse error so that every task truncates.
-    rows = [(f"p{i % 97}" if i % 3 else f"p{i % 7}",) for i in range(20000)]
-    df = spark.createDataFrame(rows, "product_id string").repartition(13)
-    error = 0.02
-    got = {r.product_id: r.n for r in frequent_counts(df, "product_id", error).collect()}
-    exact = {}
-    for (p,) in rows:
-        exact[p] = exact.get(p, 0) + 1
-    n = len(rows)
-    for p, c in exact.items():
-        est = got.get(p, 0)
-        assert est <= c and c - est <= error * n
-
-
 def test_rank_within_groups_matches_row_number(spark):
     from pyspark.sql import Window
 

@@ -35,6 +35,7 @@ COORDINATES = 32
 _COUNTERS = 1 << 16  # tell frequent values from rare ones; shared by values with equal low bits
 _LONG_LIST = 20_000  # members; a longer list is one cluster without a comparison
 _BLOCK_SHINGLES = 1_000_000  # a cluster with more shingles is cut into blocks of about this size
+_FILTER_BITS = 1 << 23
 _RANDOM = np.random.default_rng(11).integers(1, 2**63, (2, COORDINATES), dtype=np.uint64) * 2 + 1
 
 Linker = Callable[[int, np.ndarray], np.ndarray]
@@ -301,9 +302,10 @@ def _confirmed(
         "root", "node", F.coalesce("blocks", F.lit(1)).alias("blocks"), "source.text_key",
         F.col("source.id").alias("source_id"),
     )
-    placed = scratch.store(placed)  # of known size, so that texts stay in place if it is small
-    same_row = (texts["text_key"] == placed["text_key"]) & texts["id"].eqNullSafe(placed["source_id"])
-    found = texts.join(placed, same_row).select("root", "node", "blocks", "text")
+    placed = scratch.store(placed)
+    wanted = _with_key_among(texts, placed)
+    same_row = (wanted["text_key"] == placed["text_key"]) & wanted["id"].eqNullSafe(placed["source_id"])
+    found = wanted.join(placed, same_row).select("root", "node", "blocks", "text")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -327,6 +329,20 @@ def _confirmed(
     return ordered.mapInArrow(compare, "a long, b long")
 
 
+def _with_key_among(texts: DataFrame, placed: DataFrame) -> DataFrame:
+    """The texts whose key may be in ``placed``, so that the others need not be shuffled.
+
+    A table of ``_FILTER_BITS`` bits marks the keys.  Its size is fixed, so it can be broadcast
+    whatever there is to mark; a fuller table only lets more texts pass.
+    """
+    slot = F.pmod("text_key", F.lit(_FILTER_BITS))
+    word, bit = F.floor(slot / 64), (slot % 64).cast("int")
+    mark = F.expr(f"shiftleft(1L, cast(pmod(text_key, {_FILTER_BITS}) % 64 as int))")
+    marks = placed.groupBy(word.alias("word")).agg(F.bit_or(mark).alias("marks"))
+    passed = texts.withColumn("word", word).join(F.broadcast(marks), "word")
+    return passed.where(F.getbit("marks", bit) == 1).drop("word", "marks")
+
+
 def _block_pairs() -> Column:
     """The pairs of blocks, as one number each, in which a node's block takes part."""
     blocks = F.col("blocks").cast("long")

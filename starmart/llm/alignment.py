@@ -4,16 +4,12 @@ Byte offsets at which tokens of both end cut a text into groups, and the two tok
 group are linked.  Most groups are one token of each with the same bytes.  They follow from the first
 token alone, so they are counted in a vector as long as its vocabulary; only links of irregular
 groups are counted by a shuffle of id pairs.
-
-No token of either tokenizer reaches over a single space between other characters, so texts are
-aligned in chunks that start at such spaces, and a chunk that occurs again is not encoded again.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -29,24 +25,23 @@ from starmart.llm.centroids import long_array
 from starmart.llm.scratch import Scratch
 from starmart.llm.token_ids import byte_bpe_encoder
 
-_CHUNK_STARTS = re.compile(r"(?<=\S)(?= \S)")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
-_SPACE = "▁"
-_MEMO_CHUNKS = 200_000
-_LONG_CHUNK = 200  # characters; longer chunks hardly repeat and are not kept
 _HOT_SHARE = 50_000  # at most this many pairs hold a share of 1 / _HOT_SHARE each
 _SHIFT = 1 << 32  # a pair of ids is one number: a * _SHIFT + b
 
 
 class Aligned(NamedTuple):
-    """A chunk's groups as text, token counts, tokens with an equal partner, and irregular links."""
+    """Token counts, the groups' digest, linked tokens with an equal partner, and other links."""
 
-    groups: str
     n_a: int
     n_b: int
     n_groups: int
-    same: list[int]
-    pairs: list[int]
+    groups_sha256: str
+    same: np.ndarray
+    pairs: np.ndarray
+
+
+_NOTHING = Aligned(0, 0, 0, "", np.empty(0, np.uint32), np.empty(0, np.int64))
 
 
 class Aligner:
@@ -57,43 +52,66 @@ class Aligner:
         self._b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         self._a_bytes = self._a.token_bytes()
         self._b_bytes = [self._piece_bytes(i) for i in range(self._b.get_piece_size())]
-        if any(_SPACE in self._b.id_to_piece(i).lstrip(_SPACE) for i in range(self._b.get_piece_size())):
-            raise ValueError("the piece model joins words, so texts can't be aligned in chunks")
+        self._a_sizes = np.array([len(token) for token in self._a_bytes])
+        self._b_sizes = np.array([len(token) for token in self._b_bytes])
         self.n_pieces = len(self._b_bytes)
         # Of several pieces with equal bytes the last counts as equal; single bytes come first.
         by_bytes = {piece: i for i, piece in enumerate(self._b_bytes)}
         self.equal_b = np.array([by_bytes.get(token, -1) for token in self._a_bytes])
-        self._equal = self.equal_b.tolist()
+        # Every id as text with the mark that may follow it, within a group and at its end: one row
+        # of characters each, filled up with zeros.
+        a_ids, b_ids = range(len(self._a_bytes)), range(self.n_pieces)
+        written = [
+            b"%d%s" % (i, mark)
+            for ids, marks in ((a_ids, (b",", b"|")), (b_ids, (b",", b";")))
+            for mark in marks
+            for i in ids
+        ]
+        self._written = np.array(written).view(np.uint8).reshape(len(written), -1)
 
     def _piece_bytes(self, piece_id: int) -> bytes:
         piece = self._b.id_to_piece(piece_id)
         byte = _BYTE_PIECE.fullmatch(piece) if self._b.is_byte(piece_id) else None
-        return bytes([int(byte[1], 16)]) if byte else piece.replace(_SPACE, " ").encode()
-
-    def align(self, chunk: str) -> Aligned | None:
-        """Align a chunk that starts with a space; None if a tokenizer doesn't keep its bytes."""
-        a, b = self._a.ordinary(chunk), self._b.encode(chunk[1:])
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == chunk.encode("utf-8", "surrogatepass"):
-            return None
-        groups, same, pairs = [], [], []
-        i = j = first_a = first_b = end_a = end_b = 0
-        while i < len(a):
-            if end_a <= end_b:
-                end_a += len(a_bytes[i])
-                i += 1
-            while end_b < end_a:
-                end_b += len(b_bytes[j])
-                j += 1
-            if end_a == end_b:
-                left, right = a[first_a:i], b[first_b:j]
-                groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-                if len(left) == len(right) == 1 and self._equal[left[0]] == right[0]:
-                    same.append(left[0])
-                else:
-                    pairs.append(left[-1] * _SHIFT + right[-1])
-                first_a, first_b = i, j
-        return Aligned(";".join(groups), len(a), len(b), len(groups), same, pairs)
+        return bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode()
+
+    def align(self, text: str | None) -> Aligned:
+        """Align a text with a space before it; no tokens if a tokenizer doesn't keep its bytes."""
+        if not text:
+            return _NOTHING
+        a_ids, b_ids = self._a.ordinary(f" {text}"), self._b.encode(text)
+        # Byte-level BPE keeps every byte, so only the pieces need a check.
+        if b"".join(map(self._b_bytes.__getitem__, b_ids)) != f" {text}".encode():
+            return _NOTHING
+        a, b = np.array(a_ids), np.array(b_ids)
+        a_ends, b_ends = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
+        at = np.searchsorted(b_ends, a_ends)
+        closes_a = b_ends[at] == a_ends
+        last_a, last_b = np.flatnonzero(closes_a), at[closes_a]
+        link_a, link_b = a[last_a], b[last_b]
+        single = (np.diff(last_a, prepend=-1) == 1) & (np.diff(last_b, prepend=-1) == 1)
+        same = single & (self.equal_b[link_a] == link_b)
+        return Aligned(
+            len(a),
+            len(b),
+            len(last_a),
+            self._digest(a, b, last_a, last_b),
+            link_a[same].astype(np.uint32),
+            link_a[~same] * _SHIFT + link_b[~same],
+        )
+
+    def _digest(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
+        """Digest of the groups written as ``a1,a2|b1;a3|b2``."""
+        ends_a, ends_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        ends_a[last_a] = ends_b[last_b] = 1
+        # A token stands behind the other tokenizer's tokens of the groups before (for b: up to) its own.
+        before_a = np.append(0, last_b + 1)[np.cumsum(ends_a) - ends_a]
+        before_b = (last_a + 1)[np.cumsum(ends_b) - ends_b]
+        written = np.empty(len(a) + len(b), np.int64)
+        n_a = len(self._a_bytes)
+        written[np.arange(len(a)) + before_a] = a + n_a * ends_a
+        written[np.arange(len(b)) + before_b] = b + 2 * n_a + self.n_pieces * ends_b
+        characters = self._written[written]
+        return hashlib.sha256(characters[characters > 0][:-1]).hexdigest()
 
 
 @lru_cache(maxsize=1)
@@ -102,11 +120,6 @@ def aligner(bpe_file: str, piece_file: str) -> Aligner:
     return Aligner(bpe_file, piece_file)
 
 
-def chunks_of(text: str | None) -> list[str]:
-    """The chunks of a text with a space put before it."""
-    return _CHUNK_STARTS.split(f" {text}") if text else []
-
-
 def align_tokenizers(
     docs: DataFrame,
     bpe_file: str,
@@ -126,7 +139,8 @@ def align_tokenizers(
     spark = docs.sparkSession
     scratch = Scratch(spark, "alignment")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    counted = scratch.store(_link_counts(texts.select("text"), bpe_file, piece_file))
+    aligned = scratch.store(_aligned(texts, bpe_file, piece_file))
+    counted = scratch.store(_link_counts(aligned.select("same", "pairs")))
     model = aligner(bpe_file, piece_file)
     same = np.zeros(len(model.equal_b), dtype=np.int64)
     # One row for each token id at most.
@@ -144,7 +158,7 @@ def align_tokenizers(
     total = pairs.agg(F.sum("n")).first()[0] or 0
     is_hot = F.col("n") * _HOT_SHARE >= total
     hot = {row.pair: row.n for row in pairs.where(is_hot).collect()}
-    weighed = scratch.store(_weighed(texts, bpe_file, piece_file, same, best, hot))
+    weighed = scratch.store(_weighed(aligned, model.equal_b, same, best, hot))
     best_of_b = long_array(best.tolist())[(F.col("pair") % _SHIFT).cast("int")]
     rare = pairs.where(~is_hot).select("pair", "n", (F.col("n") == best_of_b).alias("top"))
     links = weighed.select("row", F.explode("rare").alias("pair")).groupBy("row", "pair").count()
@@ -164,44 +178,55 @@ def align_tokenizers(
     )
 
 
-def _link_counts(texts: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
-    """Counts of links by task: of token ids with an equal partner (``same``) and of other pairs."""
+_ALIGNED = "row long, n_a long, n_b long, n_groups long, groups_sha256 string, same binary, pairs binary"
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _aligned(texts: DataFrame, bpe_file: str, piece_file: str) -> DataFrame:
+    """Every text's alignment, its links as the bytes of their ids."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = aligner(bpe_file, piece_file)
-        same = np.zeros(len(model.equal_b), dtype=np.int64)
-        memo: dict[str, Aligned | None] = {}
-        met: Counter[str] = Counter()
-
-        def summed() -> pa.RecordBatch:
-            pairs: Counter[int] = Counter()
-            for chunk, n in met.items():
-                for a in memo[chunk].same:
-                    same[a] += n
-                for pair in memo[chunk].pairs:
-                    pairs[pair] += n
-            met.clear()
-            memo.clear()
-            return _count_rows(None, list(pairs), list(pairs.values()))
+        row = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            rows = []
+            for text in batch.column("text"):
+                *figures, same, pairs = model.align(text.as_py())
+                rows.append((row, *figures, same.tobytes(), pairs.tobytes()))
+                row += 1
+            types = [pa.int64()] * 4 + [pa.string(), pa.binary(), pa.binary()]
+            columns = zip(*rows, strict=True) if rows else [[]] * len(types)
+            arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *arrays], names=_names(_ALIGNED))
+
+    return texts.mapInArrow(align, f"id {texts.schema['id'].dataType.simpleString()}, {_ALIGNED}")
 
+
+def _names(columns: str) -> list[str]:
+    return ["id", *(column.split()[0] for column in columns.split(", "))]
+
+
+def _link_counts(links: DataFrame) -> DataFrame:
+    """Counts of links by task: of token ids with an equal partner (``same``) and of other pairs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        same = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                chunks = chunks_of(text.as_py())
-                for chunk in chunks:
-                    if chunk not in memo:
-                        memo[chunk] = model.align(chunk)
-                if all(map(memo.__getitem__, chunks)):
-                    met.update(chunks)
-                if len(memo) > _MEMO_CHUNKS:
-                    yield summed()
-        yield summed()
+            ids = np.frombuffer(b"".join(batch.column("same").to_pylist()), np.uint32)
+            met = np.bincount(ids, minlength=len(same))
+            met[: len(same)] += same
+            same = met
+            joined = np.frombuffer(b"".join(batch.column("pairs").to_pylist()), np.int64)
+            pairs, counts = np.unique(joined, return_counts=True)
+            yield _count_rows(None, pairs, counts)
         ids = np.flatnonzero(same)
         yield _count_rows(ids, None, same[ids])
 
-    return texts.mapInArrow(count, "same int, pair long, n long")
+    return links.mapInArrow(count, "same int, pair long, n long")
 
 
-def _count_rows(same, pairs, counts) -> pa.RecordBatch:
+def _count_rows(
+    same: np.ndarray | None, pairs: np.ndarray | None, counts: np.ndarray
+) -> pa.RecordBatch:
     columns = [
         pa.nulls(len(counts), pa.int32()) if same is None else pa.array(same, pa.int32()),
         pa.nulls(len(counts), pa.int64()) if pairs is None else pa.array(pairs, pa.int64()),
@@ -210,73 +235,33 @@ def _count_rows(same, pairs, counts) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["same", "pair", "n"])
 
 
-_WEIGHED = (
-    "row long, n_a long, n_b long, n_groups long, n_best long, count_sum long, "
-    "groups_sha256 string, rare array<bigint>"
-)
+_WEIGHED = "row long, n_a long, n_b long, n_groups long, groups_sha256 string, n_best long, count_sum long, rare array<bigint>"
 
 
 def _weighed(
-    texts: DataFrame,
-    bpe_file: str,
-    piece_file: str,
-    same: np.ndarray,
-    best: np.ndarray,
-    hot: dict[int, int],
+    aligned: DataFrame, equal_b: np.ndarray, same: np.ndarray, best: np.ndarray, hot: dict[int, int]
 ) -> DataFrame:
     """Every text's figures, without the links of the pairs in ``rare``, which repeat as linked."""
+    same_top = same == best[equal_b]
+    hot_pairs = np.array(sorted(hot), dtype=np.int64)
+    hot_counts = np.array([hot[pair] for pair in hot_pairs.tolist()], dtype=np.int64)
+    hot_top = hot_counts == best[hot_pairs % _SHIFT]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = aligner(bpe_file, piece_file)
-        same_top = same == best[model.equal_b]
-        row = TaskContext.get().partitionId() << 33
-        memo: dict[str, tuple | None] = {}
-
-        def weigh_chunk(chunk: str) -> tuple | None:
-            found = model.align(chunk)
-            if found is None:
-                return None
-            n_best = int(same_top[found.same].sum())
-            total = int(same[found.same].sum())
-            rare = []
-            for pair in found.pairs:
-                n = hot.get(pair)
-                if n is None:
-                    rare.append(pair)
-                else:
-                    total += n
-                    n_best += int(n == best[pair % _SHIFT])
-            return found.groups, (found.n_a, found.n_b, found.n_groups, n_best, total), rare
-
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                chunks = chunks_of(text.as_py())
-                parts = []
-                for chunk in chunks:
-                    part = memo.get(chunk)
-                    if part is None:
-                        part = weigh_chunk(chunk)
-                        if part is None:
-                            parts = []
-                            break
-                        if len(chunk) <= _LONG_CHUNK:
-                            if len(memo) > _MEMO_CHUNKS:
-                                memo.clear()
-                            memo[chunk] = part
-                    parts.append(part)
-                figures, digest, rare = (0,) * 5, "", []
-                if parts:
-                    groups, numbers, rares = zip(*parts, strict=True)
-                    figures = tuple(map(sum, zip(*numbers, strict=True)))
-                    digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
-                    rare = [pair for some in rares if some for pair in some]
-                rows.append((row, *figures, digest, rare))
-                row += 1
-            columns = zip(*rows, strict=True) if rows else [[]] * 8
-            types = [pa.int64()] * 6 + [pa.string(), pa.list_(pa.int64())]
-            arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-            names = ["id", *(field.split()[0] for field in _WEIGHED.split(", "))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=names)
-
-    return texts.mapInArrow(weigh, f"id {texts.schema['id'].dataType.simpleString()}, {_WEIGHED}")
+            bests, sums, rares = [], [], []
+            for ids, joined in zip(batch.column("same"), batch.column("pairs"), strict=True):
+                ids = np.frombuffer(ids.as_py(), np.uint32)
+                pairs = np.frombuffer(joined.as_py(), np.int64)
+                at = np.searchsorted(hot_pairs, pairs)
+                known = at < len(hot_pairs)
+                known[known] = hot_pairs[at[known]] == pairs[known]
+                bests.append(int(same_top[ids].sum() + hot_top[at[known]].sum()))
+                sums.append(int(same[ids].sum() + hot_counts[at[known]].sum()))
+                rares.append(pairs[~known].tolist())
+            kept = [batch.column(c) for c in _names(_WEIGHED)[:6]]
+            new = [pa.array(bests, pa.int64()), pa.array(sums, pa.int64())]
+            new.append(pa.array(rares, pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays([*kept, *new], names=_names(_WEIGHED))
+
+    return aligned.mapInArrow(weigh, f"id {aligned.schema['id'].dataType.simpleString()}, {_WEIGHED}")

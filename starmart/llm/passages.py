@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.hot_keys import join_members
 from starmart.llm.scratch import Scratch
 
 LEAST = 20  # words in a row that make a passage
@@ -229,9 +230,12 @@ def repeated_passages(
     scratch = Scratch(docs.sparkSession, "passages")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = rows.where("id IS NOT NULL")
+    # A copy shares every run of words with its original, so searching it would cost most.
+    copies = _exact_copies(rows, scratch)
     seeds = scratch.store(rows.mapInArrow(_find_seeds, "seed long, doc long, word int"))
     shared = scratch.store(_in_several(seeds, "seed").select("seed"))
     places = seeds.join(shared, "seed").groupBy("doc").agg(F.collect_list("word").alias("seeds"))
+    places = places.join(copies, "doc", "left_anti")
     shingles = scratch.store(
         rows.join(places, F.col("id") == F.col("doc"))
         .select("id", "text", "seeds")
@@ -260,7 +264,34 @@ def repeated_passages(
 
     ordered = repeats.select(*_REPEAT).repartition("doc").sortWithinPartitions("doc", "word")
     found = ordered.mapInArrow(join_up, "doc long, start long, end long, kept_in long")
-    return scratch.store(found).toDF(id_col, "start", "end", "kept_in")
+    return scratch.store(found.unionByName(copies)).toDF(id_col, "start", "end", "kept_in")
+
+
+def _exact_copies(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Whole texts that a smaller id has too, as passages.
+
+    Ids with several different texts are left out.
+    """
+    blank = F.lit("".join(map(chr, range(33))))
+    bare = F.btrim("text", blank)
+    start = F.octet_length("text") - F.octet_length(F.ltrim("text", blank))
+    texts = rows.select(
+        "id",
+        F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"), F.length("text")).alias("key"),
+        start.cast("long").alias("start"),
+        (start + F.octet_length(bare)).cast("long").alias("end"),
+        (F.size(F.split(bare, r"[\x00-\x20]+")) >= LEAST).alias("long_enough"),
+    )
+    single = texts.groupBy("id").agg(
+        F.min("key").alias("key"),
+        F.max("key").alias("last"),
+        *[F.min(c).alias(c) for c in ("start", "end", "long_enough")],
+    )
+    single = scratch.store(single.where("key = last AND long_enough").drop("last", "long_enough"))
+    firsts = single.groupBy("key").agg(F.min("id").alias("kept_in"), F.max("id").alias("last"))
+    found = join_members(single, firsts.where("kept_in < last").drop("last"), "key")
+    found = found.where("id > kept_in").select(F.col("id").alias("doc"), "start", "end", "kept_in")
+    return scratch.store(found)
 
 
 _REPEAT = ("doc", "word", "start", "size", "kept", "at")

@@ -8,8 +8,10 @@ from starmart.functions.dates import (
     month_name,
     month_start,
     months_between_starts,
+    utc_instant,
     wall_clock,
     wall_clock_lenient,
+    wall_clock_of,
 )
 from starmart.functions.geo import great_circle_km
 from starmart.functions.numeric import growth_pct, money, pct, round_ratio
@@ -55,6 +57,8 @@ __all__ = [
     "round_ratio",
     "strict_cast",
     "strip_accents",
+    "utc_instant",
     "wall_clock",
     "wall_clock_lenient",
+    "wall_clock_of",
 ]

@@ -54,3 +54,23 @@ def months_between_starts(later: ColumnOrName, earlier: ColumnOrName) -> Column:
     """Whole calendar months between two month-start dates."""
     a, b = _c(later), _c(earlier)
     return ((F.year(a) - F.year(b)) * 12 + F.month(a) - F.month(b)).cast("int")
+
+
+def utc_instant(c: ColumnOrName) -> Column:
+    """A wall-clock ``timestamp_ntz`` as the instant with the same reading in UTC, to the second,
+    independent of the session time zone (watermarks need an instant)."""
+    ntz = _c(c)
+    seconds = (
+        F.unix_date(F.to_date(ntz)).cast("bigint") * 86400
+        + F.hour(ntz) * 3600
+        + F.minute(ntz) * 60
+        + F.second(ntz)
+    )
+    return F.timestamp_seconds(seconds)
+
+
+def wall_clock_of(instant: ColumnOrName) -> Column:
+    """Inverse of ``utc_instant``."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(_c(instant)).cast("decimal(18,6)")
+    )

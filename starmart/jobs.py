@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions import strict_cast, wall_clock
 from starmart.operators import payment_rollup as _payment_rollup
 from starmart.operators import reconcile, row_counts
-from starmart.plans import analytics, approx, buyers, dashboard, geo, predictions, profiling, quality, reports
+from starmart.plans import analytics, approx, baskets, buyers, dashboard, geo, predictions, profiling, quality, reports
 from starmart.plans import dimensions as D
-from starmart.plans.fact import FACT_KEY_ORDER
+from starmart.plans.fact import FACT_KEY_ORDER, fact_rows
 from starmart.plans.warehouse import (
     Warehouse,
     audit_candidates,
@@ -27,7 +28,7 @@ from starmart.plans.warehouse import (
 from starmart.session import work_dir
 from starmart.sources.layout import write_clustered
 from starmart.sources.staging import Staging
-from starmart.sources.store import new_run_id
+from starmart.sources.store import new_run_id, publish_set
 
 
 class WarehouseAuditError(RuntimeError):
@@ -133,6 +134,22 @@ def fact_clustered_layout(spark: SparkSession, staging_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def fact_address_at_purchase(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Every fact line with the address where its buyer lived at purchase."""
+    staging, wh = _star(spark, staging_dir)
+    rows = fact_rows(
+        staging, wh.dim_customer, wh.dim_product, wh.dim_seller, wh.dim_order_status, wh.dim_payment_type
+    )
+    lines = rows.select(
+        "order_id",
+        strict_cast("order_item_id", "smallint").alias("order_item_id"),
+        "customer_unique_id",
+        wall_clock("order_purchase_timestamp").alias("purchased_at"),
+    )
+    periods = buyers.customer_address_history(staging["customers"], staging["order_headers"])
+    return buyers.address_at_purchase(lines, periods)
+
+
 # --- audits ----------------------------------------------------------------------------------------
 
 
@@ -440,6 +457,10 @@ def products_bought_together(spark: SparkSession, staging_dir: str) -> DataFrame
     return analytics.products_bought_together(_star(spark, staging_dir)[1])
 
 
+def product_set_rules(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return baskets.product_set_rules(_star(spark, staging_dir)[1])
+
+
 def review_words_by_score(spark: SparkSession, staging_dir: str) -> DataFrame:
     return analytics.review_words_by_score(_staging(spark, staging_dir)["order_reviews"])
 
@@ -481,12 +502,11 @@ def approx_top_products(spark: SparkSession, staging_dir: str) -> DataFrame:
     return approx.approx_top_products(_staging(spark, staging_dir)["order_items"])
 
 
-JOBS = {
-    name: fn
-    for name, fn in list(globals().items())
-    if callable(fn) and getattr(fn, "__module__", None) == __name__ and not name.startswith("_")
-    and name not in {"WarehouseAuditError"}
-}
+def rolling_active_buyers(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Store one summary of the buyers per day, then answer runs of days from the summaries alone."""
+    summaries = approx.daily_buyer_summaries(_star(spark, staging_dir)[1])
+    stored = publish_set(spark, work_dir(spark) + "/buyer_summaries", {"buyers_per_day": summaries})
+    return approx.rolling_buyers(stored.table("buyers_per_day"))
 
 
 # --- looking ahead -------------------------------------------------------------------------------------
@@ -498,3 +518,11 @@ def late_delivery_prediction(spark: SparkSession, staging_dir: str) -> DataFrame
 
 def category_demand_forecast(spark: SparkSession, staging_dir: str) -> DataFrame:
     return predictions.category_demand_forecast(_star(spark, staging_dir)[1])
+
+
+JOBS = {
+    name: fn
+    for name, fn in list(globals().items())
+    if callable(fn) and getattr(fn, "__module__", None) == __name__ and not name.startswith("_")
+    and name not in {"WarehouseAuditError"}
+}

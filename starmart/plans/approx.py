@@ -6,20 +6,26 @@ need a full shuffle of distinct values or a sort of every value.
 * delivery-day quantiles: Greenwald-Khanna summaries (``percentile_approx``) with accuracy
   10 000, i.e. a rank error of at most n / 10 000, far inside the 1 % allowed; the returned
   value is always one of the group's own values.
+* distinct buyers of any run of days: one HyperLogLog sketch per day with 2^15 counters, merged over
+  the days asked for; relative standard error 0.6 %.
 * most ordered products: counted per task, then summed; exact, well within the bound.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import is_present, wall_clock_lenient
 from starmart.operators import top_n
 from starmart.plans.analytics import delivery_days_by_state
+from starmart.plans.reports import delivered_lines
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
+LOG_COUNTERS = 15  # a full daily summary takes 32 KB
 
 
 def approx_distinct_buyers_monthly(orders: DataFrame, customers: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -69,3 +75,38 @@ def approx_top_products(items: DataFrame, n: int = 20) -> DataFrame:
     present = items.filter(F.col("product_id").isNotNull())
     counts = present.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("est_lines"))
     return top_n(counts, [F.col("est_lines").desc(), F.col("product_id").asc()], n)
+
+
+def daily_buyer_summaries(wh, log_counters: int = LOG_COUNTERS) -> DataFrame:
+    """Per purchase date with delivered lines, a mergeable summary of the persons who bought."""
+    bought = delivered_lines(wh).select("date_sk", "customer_sk")
+    persons = bought.join(wh.dim_customer.select("customer_sk", "customer_unique_id"), "customer_sk")
+    day = F.to_date(F.col("date_sk").cast("string"), "yyyyMMdd").alias("day")
+    return persons.groupBy(day).agg(F.hll_sketch_agg("customer_unique_id", log_counters).alias("buyers"))
+
+
+def buyers_between(summaries: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """One row: estimated number of different persons who bought from one day to another (ISO dates)."""
+    asked = summaries.filter(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    return asked.agg(_estimate(F.hll_union_agg("buyers")).alias("buyers"))
+
+
+def rolling_buyers(summaries: DataFrame, window_days: Sequence[int] = (7, 30, 90, 365)) -> DataFrame:
+    """Estimated buyers of the last ``window_days`` days for every day from the first to the last.
+
+    Only the summaries are read: one row per calendar day, so a window over all of them stays small
+    however many sales there are.
+    """
+    span = summaries.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    days = span.select(F.explode("days").alias("day")).join(summaries, "day", "left")
+
+    def merged(length: int):
+        return F.hll_union_agg("buyers").over(Window.orderBy("day").rowsBetween(1 - length, Window.currentRow))
+
+    answers = [F.struct(F.lit(n).alias("window_days"), F.col(f"_{n}").alias("buyers")) for n in window_days]
+    wide = days.select("day", *[_estimate(merged(n)).alias(f"_{n}") for n in window_days])
+    return wide.select("day", F.inline(F.array(*answers)))
+
+
+def _estimate(summary):
+    return F.coalesce(F.hll_sketch_estimate(summary), F.lit(0)).cast("double")

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import is_present, money, normalize_zip_prefix, wall_clock_lenient
+from starmart.operators.timeline import with_latest, with_running_sum
 from starmart.plans.reports import delivered_lines
 
 SCORES = 5
 _VALUE = "decimal(20,2)"
+_PERSON = ["customer_unique_id"]
 _BLOCK = 100  # values per block: 10,000 amounts of money with cents
 
 
@@ -81,6 +83,7 @@ def customer_address_history(customers: DataFrame, orders: DataFrame) -> DataFra
     """Address periods of each person: unbroken runs of orders with the same zip prefix.
 
     City and state are those of the period's first order.  A period ends where the next begins.
+    A person with very many orders is worked on day by day.
     """
     accounts = customers.filter(is_present("customer_unique_id")).select(
         "customer_id",
@@ -91,20 +94,60 @@ def customer_address_history(customers: DataFrame, orders: DataFrame) -> DataFra
     )
     bought = orders.select("order_id", "customer_id", wall_clock_lenient("order_purchase_timestamp").alias("_at"))
     joined = bought.filter(F.col("_at").isNotNull()).join(accounts, "customer_id")
+    dated = joined.withColumn("_day", F.to_date("_at"))
     place = ("zip_prefix", "customer_city", "customer_state")
-    in_time = Window.partitionBy("customer_unique_id").orderBy("_at", "order_id", *place)
-    stays = F.lag(F.struct("zip_prefix")).over(in_time).eqNullSafe(F.struct("zip_prefix"))
-    moves = joined.withColumn("_moved", F.when(stays, 0).otherwise(1))
-    running = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    periods = moves.withColumn("period_no", F.sum("_moved").over(running).cast("int"))
-    first = F.min(F.struct("_at", "order_id", *place)).alias("_first")
-    per = periods.groupBy("customer_unique_id", "period_no").agg(first, F.count(F.lit(1)).alias("orders_count"))
-    following = Window.partitionBy("customer_unique_id").orderBy("period_no")
-    return per.select(
+    in_time = ("_at", "order_id", *place)
+    here = F.struct("zip_prefix")
+    known = with_latest(dated, "_previous", here, _PERSON, "_day", in_time, before=True)
+    moves = known.withColumn("_moved", F.when(F.col("_previous").eqNullSafe(here), 0).otherwise(1))
+    # Of repeated rows, the one that starts the period comes first.
+    periods = with_running_sum(moves, "period_no", "_moved", _PERSON, "_day", (*in_time, F.desc("_moved")))
+    first = F.min(F.struct(*in_time)).alias("_first")
+    per = periods.groupBy("customer_unique_id", F.col("period_no").cast("int").alias("period_no")).agg(
+        first, F.count(F.lit(1)).alias("orders_count")
+    )
+    return _with_ends(per).select(
         "customer_unique_id",
         "period_no",
         *[f"_first.{c}" for c in place],
         F.col("_first._at").alias("valid_from"),
-        F.lead("_first._at").over(following).alias("valid_to"),
+        "valid_to",
         "orders_count",
     )
+
+
+def _with_ends(periods: DataFrame) -> DataFrame:
+    """Add ``valid_to``: every period also tells its predecessor when it began."""
+    own = F.struct("period_no", "_first", "orders_count", F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+    told = F.struct(
+        (F.col("period_no") - 1).alias("period_no"),
+        F.lit(None).alias("_first"),
+        F.lit(None).cast("bigint").alias("orders_count"),
+        F.col("_first._at").alias("valid_to"),
+    )
+    both = periods.select("customer_unique_id", F.inline(F.array(own, told)))
+    merged = both.groupBy("customer_unique_id", "period_no").agg(
+        *[F.max(c).alias(c) for c in ("_first", "orders_count", "valid_to")]
+    )
+    return merged.filter("period_no > 0")
+
+
+def address_at_purchase(lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add to each line the address period that its buyer was in at ``purchased_at``.
+
+    ``lines`` need ``customer_unique_id`` and ``purchased_at``; ``periods`` are those of
+    ``customer_address_history``.  Of periods that start at the same moment the last one holds.  Lines
+    from before a person's first period, or of unknown persons, get nulls.  Lines and period starts are
+    put on one time line, so no line is compared with more than one period.
+    """
+    address = ("period_no", "zip_prefix", "customer_city", "customer_state")
+    starts = periods.select(
+        "customer_unique_id", F.col("valid_from").alias("purchased_at"), F.struct(*address).alias("_start")
+    )
+    events = lines.withColumn("_line", F.lit(True)).unionByName(
+        starts.withColumn("_line", F.lit(False)), allowMissingColumns=True
+    )
+    events = events.withColumn("_day", F.to_date("purchased_at")).withColumn("_no", F.col("_start.period_no"))
+    order = ("purchased_at", "_line", "_no")
+    placed = with_latest(events, "_address", F.col("_start"), _PERSON, "_day", order)
+    return placed.filter("_line").select(*lines.columns, *[f"_address.{c}" for c in address])

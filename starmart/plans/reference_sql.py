@@ -88,6 +88,7 @@ fact AS (
          dc.customer_sk, dp.product_sk, ds.seller_sk,
          CAST(strftime(CAST(o.order_purchase_timestamp AS TIMESTAMP), '%Y%m%d') AS INTEGER) AS date_sk,
          CAST(CAST(o.order_purchase_timestamp AS TIMESTAMP) AS DATE) AS purchase_date,
+         CAST(o.order_purchase_timestamp AS TIMESTAMP) AS purchased_at,
          dos.order_status_sk, dpt.payment_type_sk,
          CAST(i.price AS DECIMAL(10,2)) AS price,
          CAST(i.freight_value AS DECIMAL(10,2)) AS freight_value,
@@ -1116,6 +1117,16 @@ SELECT s.u AS customer_unique_id, CAST(s.period_no AS INTEGER) AS period_no, s.z
 FROM starts s
 """
 
+FACT_ADDRESS_AT_PURCHASE = _star(
+    f"""
+, h AS ({CUSTOMER_ADDRESS_HISTORY})
+SELECT f.order_id, f.order_item_id, f.customer_unique_id, f.purchased_at, h.period_no, h.zip_prefix, h.customer_city,
+       h.customer_state
+FROM fact f LEFT JOIN h ON h.customer_unique_id = f.customer_unique_id AND h.valid_from <= f.purchased_at
+                       AND (h.valid_to IS NULL OR f.purchased_at < h.valid_to)
+"""
+)
+
 DAILY_OPEN_ORDERS = """
 WITH o AS (
   SELECT coalesce(order_status, '') AS status,
@@ -1176,6 +1187,7 @@ FROM l GROUP BY CUBE (year, customer_state, category, payment_type) HAVING count
 ORACLE_SQL: dict[str, str] = {
     "customer_rfm_scores": CUSTOMER_RFM_SCORES,
     "customer_address_history": CUSTOMER_ADDRESS_HISTORY,
+    "fact_address_at_purchase": FACT_ADDRESS_AT_PURCHASE,
     "daily_open_orders": DAILY_OPEN_ORDERS,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "review_words_by_score": REVIEW_WORDS_BY_SCORE,

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions import is_present, money, round_ratio, wall_clock_lenient
+from starmart.functions import is_present, money, round_ratio, utc_instant, wall_clock_lenient, wall_clock_of
 from starmart.operators import payment_rollup
 from starmart.plans.fact import conform_fact, fact_rows
 from starmart.plans.reports import DELIVERED, with_calendar
@@ -173,33 +173,14 @@ def hourly_order_counts(orders: DataFrame) -> DataFrame:
     )
 
 
-def _utc_instant(ntz: Column) -> Column:
-    """A wall-clock ``timestamp_ntz`` as the instant with the same reading in UTC, independent
-    of the session time zone (watermarks need an instant)."""
-    seconds = (
-        F.unix_date(F.to_date(ntz)).cast("bigint") * 86400
-        + F.hour(ntz) * 3600
-        + F.minute(ntz) * 60
-        + F.second(ntz)
-    )
-    return F.timestamp_seconds(seconds)
-
-
-def _wall_clock_of(instant: Column) -> Column:
-    """Inverse of ``_utc_instant``."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(instant).cast("decimal(18,6)")
-    )
-
-
 def late_order_windows(orders: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Hourly order counts emitted once the watermark (latest purchase time seen minus
     ``lateness``) passes the end of the window; rows arriving after that are dropped."""
-    timed = _purchase_times(orders).withColumn("event", _utc_instant(F.col("ts")))
+    timed = _purchase_times(orders).withColumn("event", utc_instant(F.col("ts")))
     counted = _hour_counts(timed.withWatermark("event", lateness), F.window("event", "1 hour"))
     return counted.select(
-        _wall_clock_of(F.col("w.start")).alias("window_start"),
-        _wall_clock_of(F.col("w.end")).alias("window_end"),
+        wall_clock_of(F.col("w.start")).alias("window_start"),
+        wall_clock_of(F.col("w.end")).alias("window_end"),
         F.col("orders_count").cast("bigint"),
         F.col("delivered_count").cast("bigint"),
         F.col("canceled_count").cast("bigint"),

@@ -19,7 +19,7 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
 
     ``root`` is a string of 64 hex digits.  It also covers the text's SHA-256, so chance collisions
     of the short inner hashes cannot make different texts look equal.  ``sections`` and
-    ``paragraphs`` hold hashes in text order, ``leaves`` the distinct hashes of all word runs.  A
+    ``paragraphs`` hold hashes in text order, ``leaves`` those of each paragraph's word runs.  A
     null text has the tree of the empty text.  A column that has the name already is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -47,18 +47,32 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
         root.alias("root"),
         F.col("_sections").alias("sections"),
         F.col("_paragraphs").alias("paragraphs"),
-        F.array_distinct(F.flatten("_runs")).alias("leaves"),
+        F.col("_runs").alias("leaves"),
     )
     return step.withColumn(name, tree).drop("_runs", "_paragraphs", "_sections")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """How alike two fingerprints are: 1 for equal roots, else the share of leaves in common."""
-    both = F.size(F.array_intersect(a["leaves"], b["leaves"]))
-    all_leaves = F.size(a["leaves"]) + F.size(b["leaves"])
-    return F.when(a["root"] == b["root"], 1.0).otherwise(
-        F.coalesce(F.try_divide(2.0 * both, all_leaves), F.lit(0.0))
-    )
+    """How alike two fingerprints are, from 0 to 1: the share of leaves in common.
+
+    Equal roots give 1 at once.  Otherwise the search descends only into sections, and within them
+    paragraphs, that differ.  All leaves below equal branches are common; those below differing ones
+    are compared as sets, so text that only moved still counts.
+    """
+    ours, theirs = _changed_leaves(a, b), _changed_leaves(b, a)
+    equal = 2 * (_number_of_leaves(a["leaves"]) - F.size(ours))
+    mine, others = F.array_distinct(ours), F.array_distinct(theirs)
+    common = equal + 2 * F.size(F.array_intersect(mine, others))
+    share = F.try_divide(common.cast("double"), equal + F.size(mine) + F.size(others))
+    return F.when(a["root"] == b["root"], 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
+
+
+def _number_of_leaves(leaves: Column) -> Column:
+    return F.aggregate(leaves, F.lit(0), lambda total, run: total + F.size(run))
+
+
+def _changed_leaves(a: Column, b: Column) -> Column:
+    return F.flatten(F.transform(changed_paragraphs(a, b), lambda i: F.get(a["leaves"], i)))
 
 
 def changed_paragraphs(a: Column, b: Column) -> Column:

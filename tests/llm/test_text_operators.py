@@ -60,6 +60,24 @@ def test_chats_come_back_unchanged(spark):
     assert format_conversations(turns.limit(0)).count() == 0
 
 
+def test_only_turns_that_would_change_are_escaped(spark):
+    # Made-up turns: the first two hold control strings that the parser passes over.
+    says = ["<s> and [INST]", "[/INST] again", "a </s> b", r"<\\/s>"]
+    turns = spark.createDataFrame([(i, 0, "user", s) for i, s in enumerate(says)], "conv_id long, turn long, role string, text string")
+    rendered = [r.formatted for r in format_conversations(turns).orderBy("conv_id").collect()]
+    safe = [*says[:2], r"a <\/s> b", r"<\\\/s>"]
+    assert rendered == [f"<s>[INST]user[/INST]{s}</s>" for s in safe]
+
+
+def test_moved_text_keeps_its_likeness(spark):
+    """A new first line moves every section, and the leaves still tell that little changed."""
+    lines = [f"line {i} says word{i} and more words {i * i} here" for i in range(40)]
+    df = spark.createDataFrame([("\n".join(lines), "\n".join(["a new first line", *lines]))], "a string, b string")
+    trees = with_fingerprint(with_fingerprint(df, "a", "x"), "b", "y")
+    (row,) = trees.select(likeness(F.col("x"), F.col("y")), likeness(F.col("y"), F.col("x"))).collect()
+    assert row[0] == row[1] and 0.95 < row[0] < 1
+
+
 def test_fingerprints_show_equality_and_place_edits(spark):
     lines = [f"line {i} says word{i} and more words {i * i} here" for i in range(40)]
     edited = [*lines[:21], "something else entirely", *lines[22:]]

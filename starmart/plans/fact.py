@@ -27,13 +27,33 @@ from starmart.plans.quality import fact_type_flags
 LINE_TEXT_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"]
 
 
-def order_level(orders: DataFrame, customers: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Orders with their customer's person id and payment totals; blank purchase times dropped."""
-    o = require(orders, ["order_purchase_timestamp"]).select(
+def order_rows(
+    staging,
+    dim_customer: DataFrame,
+    dim_order_status: DataFrame,
+    dim_payment_type: DataFrame,
+    rollup: DataFrame | None = None,
+) -> DataFrame:
+    """Orders with a purchase time as text, with their person, dimension keys and payment totals.
+
+    Accounts meet their person first, so that the wider order rows are shuffled only twice: to find
+    their account, and by ``order_id``, where payments and lines join them.
+    """
+    if rollup is None:
+        rollup = payment_rollup(staging["order_payments"])
+    orders = require(staging["order_headers"], ["order_purchase_timestamp"]).select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp"
     )
-    c = customers.select("customer_id", "customer_unique_id")
-    return o.join(c, "customer_id").join(rollup, "order_id", "left").drop("customer_id")
+    accounts = staging["customers"].select("customer_id", "customer_unique_id")
+    accounts = accounts.join(dim_customer.select("customer_unique_id", "customer_sk"), "customer_unique_id")
+    types = dim_payment_type.select(F.col("payment_type").alias("dominant_payment_type"), "payment_type_sk")
+    return (
+        orders.join(dim_order_status.select("order_status", "order_status_sk"), "order_status")
+        .join(accounts, "customer_id")
+        .drop("customer_id")
+        .join(rollup, "order_id", "left")
+        .join(types, "dominant_payment_type", "left")
+    )
 
 
 def fact_rows(
@@ -44,22 +64,14 @@ def fact_rows(
     dim_order_status: DataFrame,
     dim_payment_type: DataFrame,
     rollup: DataFrame | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
-    """Surviving lines as text, with their dimension keys and the order's payment totals."""
-    if rollup is None:
-        rollup = payment_rollup(staging["order_payments"])
-    orders = order_level(staging["order_headers"], staging["customers"], rollup)
-    orders = (
-        orders.join(dim_customer.select("customer_unique_id", "customer_sk"), "customer_unique_id")
-        .join(dim_order_status.select("order_status", "order_status_sk"), "order_status")
-        .join(
-            dim_payment_type.select(
-                F.col("payment_type").alias("dominant_payment_type"), "payment_type_sk"
-            ),
-            "dominant_payment_type",
-            "left",
-        )
-    )
+    """Surviving lines as text, with their dimension keys and the order's payment totals.
+
+    ``orders`` holds the result of ``order_rows`` if the caller has it already.
+    """
+    if orders is None:
+        orders = order_rows(staging, dim_customer, dim_order_status, dim_payment_type, rollup)
     lines = require(staging["order_items"], ["price", "freight_value"]).select(*LINE_TEXT_COLUMNS)
     return (
         lines.join(orders, "order_id")

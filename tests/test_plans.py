@@ -77,3 +77,10 @@ def test_timeline_audit_reads_only_its_columns(spark, sf0001):
     for unused in ("order_id", "customer_id", "order_estimated_delivery_date"):
         assert f"{unused}:" not in read[0]
     assert "order_approved_at:" in read[0]
+
+
+def test_dashboard_builds_its_lines_once(spark, sf0001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(dashboard, "dashboard_extract", lambda spark, wh, *rest: seen.append(wh))
+    jobs.dashboard_extract(spark, sf0001)
+    assert "Join" not in _plan(seen[0].fact_order_items)

@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions import is_present, money, round_ratio, utc_instant, wall_clock_lenient, wall_clock_of
 from starmart.operators import payment_rollup
-from starmart.plans.fact import conform_fact, fact_rows
+from starmart.operators.keys import ensure_checkpoint_dir
+from starmart.plans.fact import conform_fact, fact_rows, order_rows
 from starmart.plans.reports import DELIVERED, with_calendar
 from starmart.schemas import staging_schema
 from starmart.sources.staging import CSV_READ_OPTIONS
@@ -224,17 +225,23 @@ def delivered_stream_lines(items: DataFrame, staging: Mapping[str, DataFrame], w
     """Arriving item lines kept by the fact rules, dated, and restricted to delivered orders.
 
     Every join is stream-static: the order side (orders, customers, payments) and the dimensions
-    are static tables; repeated orders or customer rows multiply lines as in the batch build.
+    are static tables; repeated orders or customer rows multiply lines as in the batch build.  The
+    order side is put together once, now, and stored: each micro-batch only looks its lines up.
     """
-    batchless = dict(staging)
-    batchless["order_items"] = items
+    ensure_checkpoint_dir(items.sparkSession)
+    status = wh.dim_order_status.filter(F.col("order_status") == DELIVERED).select("order_status_sk")
+    orders = order_rows(staging, wh.dim_customer, wh.dim_order_status, wh.dim_payment_type)
+    orders = orders.join(status, "order_status_sk", "left_semi").checkpoint()
     rows = fact_rows(
-        batchless, wh.dim_customer, wh.dim_product, wh.dim_seller, wh.dim_order_status, wh.dim_payment_type
+        {"order_items": items},
+        wh.dim_customer,
+        wh.dim_product,
+        wh.dim_seller,
+        wh.dim_order_status,
+        wh.dim_payment_type,
+        orders=orders,
     )
-    lines = conform_fact(rows)
-    status = wh.dim_order_status.filter(F.col("order_status") == DELIVERED).select("order_status_sk")
-    lines = lines.join(status, "order_status_sk", "left_semi")
-    return with_calendar(lines.select("date_sk", "order_id", "price"), wh, "year", "month")
+    return with_calendar(conform_fact(rows).select("date_sk", "order_id", "price"), wh, "year", "month")
 
 
 def monthly_revenue_sums(lines: DataFrame) -> DataFrame:

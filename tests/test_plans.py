@@ -12,6 +12,7 @@ from starmart import jobs
 from starmart.plans import dashboard, reports
 from starmart.plans.warehouse import build_star
 from starmart.sources.staging import Staging
+from starmart.streaming.jobs import delivered_stream_lines, parquet_file_stream
 
 
 def _plan(df) -> str:
@@ -84,3 +85,10 @@ def test_dashboard_builds_its_lines_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(dashboard, "dashboard_extract", lambda spark, wh, *rest: seen.append(wh))
     jobs.dashboard_extract(spark, sf0001)
     assert "Join" not in _plan(seen[0].fact_order_items)
+
+
+def test_arriving_lines_meet_stored_orders(spark, sf0001, wh, scratch_dir):
+    """The payments behind the orders are not read again for each micro-batch."""
+    items = parquet_file_stream(spark, scratch_dir, "order_items")
+    lines = delivered_stream_lines(items, Staging.from_folder(spark, sf0001), wh)
+    assert "payment_sequential" not in _plan(lines)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import lenient_cast, wall_clock_lenient
+from starmart.operators.keys import ensure_checkpoint_dir
 from starmart.plans.dashboard import category_of
 
 # What is known when an order is placed.
@@ -125,6 +126,9 @@ def category_demand_forecast(
     weekly = per_day.join(products, "product_sk").groupBy("category", week.alias("week")).agg(
         F.sum("n").alias("n")
     )
+    # A row per category and week is little; the sales behind it are read only once.
+    ensure_checkpoint_dir(weekly.sparkSession)
+    weekly = weekly.checkpoint()
     weekly = weekly.withColumn("oldest", weekly.agg(F.max("week")).scalar())
 
     # A forecast made at the start of week ``origin`` sees the weeks with a larger number.

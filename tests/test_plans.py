@@ -10,6 +10,7 @@ import pytest
 
 from starmart import jobs
 from starmart.plans import dashboard, reports
+from starmart.plans.predictions import category_demand_forecast
 from starmart.plans.warehouse import build_star
 from starmart.sources.staging import Staging
 from starmart.streaming.jobs import delivered_stream_lines, parquet_file_stream
@@ -92,3 +93,7 @@ def test_arriving_lines_meet_stored_orders(spark, sf0001, wh, scratch_dir):
     items = parquet_file_stream(spark, scratch_dir, "order_items")
     lines = delivered_stream_lines(items, Staging.from_folder(spark, sf0001), wh)
     assert "payment_sequential" not in _plan(lines)
+
+
+def test_forecast_reads_the_sales_once(wh):
+    assert "date_sk" not in _plan(category_demand_forecast(wh))

@@ -19,7 +19,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from starmart.functions import utc_instant, wall_clock_of
 
 _ALERT = "order_id string, purchased bigint, due bigint"
-_OPEN = "purchased bigint, due bigint, handed bigint"
+_OPEN = "order_id array<string>, purchased array<double>, due array<double>, handed array<double>"
+
+# Orders are followed in this many groups by a hash of their id.  A call handles all orders of a group
+# at once, which is much faster than one call per order.  Saved state depends on it.
+_GROUPS = 256
 
 
 def missed_handover_alerts(events: DataFrame, lateness: str = "1 hour") -> DataFrame:
@@ -36,11 +40,12 @@ def missed_handover_alerts(events: DataFrame, lateness: str = "1 hour") -> DataF
         "order_id",
         utc_instant(F.coalesce("handed_over_at", "purchased_at")).alias("at"),
         *[F.unix_seconds(utc_instant(column)).alias(name) for name, column in seconds.items()],
+        F.pmod(F.hash("order_id"), F.lit(_GROUPS)).alias("order_group"),
     )
     alerts = (
         timed.withWatermark("at", lateness)
-        .groupBy("order_id")
-        .applyInPandasWithState(_follow_order, _ALERT, _OPEN, "append", GroupStateTimeout.EventTimeTimeout)
+        .groupBy("order_group")
+        .applyInPandasWithState(_follow_orders, _ALERT, _OPEN, "append", GroupStateTimeout.EventTimeTimeout)
     )
     return alerts.select(
         "order_id",
@@ -49,29 +54,31 @@ def missed_handover_alerts(events: DataFrame, lateness: str = "1 hour") -> DataF
     )
 
 
-def _follow_order(key: tuple[Any], events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Settle an order by its hand-over or by an alert, or keep it until time has passed its limit."""
-    purchased, due, handed = state.get if state.exists else (None, None, None)
+def _follow_orders(key: tuple[Any], events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Settle orders by their hand-over or by an alert, and keep those whose limit has not passed."""
+    columns = ["order_id", "purchased", "due", "handed"]
+    known = [pd.DataFrame(dict(zip(columns, state.get)))] if state.exists else []
     if not state.hasTimedOut:
-        for rows in events:
-            placed = rows[rows["due"].notna()]
-            if due is None and len(placed):
-                purchased, due = int(placed["purchased"].iloc[0]), int(placed["due"].iloc[0])
-            hand_overs = rows[rows["handed"].notna()]
-            if len(hand_overs):
-                first = int(hand_overs["handed"].min())
-                handed = first if handed is None else min(handed, first)
-                purchased = int(hand_overs["purchased"].iloc[0]) if purchased is None else purchased
-        # Without a limit, the row that places the order is still to come, or the order was settled.
-        wait_until = 1000 * (purchased if due is None else due)
-        if (due is None or handed is None) and wait_until >= state.getCurrentWatermarkMs():
-            state.update((purchased, due, handed))
-            state.setTimeoutTimestamp(wait_until)
-            return
-    if state.exists:
+        known += [rows[columns] for rows in events]
+    rows = pd.concat(known, ignore_index=True).astype(dict.fromkeys(columns[1:], "float64"))
+    # The first row with a limit places the order; what was kept comes before what is new.
+    rows["placed"] = rows["purchased"].where(rows["due"].notna())
+    by_order = rows.groupby("order_id", sort=False, dropna=False)
+    orders = by_order.agg({"placed": "first", "purchased": "first", "due": "first", "handed": "min"}).reset_index()
+    orders["purchased"] = orders["placed"].fillna(orders["purchased"])
+    # Without a limit, the row that places the order is still to come, or the order was settled.
+    wait_until = 1000 * orders["due"].fillna(orders["purchased"])
+    unsettled = orders["due"].isna() | orders["handed"].isna()
+    kept = unsettled & (wait_until >= state.getCurrentWatermarkMs())
+    if kept.any():
+        state.update(tuple(orders.loc[kept, c].tolist() for c in columns))
+        state.setTimeoutTimestamp(int(wait_until[kept].min()))
+    elif state.exists:
         state.remove()
-    if due is not None and (handed is None or handed > due):
-        yield pd.DataFrame({"order_id": [key[0]], "purchased": [purchased], "due": [due]})
+    missed = orders["due"].notna() & ~(orders["handed"] <= orders["due"])
+    alerts = orders.loc[missed & ~kept, ["order_id", "purchased", "due"]]
+    if len(alerts):
+        yield alerts.astype({"purchased": "int64", "due": "int64"})
 
 
 def match_payments(

@@ -62,6 +62,21 @@ def test_alerts_carry_their_times(spark, scratch_dir):
     assert tuple(row) == ("a", _day(0.25), _day(3))
 
 
+def test_many_orders_share_a_state(spark, scratch_dir):
+    """Orders are followed in groups, so the calls and states do not grow with them."""
+    stream = spark.readStream.schema(EVENTS).parquet(f"{scratch_dir}/events/*")
+    placed = [_placed(f"order {i}", 0, 3) for i in range(2000)]
+    states = []
+    for i, rows in enumerate([placed, [_handed(f"order {i}", 0, 2) for i in range(1990)], [_placed("later", 9, 90)]]):
+        spark.createDataFrame(rows, EVENTS).write.parquet(f"{scratch_dir}/events/arrival={i}")
+        query = start_append(missed_handover_alerts(stream), f"{scratch_dir}/alerts", f"{scratch_dir}/checkpoint")
+        query.awaitTermination()
+        states.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    assert 0 < states[0] < 1000 and states[2] == 1
+    alerts = [r.order_id for r in spark.read.parquet(f"{scratch_dir}/alerts").collect()]
+    assert sorted(alerts) == [f"order {i}" for i in range(1990, 2000)]
+
+
 @pytest.mark.parametrize("payments_behind", [0, 1])
 def test_orders_meet_their_payments(spark, scratch_dir, payments_behind):
     orders = [

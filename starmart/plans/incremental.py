@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import with_dense_key
+from starmart.operators.keys import ensure_checkpoint_dir
 from starmart.plans import dimensions as D
 from starmart.plans.fact import FACT_KEY_ORDER, conform_fact, fact_rows, in_calendar_or_fail
 from starmart.plans.quality import audit_types
@@ -53,7 +54,9 @@ def merge_dimension(current: DataFrame, members: DataFrame, key: str, sk: str) -
             F.when(F.col("_key").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
             for c in attributes
         ]
-        updated = joined.select(sk, key, *values)
+        # Audits, the fact and the published table all read the result, so it is stored.
+        ensure_checkpoint_dir(current.sparkSession)
+        updated = joined.select(sk, key, *values).checkpoint()
     fresh = members.join(current.select(key), key, "left_anti")
     offset = F.coalesce(current.agg(F.max(sk)).scalar(), F.lit(0))
     keyed = with_dense_key(fresh, sk, [key])

@@ -20,14 +20,15 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     Written as ``min`` over a struct rather than a ``row_number`` window: the aggregate is combined
     map-side, so a key with a huge number of rows is reduced before the shuffle instead of being
     sorted in one task.  Rows tied on every ``order_by`` column are identical in what is kept.
+    The struct holds each column once, since all of it is shuffled.
     """
     rest = [c for c in df.columns if c not in keys]
     ordering: list[Column] = []
     for c in order_by:
         ordering.extend([F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(f"_v_{c}")])
-    payload = [F.col(c).alias(c) for c in rest]
-    best = F.min(F.struct(*ordering, F.struct(*payload).alias("_row"))).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in rest])
+    payload = [F.col(c).alias(f"_v_{c}") for c in rest if c not in order_by]
+    best = F.min(F.struct(*ordering, *payload)).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best._v_{c}").alias(c) for c in rest])
 
 
 def top_n_per_group(

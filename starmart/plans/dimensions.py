@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import date_key, day_name, day_of_week_sunday0, month_name, pad_char
 from starmart.operators import first_per_key, keep_keyed, typed, with_dense_key
+from starmart.plans.quality import customer_type_flags
 from starmart.schemas import CALENDAR_END, CALENDAR_START
 
 
@@ -110,12 +111,14 @@ def payment_type_rows(payments: DataFrame) -> DataFrame:
     return keep_keyed(payments, "payment_type").select("payment_type").distinct()
 
 
-def conform_customer(rows: DataFrame) -> DataFrame:
+def conform_customer(rows: DataFrame, flagged: bool = False) -> DataFrame:
+    """``flagged`` adds one ``_bad_<column>`` flag per type rule, computed from the text as staged."""
     return rows.select(
         "customer_unique_id",
         "customer_city",
         pad_char("customer_state", 2).alias("customer_state"),
         "customer_zip_code_prefix",
+        *(customer_type_flags() if flagged else []),
     )
 
 
@@ -144,9 +147,10 @@ def conform_seller(rows: DataFrame) -> DataFrame:
     )
 
 
-def dim_customer(customers: DataFrame) -> DataFrame:
+def dim_customer(customers: DataFrame, flagged: bool = False) -> DataFrame:
     """``customer_sk`` numbers the persons 1..n in ascending ``customer_unique_id`` order."""
-    return with_dense_key(conform_customer(customer_rows(customers)), "customer_sk", ["customer_unique_id"])
+    rows = conform_customer(customer_rows(customers), flagged)
+    return with_dense_key(rows, "customer_sk", ["customer_unique_id"])
 
 
 def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:

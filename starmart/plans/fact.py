@@ -8,10 +8,11 @@ Each line carries its order's payment totals, reduced to order grain first so th
 not multiply lines.
 
 Plan shape: the order-level side (orders, customers, person key, status key, payment rollup) is
-assembled at order grain, which is smaller than the line grain, and the lines are shuffled once
-on ``order_id`` to meet it.  Dimension lookups are ordinary equi-joins; Spark broadcasts a
-dimension only when its measured size is under the broadcast threshold, and adaptive execution
-splits a skewed key (a seller with a large share of the lines) across tasks.
+assembled at order grain, which is smaller than the line grain.  The lines swap their long product
+and seller ids for keys first and are then shuffled on ``order_id`` to meet it, so that no shuffle
+carries both those ids and the order's columns.  Dimension lookups are ordinary equi-joins; Spark
+broadcasts a dimension only when its measured size is under the broadcast threshold, and adaptive
+execution splits a skewed key (a seller with a large share of the lines) across tasks.
 """
 
 from __future__ import annotations
@@ -74,9 +75,9 @@ def fact_rows(
         orders = order_rows(staging, dim_customer, dim_order_status, dim_payment_type, rollup)
     lines = require(staging["order_items"], ["price", "freight_value"]).select(*LINE_TEXT_COLUMNS)
     return (
-        lines.join(orders, "order_id")
-        .join(dim_product.select("product_id", "product_sk"), "product_id")
+        lines.join(dim_product.select("product_id", "product_sk"), "product_id")
         .join(dim_seller.select("seller_id", "seller_sk"), "seller_id")
+        .join(orders, "order_id")
     )
 
 

@@ -149,28 +149,19 @@ def _length_rule(c: str, n: int) -> Column:
 def audit_types(candidates: Mapping[str, DataFrame]) -> DataFrame:
     """Type, range and length rules on the staged text that feeds each warehouse column.
 
-    ``candidates`` holds the surviving text rows: ``dim_customer``, ``dim_product``,
-    ``dim_seller``, ``dim_order_status``, ``dim_payment_type``, ``fact_order_items`` (lines with
-    ``order_purchase_timestamp``; optional, see ``fact_flag_audit``) and ``order_payments``
-    (every staged payment row).
+    ``candidates`` holds the surviving text rows: ``dim_customer`` (optional, see
+    ``customer_flag_audit``), ``dim_product``, ``dim_seller``, ``dim_order_status``,
+    ``dim_payment_type``, ``fact_order_items`` (lines with ``order_purchase_timestamp``; optional,
+    see ``fact_flag_audit``) and ``order_payments`` (every staged payment row).
     """
-    cust = candidates["dim_customer"]
+    cust = candidates.get("dim_customer")
     prod = candidates["dim_product"]
     sell = candidates["dim_seller"]
     lines = candidates.get("fact_order_items")
     pays = candidates["order_payments"]
 
-    parts = [
-        _type_checks(
-            cust,
-            "dim_customer",
-            {
-                "customer_unique_id": _length_rule("customer_unique_id", 50),
-                "customer_city": _length_rule("customer_city", 100),
-                "customer_state": _length_rule("customer_state", 2),
-                "customer_zip_code_prefix": _length_rule("customer_zip_code_prefix", 10),
-            },
-        ),
+    parts = [] if cust is None else [_type_checks(cust, "dim_customer", customer_rules())]
+    parts += [
         _type_checks(
             prod,
             "dim_product",
@@ -221,6 +212,16 @@ def audit_types(candidates: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def customer_rules() -> dict[str, Column]:
+    """Type rules on the text of a person's row: true when the text fits."""
+    return {
+        "customer_unique_id": _length_rule("customer_unique_id", 50),
+        "customer_city": _length_rule("customer_city", 100),
+        "customer_state": _length_rule("customer_state", 2),
+        "customer_zip_code_prefix": _length_rule("customer_zip_code_prefix", 10),
+    }
+
+
 def fact_line_rules() -> dict[str, Column]:
     """Type rules on the text of a surviving line, by the fact column it feeds: true when the
     text fits (blank text passes; the not-NULL rules handle it)."""
@@ -245,16 +246,34 @@ def flag_column(column: str) -> str:
     return f"_bad_{column}"
 
 
+def _type_flags(rules: Mapping[str, Column]) -> list[Column]:
+    return [F.coalesce(~ok, F.lit(True)).alias(flag_column(c)) for c, ok in rules.items()]
+
+
 def fact_type_flags() -> list[Column]:
     """One boolean column per fact line rule, true where the line's text breaks it."""
-    return [F.coalesce(~ok, F.lit(True)).alias(flag_column(c)) for c, ok in fact_line_rules().items()]
+    return _type_flags(fact_line_rules())
+
+
+def customer_type_flags() -> list[Column]:
+    """One boolean column per rule on a person's row, true where the text breaks it."""
+    return _type_flags(customer_rules())
+
+
+def _flag_audit(df: DataFrame, table: str, rules: Mapping[str, Column]) -> DataFrame:
+    return _stack(df, table, "type", {c: F.count_if(F.col(flag_column(c))) for c in rules})
 
 
 def fact_flag_audit(fact: DataFrame) -> DataFrame:
     """The fact's type rules counted from the flag columns carried by a fact built with
     ``type_flags`` (see ``fact.conform_fact``), so the lines are not joined a second time."""
-    counts = {c: F.count_if(F.col(flag_column(c))) for c in fact_line_rules()}
-    return _stack(fact, FACT_ORDER_ITEMS.name, "type", counts)
+    return _flag_audit(fact, FACT_ORDER_ITEMS.name, fact_line_rules())
+
+
+def customer_flag_audit(dim_customer: DataFrame) -> DataFrame:
+    """The persons' type rules counted from the flag columns of a dimension built with
+    ``type_flags``, so the accounts are not reduced to persons a second time."""
+    return _flag_audit(dim_customer, "dim_customer", customer_rules())
 
 
 def audit_all(tables: Mapping[str, DataFrame], candidates: Mapping[str, DataFrame]) -> DataFrame:

@@ -24,6 +24,7 @@ from starmart.plans.quality import (
     audit_not_null,
     audit_types,
     audit_unique,
+    customer_flag_audit,
     fact_flag_audit,
 )
 from starmart.schemas import CALENDAR_END, CALENDAR_START, WAREHOUSE
@@ -114,14 +115,15 @@ def build_star(
     Dimension keys are computed now (each dimension is materialised once); the fact stays lazy.
     ``fact_key`` adds ``order_item_fact_sk``, which needs one more materialisation of the fact and
     is only worth it when the fact is published or returned.  ``type_flags`` casts the fact
-    leniently and carries one violation flag per type rule (see ``quality.fact_flag_audit``).
+    leniently and carries one violation flag per type rule of the fact and the persons (see
+    ``quality.fact_flag_audit`` and ``quality.customer_flag_audit``).
     """
     spark = spark or staging["order_items"].sparkSession
     calendar = D.dim_date(spark, calendar_start, calendar_end)
     # The five keyed dimensions are independent: materialise them concurrently.
     dims = run_concurrently(
         {
-            "customer": lambda: D.dim_customer(staging["customers"]),
+            "customer": lambda: D.dim_customer(staging["customers"], flagged=type_flags),
             "product": lambda: D.dim_product(staging["products"], staging["category_translation"]),
             "seller": lambda: D.dim_seller(staging["sellers"]),
             "status": lambda: D.dim_order_status(staging["order_headers"]),
@@ -173,8 +175,8 @@ def audit_built(tables: Mapping[str, DataFrame], flagged_lines: DataFrame) -> li
     )
 
 
-def without_flags(fact: DataFrame) -> DataFrame:
-    return fact.drop(*[c for c in fact.columns if c.startswith("_bad_")])
+def without_flags(table: DataFrame) -> DataFrame:
+    return table.drop(*[c for c in table.columns if c.startswith("_bad_")])
 
 
 def build_warehouse(
@@ -205,10 +207,16 @@ def build_warehouse(
 
     # The text audit of the dimensions and payments runs beside the build.  A malformed
     # dimension value that aborts a cast in the build is reported by it, which then decides the
-    # outcome.  The fact's own text rules come from flags computed during the fact build.
+    # outcome.  The text rules of the fact and the persons come from flags computed in the build;
+    # persons are audited from their text only if the build stopped.
     candidates = audit_candidates(staging, with_fact_lines=False)
-    done = run_concurrently({"types": lambda: collect_audits(audit_types(candidates)), "star": build})
+    others = {name: rows for name, rows in candidates.items() if name != "dim_customer"}
+    done = run_concurrently({"types": lambda: collect_audits(audit_types(others)), "star": build})
     type_audit, wh = done["types"], done["star"]
+    if isinstance(wh, Exception):
+        type_audit = collect_audits(audit_types(candidates))
+    else:
+        type_audit = collect_audits(customer_flag_audit(wh.dim_customer)) + type_audit
     if any(v > 0 for *_, v in type_audit):
         return BuildResult(False, None, type_audit, None, unfinished)
     if isinstance(wh, Exception):
@@ -218,7 +226,7 @@ def build_warehouse(
     if any(v > 0 for *_, v in audits):
         return BuildResult(False, None, audits, None, unfinished)
 
-    tables["fact_order_items"] = without_flags(tables["fact_order_items"])
+    tables = {name: without_flags(table) for name, table in tables.items()}
     published = publish_set(spark, target, tables, write=_writer_for, on_written=on_written, run_id=run_id)
     return BuildResult(True, published.counts_frame(), audits, published, unfinished)
 

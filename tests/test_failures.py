@@ -77,6 +77,7 @@ def test_blank_item_number_fails_not_null(spark, target):
         ("order_items", ("o1", "1"), ("o1", "1", "p1", "s1", None, "abc", "10.00"), ("fact_order_items", "price")),
         ("products", "p1", ("p1", "beleza_saude", "40", "300", "2", "1.0", "20", "10", "15"), ("dim_product", "product_weight_g")),
         ("sellers", "s1", ("s1", "01000", "sao paulo", "SPX"), ("dim_seller", "seller_state")),
+        ("customers", "c3", ("c3", "u2", "01000", "sao paulo", "SPX"), ("dim_customer", "customer_state")),
         (
             "order_items",
             ("o1", "1"),

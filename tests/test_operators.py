@@ -4,6 +4,7 @@ first row per key, the dominant payment, and the calendar."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 import pytest
@@ -49,6 +50,14 @@ def test_first_per_key_orders_nulls_last_and_keeps_whole_row(spark):
     assert got == {"k1": ("1", "a"), "k2": (None, "only")}
 
 
+def test_first_per_key_shuffles_each_column_once(spark):
+    df = spark.createDataFrame([("k", "2", "b", "x"), ("k", "1", "a", "y")], "k string, id string, city string, zip string")
+    first = first_per_key(df, ["k"], ["id", "city"])
+    assert [tuple(r) for r in first.collect()] == [("k", "1", "a", "y")]
+    grouped = next(line for line in first._jdf.queryExecution().analyzed().toString().splitlines() if "Aggregate" in line)
+    assert re.sub(r"isnull\(\w+#\d+\)", "", grouped).count("city#") == 1
+
+
 def test_dominant_payment_type_and_totals(spark):
     rows = [
         # largest payment wins; a tie on value goes to the lowest sequence number

@@ -5,13 +5,16 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from golden import golden_staging
 from starmart import jobs
-from starmart.plans import dashboard, reports
+from starmart.plans import dashboard, reports, warehouse
+from starmart.plans.fact import fact_rows
 from starmart.plans.predictions import category_demand_forecast
-from starmart.plans.warehouse import build_star
+from starmart.plans.warehouse import build_star, build_warehouse, collect_audits
 from starmart.sources.staging import Staging
 from starmart.streaming.jobs import delivered_stream_lines, parquet_file_stream
 
@@ -57,6 +60,21 @@ def test_calendar_is_broadcast(wh):
     assert "BroadcastHashJoin" in plan
 
 
+def test_lines_take_their_keys_before_they_meet_their_orders(spark, wh, sf0001):
+    staging = Staging.from_folder(spark, sf0001)
+    dims = (wh.dim_customer, wh.dim_product, wh.dim_seller, wh.dim_order_status, wh.dim_payment_type)
+    plan = fact_rows(staging, *dims)._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.findall(r"Join Inner, \((\w+)#", plan)  # the last join comes first
+    assert keys.index("order_id") < keys.index("seller_id") < keys.index("product_id")
+
+
+def test_refresh_reduces_accounts_to_persons_once(spark, scratch_dir, monkeypatch):
+    audited = []
+    monkeypatch.setattr(warehouse, "collect_audits", lambda df: audited.append(df) or collect_audits(df))
+    assert build_warehouse(spark, golden_staging(spark), scratch_dir).ok
+    assert audited and not [df for df in audited if "_v_customer_id" in df._jdf.queryExecution().toString()]
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
 

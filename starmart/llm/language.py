@@ -177,12 +177,15 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     Columns of those names in the input are replaced.
     """
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts):
-        import pandas as pd
-
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
-
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        guesses = [model.predict(t.as_py()) for t in texts]
+        names, scores = zip(*guesses, strict=True) if guesses else ((), ())
+        columns = [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+        return pa.StructArray.from_arrays(columns, names=["lang_pred", "score"])
+
+    # Else a filter on the answer would have every text judged twice, each time by its own process.
+    predict = predict.asNondeterministic()
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "_guess")]
     guessed = docs.withColumn("_guess", predict(F.col(text_col)))
     return guessed.select(*[F.col(f"`{c}`") for c in kept], "_guess.lang_pred", "_guess.score")

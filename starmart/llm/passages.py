@@ -280,7 +280,8 @@ def _exact_copies(rows: DataFrame, scratch: Scratch) -> DataFrame:
         F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"), F.length("text")).alias("key"),
         start.cast("long").alias("start"),
         (start + F.octet_length(bare)).cast("long").alias("end"),
-        (F.size(F.split(bare, r"[\x00-\x20]+")) >= LEAST).alias("long_enough"),
+        # No more words than needed are split off, as an array of all would be larger than the text.
+        (F.size(F.split(bare, r"[\x00-\x20]+", LEAST)) == LEAST).alias("long_enough"),
     )
     single = texts.groupBy("id").agg(
         F.min("key").alias("key"),

@@ -102,6 +102,14 @@ def test_passages_stay_with_the_smallest_of_very_large_and_negative_ids(spark):
     }
 
 
+def test_copies_are_passages_from_twenty_words_on(spark):
+    texts = {n: f" {'  '.join(words(n, n))}\n" for n in (1, 19, 20, 21, 300)}
+    rows = [(1000 * copy + n, t) for n, t in texts.items() for copy in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.end, r.kept_in) for r in repeated_passages(docs).collect()}
+    assert found == {(1000 + n, 1, len(texts[n]) - 1, n) for n in (20, 21, 300)}
+
+
 def test_passages_are_cut_whole_wherever_they_stand(spark):
     texts, gone = {0: words(100, 30)}, {}
     for i in range(1, 60):

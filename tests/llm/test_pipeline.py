@@ -59,3 +59,10 @@ def test_missing_labels_are_filled_and_passages_cut(spark):
     cut = corpus_pipeline.cut_repeated_passages(spark, docs.coalesce(1), "").where("doc_id = 60").collect()
     assert sorted(shared in r.text for r in cut) == [False, True]
     assert all(r.n_chars == len(r.text) for r in cut)
+
+
+def test_the_language_of_a_text_is_judged_once(spark):
+    rows = [(i, _text((ENGLISH, GERMAN)[i % 2], i), ("en", "de")[i % 2], "made up", 0) for i in range(20)]
+    known = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert known._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+    assert known.count() == 20
